@@ -16,7 +16,7 @@ The result equals the single-window chain exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
@@ -29,13 +29,15 @@ def ordered_chain(
     instant: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     carry: list[str] | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Per member: ``position`` (1-based rank by instant, then item) and ``next_item``.
 
     ``members`` must hold distinct (group, item) rows with a non-null instant.
     Returns ``group, item, instant, *carry, position, next_item, next_instant``
     and ``next_<c>`` for every carried column ``c``; the last member of a group
-    has NULL successor columns.
+    has NULL successor columns. ``instant`` may be any orderable column when
+    ``bucket`` gives the bucketing expression (a monotone function of it).
     """
     carry = list(carry or [])
     nexts = [item, instant, *carry]
@@ -44,7 +46,11 @@ def ordered_chain(
         F.col(item),
         F.col(instant),
         *[F.col(c) for c in carry],
-        F.floor(F.unix_micros(F.col(instant)) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
+        (
+            bucket
+            if bucket is not None
+            else F.floor(F.unix_micros(F.col(instant)) / F.lit(bucket_seconds * 1_000_000))
+        ).alias("_bucket"),
     )
     local_window = Window.partitionBy(group, "_bucket").orderBy(F.col(instant), F.col(item))
     local = bucketed.select(

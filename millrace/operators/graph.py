@@ -34,9 +34,12 @@ def reachable(
     cycle reaches itself at the cycle's length. Cycles always terminate: a
     (root, node) pair is visited once.
     """
-    e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where(
-        F.col("_s").isNotNull() & F.col("_d").isNotNull()
-    ).distinct()
+    e = (
+        edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+        .where(F.col("_s").isNotNull() & F.col("_d").isNotNull())
+        .distinct()
+        .checkpoint()
+    )
     seed_col = seeds.columns[0]
     roots = seeds.select(F.col(seed_col).alias("root")).where(F.col("root").isNotNull()).distinct()
     if include_self:

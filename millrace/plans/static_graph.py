@@ -140,6 +140,12 @@ class StaticInputs:
         self._rows = dict(rows or {})
         self._existing = dict(existing or {})
         self._memo: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
+
+    def use_stored_nodes(self, label: str, nodes: DataFrame) -> None:
+        """Check later edges against an already written node table."""
+        self._stored[label] = nodes
+        self._memo.pop(f"nodes:{label}", None)
 
     # -- inputs ------------------------------------------------------------
     def node_rows(self, label: str) -> tuple[DataFrame, str | None]:
@@ -215,6 +221,8 @@ class StaticInputs:
     def nodes(self, label: str) -> DataFrame:
         """The label's nodes including stubs created by events."""
         memo = f"nodes:{label}"
+        if memo not in self._memo and label in self._stored:
+            self._memo[memo] = self._stored[label]
         if memo not in self._memo:
             spec = NODE_SPECS[label]
             nodes = self.loaded_nodes(label)
@@ -326,7 +334,9 @@ def build_graph(
     report = []
     graph_dir = f"{out_dir}/graph"
     for label in STATIC_NODE_LABELS:
-        n = write_table(inputs.nodes(label), graph_table_path(graph_dir, "node", label))
+        path = graph_table_path(graph_dir, "node", label)
+        n = write_table(inputs.nodes(label), path)
+        inputs.use_stored_nodes(label, spark.read.parquet(path))
         report.append(("node", label, n))
     for key in STATIC_EDGE_TYPES:
         n = write_table(inputs.edges(key), graph_table_path(graph_dir, "edge", key))
