@@ -350,3 +350,95 @@ def transition_conformance_counts(spark: SparkSession, folder: str) -> DataFrame
         .classified.groupBy("fromType", "toType", "cause")
         .agg(F.count(F.lit(1)).alias("edges"))
     )
+
+
+# ---------------------------------------------------------------------------
+# The whole event job, written as graph tables
+# ---------------------------------------------------------------------------
+
+EVENT_NODE_TABLES = ("EventType", "Event", "Thread", "Agent", "System", "OutsourcedGoodsReceipt")
+EVENT_EDGE_TABLES = ("TRIGGERS", "IN_THREAD", "RELATES_TO", "AT_SEGMENT", "PERFORMED_BY", "RECORDED_IN", "PRODUCES", "USES", "NEXT")
+
+
+def event_graph_tables(inputs: EventInputs, existing: dict[str, DataFrame] | None = None) -> dict[tuple[str, str], DataFrame]:
+    """All node and edge tables of the event job, merged over ``existing`` tables.
+
+    Links and stub nodes only ever grow; events keep their first row; types,
+    triggers and attributes follow their merge rules; NEXT is rebuilt from the
+    merged events and threads, never appended.
+    """
+    old = dict(existing or {})
+    acc = inputs.accepted
+
+    def grow(name: str, fresh: DataFrame) -> DataFrame:
+        return fresh if name not in old else old[name].unionByName(fresh).distinct()
+
+    types = event_type_nodes(old.get("EventType"), inputs.src.event_type)
+    triggers = trigger_edges(old.get("TRIGGERS"), inputs.src.event_trigger, types)
+    core = event_nodes(
+        old["Event"].select("eventId", "eventType", "occurredAt", "threadId") if "Event" in old else None, acc
+    )
+    attrs = event_attributes(old["Event"].where(F.col("attrs").isNotNull()).select("eventId", "attrs") if "Event" in old else None, acc)
+    threads = grow("IN_THREAD", thread_links(acc))
+    agents = agent_nodes(acc)
+    if "Agent" in old:
+        agents = old["Agent"].unionByName(agents.join(old["Agent"].select("agentId"), "agentId", "left_anti"))
+    receipts = receipt_links(acc)
+    typed_next = classify(next_edges_with_types(core, threads), triggers)
+    performed = grow("PERFORMED_BY", acc.where(non_empty("agentId")).select("eventId", "agentId").distinct())
+    recorded = grow("RECORDED_IN", system_links(acc))
+    produces = grow("PRODUCES", receipts.where(F.col("relation") == "PRODUCES").select("eventId", "docId"))
+    uses = grow("USES", receipts.where(F.col("relation") == "USES").select("eventId", "docId"))
+    return {
+        ("node", "EventType"): types,
+        ("node", "Event"): core.join(attrs, "eventId", "left"),
+        ("node", "Thread"): threads.select("threadId").distinct(),
+        ("node", "Agent"): agents,
+        ("node", "System"): recorded.select(F.col("systemName").alias("name")).distinct(),
+        ("node", "OutsourcedGoodsReceipt"): produces.unionByName(uses).select(F.col("docId").alias("ogrId")).distinct(),
+        ("edge", "TRIGGERS"): triggers,
+        ("edge", "IN_THREAD"): threads,
+        ("edge", "RELATES_TO"): grow("RELATES_TO", work_order_links(acc)),
+        ("edge", "AT_SEGMENT"): grow("AT_SEGMENT", segment_links(acc)),
+        ("edge", "PERFORMED_BY"): performed,
+        ("edge", "RECORDED_IN"): recorded,
+        ("edge", "PRODUCES"): produces,
+        ("edge", "USES"): uses,
+        ("edge", "NEXT"): typed_next.select("fromEventId", "toEventId", "fromType", "toType", "cause"),
+    }
+
+
+def write_event_graph(
+    spark: SparkSession, folder: str, out_dir: str, existing_dir: str | None = None
+) -> DataFrame:
+    """Run the event job into ``out_dir`` (merged over ``existing_dir``); returns ``kind, name, rows``.
+
+    Intent loads before events. The accepted rows are written once and every
+    later step reads them back, so the raw log is parsed a single time and a
+    lost executor never forces a re-parse.
+    """
+    from millrace.sources.storage import path_exists, write_table
+
+    raw = EventInputs(spark, folder)
+    accepted_path = f"{out_dir}/accepted_rows"
+    accepted_rows = write_table(raw.accepted, accepted_path)
+    inputs = EventInputs(spark, folder, accepted=spark.read.parquet(accepted_path))
+    existing: dict[str, DataFrame] = {}
+    if existing_dir:
+        for kind, names in (("node", EVENT_NODE_TABLES), ("edge", EVENT_EDGE_TABLES)):
+            for name in names:
+                path = f"{existing_dir}/{kind}s/{name}"
+                if path_exists(spark, path):
+                    existing[name] = spark.read.parquet(path)
+    report = [("count", "acceptedRows", accepted_rows)]
+    for (kind, name), df in event_graph_tables(inputs, existing).items():
+        report.append((kind, name, write_table(df, f"{out_dir}/{kind}s/{name}")))
+    return spark.createDataFrame(report, "kind string, name string, rows bigint")
+
+
+def event_trace_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole event job onto an empty graph, in a fresh shared folder."""
+    from millrace.sources.storage import new_run_dir
+
+    report = write_event_graph(spark, folder, new_run_dir(spark, "event-graph"))
+    return report.where(F.col("kind") != "count")

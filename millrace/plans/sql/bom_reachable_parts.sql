@@ -1,0 +1,72 @@
+WITH RECURSIVE parts AS (
+    SELECT DISTINCT trim(PartNo, ' ') AS partId, nullif(trim(PartName, ' '), '') AS partName,
+        CASE WHEN trim(PartType, ' ') = '' THEN NULL
+             WHEN upper(trim(PartType, ' ')) = 'P' THEN 'Buy'
+             WHEN upper(trim(PartType, ' ')) = 'M' THEN 'Make'
+             WHEN upper(trim(PartType, ' ')) = 'S' THEN 'OutSource'
+             WHEN upper(trim(PartType, ' ')) = 'X' THEN 'Virtual'
+             ELSE trim(PartType, ' ') END AS partType,
+        nullif(trim(PartSpec, ' '), '') AS partSpec,
+        coalesce(nullif(trim(ProduceUnit, ' '), ''), 'EA') AS uom
+    FROM material WHERE PartNo IS NOT NULL
+),
+boms AS (
+    SELECT DISTINCT p.UUID AS bomId, trim(p.PartNo, ' ') AS forPartId
+    FROM bom c LEFT JOIN bom p ON p.UUID = c.ParentUUID
+    WHERE c.ParentUUID IS NOT NULL
+),
+components AS (
+    SELECT UUID AS bomComponentId, ParentUUID AS bomId, trim(PartNo, ' ') AS childPartId,
+        CASE WHEN Seq IS NULL THEN NULL
+             WHEN regexp_extract(Seq, '^ *(\d+)', 1) = '' THEN 0
+             ELSE try_cast(regexp_extract(Seq, '^ *(\d+)', 1) AS BIGINT) END AS componentNo,
+        CAST(Quantity AS DECIMAL(18,6)) AS quantity,
+        coalesce(nullif(trim(Unit, ' '), ''), 'EA') AS uom,
+        CAST(NULL AS DOUBLE) AS scrapRate,
+        nullif(trim(groupCode, ' '), '') AS altGroup,
+        nullif(trim(Type, ' '), '') AS partType,
+        '' AS effectiveFrom,
+        coalesce(ExpireDatetime, ValidDatetime) AS effectiveTo,
+        coalesce(Spec, '') AS note
+    FROM bom WHERE ParentUUID IS NOT NULL AND PartNo IS NOT NULL
+),
+part_bom AS (
+    SELECT DISTINCT trim(p.PartNo, ' ') AS partId, p.UUID AS bomId FROM bom p
+    WHERE p.PartNo IS NOT NULL AND EXISTS (SELECT 1 FROM bom c WHERE c.ParentUUID = p.UUID)
+),
+bom_comp AS (
+    SELECT DISTINCT ParentUUID AS bomId, UUID AS bomComponentId FROM bom
+    WHERE ParentUUID IS NOT NULL AND UUID IS NOT NULL
+),
+comp_part AS (
+    SELECT DISTINCT UUID AS bomComponentId, trim(PartNo, ' ') AS childPartId FROM bom
+    WHERE UUID IS NOT NULL AND PartNo IS NOT NULL
+),
+part_keys AS (SELECT DISTINCT nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') AS id FROM parts WHERE nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+bom_keys AS (SELECT DISTINCT nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') AS id FROM boms WHERE nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+comp_keys AS (SELECT DISTINCT nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') AS id FROM components WHERE nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+e_has_bom AS (
+    SELECT DISTINCT 'HAS_BOM' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') AS d FROM part_bom
+    ) WHERE s IN (SELECT id FROM part_keys) AND d IN (SELECT id FROM bom_keys)
+),
+e_includes AS (
+    SELECT DISTINCT 'INCLUDES_COMPONENT' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') AS d FROM bom_comp
+    ) WHERE s IN (SELECT id FROM bom_keys) AND d IN (SELECT id FROM comp_keys)
+),
+e_consumes AS (
+    SELECT DISTINCT 'CONSUMES_CHILD_PART' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(childPartId, '^\s+|\s+$', '', 'g'), '') AS d FROM comp_part
+    ) WHERE s IN (SELECT id FROM comp_keys) AND d IN (SELECT id FROM part_keys)
+),
+deps AS (
+    SELECT DISTINCT h.srcId AS src, c.dstId AS dst
+    FROM e_has_bom h JOIN e_includes i ON i.srcId = h.dstId JOIN e_consumes c ON c.srcId = i.dstId
+),
+walk(rootPartId, partId, depth) AS (
+    SELECT DISTINCT srcId, srcId, 0 FROM e_has_bom
+    UNION
+    SELECT w.rootPartId, d.dst, w.depth + 1 FROM walk w JOIN deps d ON d.src = w.partId WHERE w.depth < 40
+)
+SELECT rootPartId, partId, CAST(min(depth) AS BIGINT) AS depth FROM walk GROUP BY rootPartId, partId

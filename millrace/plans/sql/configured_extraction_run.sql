@@ -1,0 +1,31 @@
+WITH orders AS (
+    SELECT orderNo AS salesOrderId, orderNo, min(createDatetime) AS orderDate, min(orderDueDate) AS orderRequestedDueDate,
+        min(customer) AS customerId
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2026-12-01'
+    GROUP BY orderNo
+),
+items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+item_keys AS (
+    SELECT DISTINCT regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') AS salesOrderItemId FROM items
+    WHERE salesOrderItemId IS NOT NULL AND regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') <> ''
+),
+wo_rows AS (
+    SELECT WorkOrderNo AS workOrderId, WorkOrderNo AS workOrderNo, CASE WHEN ActualStartTime IS NULL OR ActualStartTime = '0000-00-00 00:00:00' THEN 'released'
+        WHEN ActualEndTime IS NULL OR ActualEndTime = '0000-00-00 00:00:00' THEN 'in_progress'
+        ELSE 'completed' END AS workOrderStatus,
+        RequestQuantity AS workOrderQuantityPlanned
+    FROM kanban_produceinstruction
+    WHERE OrderOid IN (SELECT salesOrderItemId FROM item_keys) AND ScheduleType = 2 AND IsMarkAsDelete = 'N'
+),
+counts AS (
+    SELECT 'n_SalesOrder' AS job, (SELECT count(*) FROM orders) AS rows
+    UNION ALL SELECT 'n_SalesOrderItem', (SELECT count(*) FROM items)
+    UNION ALL SELECT 'n_WorkOrder', (SELECT count(*) FROM wo_rows)
+    UNION ALL SELECT 'n_Process', (SELECT count(*) FROM processes)
+    UNION ALL SELECT 'n_WorkCenter', (SELECT count(*) FROM workcenter)
+)
+SELECT job, CAST(rows AS BIGINT) AS rows FROM counts

@@ -1,0 +1,42 @@
+WITH items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+item_keys AS (
+    SELECT DISTINCT regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') AS salesOrderItemId FROM items
+    WHERE salesOrderItemId IS NOT NULL AND regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') <> ''
+),
+wo_rows AS (
+    SELECT WorkOrderNo AS workOrderId, WorkOrderNo AS workOrderNo, CASE WHEN ActualStartTime IS NULL OR ActualStartTime = '0000-00-00 00:00:00' THEN 'released'
+        WHEN ActualEndTime IS NULL OR ActualEndTime = '0000-00-00 00:00:00' THEN 'in_progress'
+        ELSE 'completed' END AS workOrderStatus,
+        RequestQuantity AS workOrderQuantityPlanned
+    FROM kanban_produceinstruction
+    WHERE OrderOid IN (SELECT salesOrderItemId FROM item_keys) AND ScheduleType = 2 AND IsMarkAsDelete = 'N'
+),
+parts AS (
+    SELECT DISTINCT trim(PartNo, ' ') AS partId, nullif(trim(PartName, ' '), '') AS partName,
+        CASE WHEN trim(PartType, ' ') = '' THEN NULL
+             WHEN upper(trim(PartType, ' ')) = 'P' THEN 'Buy'
+             WHEN upper(trim(PartType, ' ')) = 'M' THEN 'Make'
+             WHEN upper(trim(PartType, ' ')) = 'S' THEN 'OutSource'
+             WHEN upper(trim(PartType, ' ')) = 'X' THEN 'Virtual'
+             ELSE trim(PartType, ' ') END AS partType,
+        nullif(trim(PartSpec, ' '), '') AS partSpec,
+        coalesce(nullif(trim(ProduceUnit, ' '), ''), 'EA') AS uom
+    FROM material WHERE PartNo IS NOT NULL
+)
+SELECT label, keyValue, count(*) AS occurrences FROM (
+    SELECT 'Part' AS label, regexp_replace(partId, '^\s+|\s+$', '', 'g') AS keyValue FROM parts
+    UNION ALL SELECT 'SalesOrderItem', regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') FROM items
+    UNION ALL SELECT 'WorkOrder', regexp_replace(workOrderNo, '^\s+|\s+$', '', 'g') FROM wo_rows
+    UNION ALL SELECT 'BOMComponent', regexp_replace(UUID, '^\s+|\s+$', '', 'g') FROM bom
+    UNION ALL SELECT 'ProductSegment', regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g') FROM routing_segment
+    UNION ALL SELECT 'ProductionKanban', regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g') FROM production_kanban
+    UNION ALL SELECT 'ProductionReport', regexp_replace(productionReportId, '^\s+|\s+$', '', 'g') FROM production_report
+    UNION ALL SELECT 'Event', regexp_replace(eventId, '^\s+|\s+$', '', 'g') FROM event_log
+    UNION ALL SELECT 'Process', regexp_replace(processId, '^\s+|\s+$', '', 'g') FROM processes
+    UNION ALL SELECT 'WorkCenter', regexp_replace(workCenterId, '^\s+|\s+$', '', 'g') FROM workcenter
+) WHERE coalesce(keyValue, '') <> ''
+GROUP BY label, keyValue HAVING count(*) > 1

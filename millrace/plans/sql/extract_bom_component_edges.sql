@@ -1,0 +1,5 @@
+WITH bom_comp AS (
+    SELECT DISTINCT ParentUUID AS bomId, UUID AS bomComponentId FROM bom
+    WHERE ParentUUID IS NOT NULL AND UUID IS NOT NULL
+)
+SELECT * FROM bom_comp

@@ -1,0 +1,5 @@
+WITH comp_part AS (
+    SELECT DISTINCT UUID AS bomComponentId, trim(PartNo, ' ') AS childPartId FROM bom
+    WHERE UUID IS NOT NULL AND PartNo IS NOT NULL
+)
+SELECT * FROM comp_part

@@ -1,0 +1,3 @@
+SELECT processId, processName AS name, 'N' AS isOutsourced, CreateDatetime AS createDatetime,
+    UpdateDatetime AS updateDatetime
+FROM processes

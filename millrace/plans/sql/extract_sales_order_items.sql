@@ -1,0 +1,6 @@
+WITH items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+)
+SELECT * FROM items

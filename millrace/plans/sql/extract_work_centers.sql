@@ -1,0 +1 @@
+SELECT workCenterId, workCenterName, region, calendarId, '' AS workCenterStatus FROM workcenter

@@ -1,0 +1,19 @@
+WITH components AS (
+    SELECT UUID AS bomComponentId, ParentUUID AS bomId, trim(PartNo, ' ') AS childPartId,
+        CASE WHEN Seq IS NULL THEN NULL
+             WHEN regexp_extract(Seq, '^ *(\d+)', 1) = '' THEN 0
+             ELSE try_cast(regexp_extract(Seq, '^ *(\d+)', 1) AS BIGINT) END AS componentNo,
+        CAST(Quantity AS DECIMAL(18,6)) AS quantity,
+        coalesce(nullif(trim(Unit, ' '), ''), 'EA') AS uom,
+        CAST(NULL AS DOUBLE) AS scrapRate,
+        nullif(trim(groupCode, ' '), '') AS altGroup,
+        nullif(trim(Type, ' '), '') AS partType,
+        '' AS effectiveFrom,
+        coalesce(ExpireDatetime, ValidDatetime) AS effectiveTo,
+        coalesce(Spec, '') AS note
+    FROM bom WHERE ParentUUID IS NOT NULL AND PartNo IS NOT NULL
+)
+SELECT nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') AS bomComponentId, CAST(quantity AS DOUBLE) AS quantity,
+    nullif(uom, '') AS uom, CAST(NULL AS VARCHAR) AS effectiveFrom,
+    strftime(effectiveTo, '%Y-%m-%d %H:%M:%S') AS effectiveTo, componentNo AS sequence
+FROM components WHERE nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL

@@ -1,0 +1,8 @@
+WITH boms AS (
+    SELECT DISTINCT p.UUID AS bomId, trim(p.PartNo, ' ') AS forPartId
+    FROM bom c LEFT JOIN bom p ON p.UUID = c.ParentUUID
+    WHERE c.ParentUUID IS NOT NULL
+)
+SELECT DISTINCT nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') AS bomId, CAST(NULL AS VARCHAR) AS version,
+    CAST(NULL AS VARCHAR) AS siteId, CAST(NULL AS VARCHAR) AS note
+FROM boms WHERE nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL

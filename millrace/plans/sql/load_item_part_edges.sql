@@ -1,0 +1,25 @@
+WITH items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+parts AS (
+    SELECT DISTINCT trim(PartNo, ' ') AS partId, nullif(trim(PartName, ' '), '') AS partName,
+        CASE WHEN trim(PartType, ' ') = '' THEN NULL
+             WHEN upper(trim(PartType, ' ')) = 'P' THEN 'Buy'
+             WHEN upper(trim(PartType, ' ')) = 'M' THEN 'Make'
+             WHEN upper(trim(PartType, ' ')) = 'S' THEN 'OutSource'
+             WHEN upper(trim(PartType, ' ')) = 'X' THEN 'Virtual'
+             ELSE trim(PartType, ' ') END AS partType,
+        nullif(trim(PartSpec, ' '), '') AS partSpec,
+        coalesce(nullif(trim(ProduceUnit, ' '), ''), 'EA') AS uom
+    FROM material WHERE PartNo IS NOT NULL
+),
+part_keys AS (SELECT DISTINCT nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') AS id FROM parts WHERE nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+item_node_keys AS (SELECT DISTINCT nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') AS id FROM items WHERE nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+e AS (
+    SELECT DISTINCT 'REQUIRED_PART' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') AS d FROM items
+    ) WHERE s IN (SELECT id FROM item_node_keys) AND d IN (SELECT id FROM part_keys)
+)
+SELECT srcId AS salesOrderItemId, dstId AS partId FROM e

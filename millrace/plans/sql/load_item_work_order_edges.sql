@@ -1,0 +1,45 @@
+WITH stripped AS (
+    SELECT ingest_seq, load_batch,
+        regexp_replace(eventId, '^\s+|\s+$', '', 'g') AS eventId, regexp_replace(eventType, '^\s+|\s+$', '', 'g') AS eventType, regexp_replace(occurredAt, '^\s+|\s+$', '', 'g') AS occurredAtText,
+        regexp_replace(threadId, '^\s+|\s+$', '', 'g') AS threadId, regexp_replace(workOrderId, '^\s+|\s+$', '', 'g') AS workOrderId, regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g') AS productSegmentId,
+        regexp_replace(agentId, '^\s+|\s+$', '', 'g') AS agentId, regexp_replace(agentRole, '^\s+|\s+$', '', 'g') AS agentRole, regexp_replace(sourceSystem, '^\s+|\s+$', '', 'g') AS sourceSystem,
+        regexp_replace(docId, '^\s+|\s+$', '', 'g') AS docId, attrs
+    FROM event_log
+),
+parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(occurredAtText, '\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?') THEN try_cast(CASE WHEN regexp_matches(occurredAtText, '(Z|[+-]\d{2}:\d{2})$') THEN occurredAtText ELSE occurredAtText || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS instant FROM stripped
+),
+accepted AS (
+    SELECT * FROM parsed
+    WHERE coalesce(eventId, '') <> '' AND coalesce(eventType, '') <> '' AND coalesce(threadId, '') <> ''
+      AND instant IS NOT NULL
+),
+items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+item_keys AS (
+    SELECT DISTINCT regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') AS salesOrderItemId FROM items
+    WHERE salesOrderItemId IS NOT NULL AND regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') <> ''
+),
+wo_rows AS (
+    SELECT WorkOrderNo AS workOrderId, WorkOrderNo AS workOrderNo, CASE WHEN ActualStartTime IS NULL OR ActualStartTime = '0000-00-00 00:00:00' THEN 'released'
+        WHEN ActualEndTime IS NULL OR ActualEndTime = '0000-00-00 00:00:00' THEN 'in_progress'
+        ELSE 'completed' END AS workOrderStatus,
+        RequestQuantity AS workOrderQuantityPlanned
+    FROM kanban_produceinstruction
+    WHERE OrderOid IN (SELECT salesOrderItemId FROM item_keys) AND ScheduleType = 2 AND IsMarkAsDelete = 'N'
+),
+item_node_keys AS (SELECT DISTINCT nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') AS id FROM items WHERE nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+wo_keys AS (
+    SELECT DISTINCT nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') AS id FROM wo_rows WHERE nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL
+    UNION SELECT workOrderId FROM accepted WHERE coalesce(workOrderId, '') <> ''
+),
+formal AS (SELECT * FROM kanban_produceinstruction WHERE ScheduleType = 2 AND IsMarkAsDelete = 'N'),
+e AS (
+    SELECT DISTINCT 'CREATES_WORK_ORDER' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(OrderOid, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(WorkOrderNo, '^\s+|\s+$', '', 'g'), '') AS d FROM formal
+    ) WHERE s IN (SELECT id FROM item_node_keys) AND d IN (SELECT id FROM wo_keys)
+)
+SELECT srcId AS salesOrderItemId, dstId AS workOrderId FROM e

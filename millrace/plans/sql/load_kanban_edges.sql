@@ -1,0 +1,82 @@
+WITH stripped AS (
+    SELECT ingest_seq, load_batch,
+        regexp_replace(eventId, '^\s+|\s+$', '', 'g') AS eventId, regexp_replace(eventType, '^\s+|\s+$', '', 'g') AS eventType, regexp_replace(occurredAt, '^\s+|\s+$', '', 'g') AS occurredAtText,
+        regexp_replace(threadId, '^\s+|\s+$', '', 'g') AS threadId, regexp_replace(workOrderId, '^\s+|\s+$', '', 'g') AS workOrderId, regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g') AS productSegmentId,
+        regexp_replace(agentId, '^\s+|\s+$', '', 'g') AS agentId, regexp_replace(agentRole, '^\s+|\s+$', '', 'g') AS agentRole, regexp_replace(sourceSystem, '^\s+|\s+$', '', 'g') AS sourceSystem,
+        regexp_replace(docId, '^\s+|\s+$', '', 'g') AS docId, attrs
+    FROM event_log
+),
+parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(occurredAtText, '\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?') THEN try_cast(CASE WHEN regexp_matches(occurredAtText, '(Z|[+-]\d{2}:\d{2})$') THEN occurredAtText ELSE occurredAtText || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS instant FROM stripped
+),
+accepted AS (
+    SELECT * FROM parsed
+    WHERE coalesce(eventId, '') <> '' AND coalesce(eventType, '') <> '' AND coalesce(threadId, '') <> ''
+      AND instant IS NOT NULL
+),
+items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+item_keys AS (
+    SELECT DISTINCT regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') AS salesOrderItemId FROM items
+    WHERE salesOrderItemId IS NOT NULL AND regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') <> ''
+),
+wo_rows AS (
+    SELECT WorkOrderNo AS workOrderId, WorkOrderNo AS workOrderNo, CASE WHEN ActualStartTime IS NULL OR ActualStartTime = '0000-00-00 00:00:00' THEN 'released'
+        WHEN ActualEndTime IS NULL OR ActualEndTime = '0000-00-00 00:00:00' THEN 'in_progress'
+        ELSE 'completed' END AS workOrderStatus,
+        RequestQuantity AS workOrderQuantityPlanned
+    FROM kanban_produceinstruction
+    WHERE OrderOid IN (SELECT salesOrderItemId FROM item_keys) AND ScheduleType = 2 AND IsMarkAsDelete = 'N'
+),
+wo_keys AS (
+    SELECT DISTINCT nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') AS id FROM wo_rows WHERE nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL
+    UNION SELECT workOrderId FROM accepted WHERE coalesce(workOrderId, '') <> ''
+),
+segment_rows AS (
+    SELECT nullif(regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g'), '') AS segmentId, ingest_seq, sequence, segmentName,
+        CASE WHEN regexp_full_match(regexp_replace(sequence, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN try_cast(trunc(try_cast(regexp_replace(sequence, '^\s+|\s+$', '', 'g') AS DECIMAL(38,9))) AS BIGINT) END AS seqValue
+    FROM routing_segment
+),
+segments AS (
+    SELECT segmentId,
+        arg_max(seqValue, ingest_seq) FILTER (WHERE sequence IS NOT NULL AND sequence <> '') AS sequence,
+        arg_max(segmentName, ingest_seq) FILTER (WHERE segmentName IS NOT NULL) AS name
+    FROM segment_rows WHERE segmentId IS NOT NULL GROUP BY segmentId
+),
+seg_keys AS (
+    SELECT segmentId AS id FROM segments
+    UNION SELECT productSegmentId FROM accepted WHERE coalesce(productSegmentId, '') <> ''
+),
+key_only AS (
+    SELECT DISTINCT 'ProductionKanban' AS label, nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS nodeId FROM production_kanban
+    UNION SELECT DISTINCT 'Operator', nullif(regexp_replace(operatorId, '^\s+|\s+$', '', 'g'), '') FROM production_report
+    UNION SELECT DISTINCT 'OperationsSchedule', nullif(regexp_replace(operationsScheduleId, '^\s+|\s+$', '', 'g'), '') FROM production_kanban
+),
+kanban_keys AS (SELECT nodeId AS id FROM key_only WHERE label = 'ProductionKanban' AND nodeId IS NOT NULL),
+schedule_keys AS (SELECT nodeId AS id FROM key_only WHERE label = 'OperationsSchedule' AND nodeId IS NOT NULL),
+center_keys AS (SELECT DISTINCT nullif(regexp_replace(workCenterId, '^\s+|\s+$', '', 'g'), '') AS id FROM workcenter WHERE nullif(regexp_replace(workCenterId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+e_schedule AS (
+    SELECT DISTINCT 'HAS_PRODUCTION_KANBAN' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(operationsScheduleId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM schedule_keys) AND d IN (SELECT id FROM kanban_keys)
+),
+e_belongs AS (
+    SELECT DISTINCT 'BELONGS_TO_WORK_ORDER' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM kanban_keys) AND d IN (SELECT id FROM wo_keys)
+),
+e_executes AS (
+    SELECT DISTINCT 'EXECUTES_PRODUCT_SEGMENT' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM kanban_keys) AND d IN (SELECT id FROM seg_keys)
+),
+e_scheduled AS (
+    SELECT DISTINCT 'SCHEDULED_AT_WORK_CENTER' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(workCenterId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM kanban_keys) AND d IN (SELECT id FROM center_keys)
+)
+SELECT * FROM e_schedule UNION ALL SELECT * FROM e_belongs UNION ALL SELECT * FROM e_executes
+UNION ALL SELECT * FROM e_scheduled

@@ -1,0 +1,19 @@
+WITH orders AS (
+    SELECT orderNo AS salesOrderId, orderNo, min(createDatetime) AS orderDate, min(orderDueDate) AS orderRequestedDueDate,
+        min(customer) AS customerId
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2026-12-01'
+    GROUP BY orderNo
+),
+items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+order_keys AS (SELECT DISTINCT nullif(regexp_replace(salesOrderId, '^\s+|\s+$', '', 'g'), '') AS id FROM orders WHERE nullif(regexp_replace(salesOrderId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+item_node_keys AS (SELECT DISTINCT nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') AS id FROM items WHERE nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+e AS (
+    SELECT DISTINCT 'HAS_ITEM' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(orderNo, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(oid, '^\s+|\s+$', '', 'g'), '') AS d FROM salesorder
+    ) WHERE s IN (SELECT id FROM order_keys) AND d IN (SELECT id FROM item_node_keys)
+)
+SELECT srcId AS salesOrderId, dstId AS salesOrderItemId FROM e

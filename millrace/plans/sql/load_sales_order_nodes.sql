@@ -1,0 +1,9 @@
+WITH orders AS (
+    SELECT orderNo AS salesOrderId, orderNo, min(createDatetime) AS orderDate, min(orderDueDate) AS orderRequestedDueDate,
+        min(customer) AS customerId
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2026-12-01'
+    GROUP BY orderNo
+)
+SELECT nullif(regexp_replace(salesOrderId, '^\s+|\s+$', '', 'g'), '') AS salesOrderId, CAST(orderDate AS DATE) AS orderDate,
+    nullif(customerId, '') AS customerCode, nullif(orderNo, '') AS orderNo
+FROM orders WHERE nullif(regexp_replace(salesOrderId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL
