@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import to_date, to_float, to_instant, to_integer
@@ -92,25 +92,42 @@ def load_edges(
     src_nodes: DataFrame,
     dst_nodes: DataFrame,
     order: str | None = None,
+    pending: DataFrame | None = None,
 ) -> DataFrame:
     """Edges of ``spec`` whose endpoints exist, one per (srcId, dstId), merged into ``existing``.
 
-    Properties set on creation come from the pair's first row and are never
-    changed by later rows or later loads.
+    ``pending`` holds edges offered by earlier deliveries whose endpoints were
+    missing then; they are offered again, so loading A then B gives the edges
+    of loading A and B together. Properties set on creation come from the
+    pair's first row and are never changed by later rows or later loads.
     """
-    kept = with_endpoints(offered_edges(rows, spec), "srcId", "dstId", src_nodes, dst_nodes)
+    offered = offered_edge_rows(rows, spec, order)
+    if pending is not None:
+        offered = offered.unionByName(pending)
+    kept = with_endpoints(offered, "srcId", "dstId", src_nodes, dst_nodes)
     if spec.props and spec.set_on_create:
         props = [p.name for p in spec.props]
-        typed = kept.select(
-            "srcId", "dstId", F.col(order), *[_edge_prop(F.col(p.name), p).alias(p.name) for p in spec.props]
-        )
-        return insert_if_absent(existing, typed, ["srcId", "dstId"], props, order)
+        return insert_if_absent(existing, kept, ["srcId", "dstId"], props, order)
     fresh = kept.select("srcId", "dstId").distinct()
     if existing is None:
         return fresh
     return existing.select("srcId", "dstId").unionByName(fresh).distinct()
 
 
+def offered_edge_rows(rows: DataFrame, spec: EdgeSpec, order: str | None) -> DataFrame:
+    """Offered edges with typed properties and the order column, ready to check or park."""
+    offered = offered_edges(rows, spec)
+    cols = [F.col("srcId"), F.col("dstId")]
+    if spec.props and spec.set_on_create:
+        cols += [F.col(order), *[_edge_prop(F.col(p.name), p).alias(p.name) for p in spec.props]]
+    return offered.select(*cols)
+
+
+def pending_edges(offered: DataFrame, edges: DataFrame) -> DataFrame:
+    """Offered edges not loaded because an endpoint is missing; parked for the next load."""
+    return offered.join(edges.select("srcId", "dstId"), ["srcId", "dstId"], "left_anti")
+
+
 def _edge_prop(c: Column, prop: Prop) -> Column:
     if prop.kind == "long":
         return to_integer(c)
@@ -147,6 +164,10 @@ class StaticInputs:
         self._stored[label] = nodes
         self._memo.pop(f"nodes:{label}", None)
 
+    def use_stored_edges(self, key: str, edges: DataFrame) -> None:
+        """Use an already written edge table from now on."""
+        self._memo[f"edges:{key}"] = edges
+
     # -- inputs ------------------------------------------------------------
     def node_rows(self, label: str) -> tuple[DataFrame, str | None]:
         if label in self._rows:
@@ -240,9 +261,19 @@ class StaticInputs:
             rows, order = self.edge_rows(key)
             src = node_keys(self.nodes(spec.src_label), NODE_SPECS[spec.src_label])
             dst = node_keys(self.nodes(spec.dst_label), NODE_SPECS[spec.dst_label])
-            self._memo[memo] = load_edges(self._existing.get(key), rows, spec, src, dst, order)
+            pending = self._existing.get(f"pending:{key}")
+            self._memo[memo] = load_edges(self._existing.get(key), rows, spec, src, dst, order, pending)
         return self._memo[memo]
 
+    def pending(self, key: str) -> DataFrame:
+        """Offered edges of ``key`` still waiting for an endpoint node."""
+        rows, order = self.edge_rows(key)
+        offered = offered_edge_rows(rows, EDGE_SPECS[key], order)
+        parked = self._existing.get(f"pending:{key}")
+        if parked is not None:
+            offered = offered.unionByName(parked)
+        return pending_edges(offered, self.edges(key))
+
     def offered(self, key: str) -> DataFrame:
         rows, _ = self.edge_rows(key)
         return offered_edges(rows, EDGE_SPECS[key]).select("srcId", "dstId").distinct()
@@ -288,8 +319,29 @@ def graph_table_path(graph_dir: str, kind: str, name: str) -> str:
     return f"{graph_dir.rstrip('/')}/{kind}s/{name}"
 
 
+def _edge_columns(key: str) -> list[str]:
+    spec = EDGE_SPECS[key]
+    return ["srcId", "dstId", *[p.name for p in spec.props]] if spec.set_on_create else ["srcId", "dstId"]
+
+
+def _as_partition(df: DataFrame, key: str, with_order: str | None = None) -> DataFrame:
+    """An edge-type table in the shared edge layout: all property columns, plus ``edgeKey``."""
+    cols = []
+    for name, dtype in (("srcId", "string"), ("dstId", "string"), ("sequence", "bigint")):
+        cols.append(F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name))
+    if with_order:
+        order = F.col(with_order).cast("string") if with_order in df.columns else F.lit(None).cast("string")
+        cols.append(order.alias("_order"))
+    return df.select(*cols, F.lit(key).alias("edgeKey"))
+
+
 def read_graph(spark: SparkSession, graph_dir: str | None) -> dict[str, DataFrame]:
-    """Stored node and edge tables, keyed by label and edge-spec key; missing tables are skipped."""
+    """Stored node and edge tables, keyed by label and edge-spec key; missing tables are skipped.
+
+    Edge types share one table partitioned by ``edgeKey``; reading one type
+    prunes to its partition. Parked edges (``pending:<key>``) come back with
+    the order column they were offered with.
+    """
     out: dict[str, DataFrame] = {}
     if not graph_dir:
         return out
@@ -297,13 +349,25 @@ def read_graph(spark: SparkSession, graph_dir: str | None) -> dict[str, DataFram
         path = graph_table_path(graph_dir, "node", label)
         if path_exists(spark, path):
             out[label] = spark.read.parquet(path)
+    edges_path = f"{graph_dir.rstrip('/')}/edges"
+    pending_path = f"{graph_dir.rstrip('/')}/pending"
+    stored = spark.read.parquet(edges_path) if path_exists(spark, edges_path) else None
+    parked = spark.read.parquet(pending_path) if path_exists(spark, pending_path) else None
     for key in EDGE_SPECS:
-        path = graph_table_path(graph_dir, "edge", key)
-        if path_exists(spark, path):
-            out[key] = spark.read.parquet(path)
+        if stored is not None:
+            out[key] = stored.where(F.col("edgeKey") == key).select(*_edge_columns(key))
+        if parked is not None:
+            out[f"pending:{key}"] = _parked_rows(parked.where(F.col("edgeKey") == key), key)
     return out
 
 
+def _parked_rows(parked: DataFrame, key: str) -> DataFrame:
+    spec = EDGE_SPECS[key]
+    if not spec.set_on_create:
+        return parked.select("srcId", "dstId")
+    return parked.select("srcId", "dstId", F.col("_order").cast("bigint").alias("ingest_seq"), "sequence")
+
+
 def build_graph(
     spark: SparkSession,
     folder: str,
@@ -315,9 +379,16 @@ def build_graph(
 
     Extract-derived rows are written as interchange CSV and read back by
     header name as text, exactly as a separate extraction job would hand them
-    over. Returns ``kind, name, rows`` per written table.
+    over. The accepted event rows that name stub nodes are parsed once and
+    written; node tables are written one per label, then every edge type is
+    checked against the written nodes and all edge types are written in one
+    job as one table partitioned by type. Returns ``kind, name, rows``.
     """
-    base = StaticInputs(spark, folder)
+    raw_events = EventInputs(spark, folder)
+    accepted_path = f"{out_dir}/work/accepted_events"
+    write_table(raw_events.accepted.select("eventId", "workOrderId", "productSegmentId"), accepted_path)
+    events = EventInputs(spark, folder, accepted=spark.read.parquet(accepted_path))
+    base = StaticInputs(spark, folder, events=events)
     rows: dict[str, tuple[DataFrame, str | None]] = {}
     if via_interchange:
         for label in _INTERCHANGE_NODES:
@@ -330,7 +401,7 @@ def build_graph(
             path = f"{out_dir}/interchange/r_{key}"
             write_interchange(df, path)
             rows[key] = (read_interchange(spark, path), "_ord")
-    inputs = StaticInputs(spark, folder, events=base.events, rows=rows, existing=read_graph(spark, existing_dir))
+    inputs = StaticInputs(spark, folder, events=events, rows=rows, existing=read_graph(spark, existing_dir))
     report = []
     graph_dir = f"{out_dir}/graph"
     for label in STATIC_NODE_LABELS:
@@ -338,9 +409,20 @@ def build_graph(
         n = write_table(inputs.nodes(label), path)
         inputs.use_stored_nodes(label, spark.read.parquet(path))
         report.append(("node", label, n))
+    edges = reduce(lambda a, b: a.unionByName(b), [_as_partition(inputs.edges(k), k) for k in STATIC_EDGE_TYPES])
+    obs = Observation()
+    counted = edges.observe(obs, *[F.count(F.when(F.col("edgeKey") == k, 1)).alias(k) for k in STATIC_EDGE_TYPES])
+    counted.write.mode("errorifexists").partitionBy("edgeKey").parquet(f"{graph_dir}/edges")
+    counts = obs.get
+    stored = spark.read.parquet(f"{graph_dir}/edges")
     for key in STATIC_EDGE_TYPES:
-        n = write_table(inputs.edges(key), graph_table_path(graph_dir, "edge", key))
-        report.append(("edge", EDGE_SPECS[key].type, n))
+        inputs.use_stored_edges(key, stored.where(F.col("edgeKey") == key).select(*_edge_columns(key)))
+        report.append(("edge", EDGE_SPECS[key].type, int(counts[key])))
+    parked = reduce(
+        lambda a, b: a.unionByName(b),
+        [_as_partition(inputs.pending(k), k, with_order=inputs.edge_rows(k)[1] or "_none") for k in STATIC_EDGE_TYPES],
+    )
+    parked.write.mode("errorifexists").partitionBy("edgeKey").parquet(f"{graph_dir}/pending")
     return spark.createDataFrame(report, "kind string, name string, rows bigint")
 
 
