@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.events import EventInputs, thread_chain
+from millrace.plans.events import EventInputs
 
 # Rank accuracy of the duration quantiles: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -28,7 +28,7 @@ _HASH_MOD = 2_147_483_647
 
 def variants(events: EventInputs) -> DataFrame:
     """Distinct ordered type sequences with their thread and event counts."""
-    chain = thread_chain(events.events, events.threads).select("threadId", "position", "eventType")
+    chain = events.chain.select("threadId", "position", "eventType")
     token_a = F.pmod(F.xxhash64(F.col("position"), F.col("eventType")), F.lit(_HASH_MOD))
     token_b = F.pmod(F.hash(F.col("eventType"), F.col("position")), F.lit(_HASH_MOD))
     signatures = chain.groupBy("threadId").agg(
@@ -63,7 +63,7 @@ def daily_activity(events: EventInputs) -> DataFrame:
     """Per UTC day: exact distinct events and estimated distinct active threads."""
     days = events.events.select("eventId", F.to_date(F.col("occurredAt")).alias("day"))
     per_day_events = days.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
-    active = events.threads.join(days, "eventId").select("day", "threadId")
+    active = events.members.select(F.to_date(F.col("occurredAt")).alias("day"), "threadId")
     estimate = active.groupBy("day").agg(F.approx_count_distinct("threadId", DISTINCT_RSD).alias("_estimate"))
     small = estimate.where(F.col("_estimate") < EXACT_DISTINCT_BELOW).select("day")
     exact = active.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("threadId").alias("_exact"))

@@ -14,7 +14,7 @@ volume, which is why it is the one side joined by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import is_json_object_text, json_object_to_map, to_instant
@@ -123,6 +123,33 @@ def thread_links(accepted: DataFrame) -> DataFrame:
     return accepted.select("eventId", "threadId").distinct()
 
 
+def event_memberships(accepted: DataFrame) -> DataFrame:
+    """Each (eventId, threadId) link with its event's first-row type, instant and thread.
+
+    One shuffle by eventId serves both outputs: the distinct links are
+    aggregated within that partitioning, and the event's first accepted row is
+    a window aggregate over the same partitions. An id has only its resends,
+    so no partition is hot. Columns: ``eventId, threadId, eventType,
+    occurredAt, firstThreadId``.
+    """
+    per_link = (
+        accepted.repartition("eventId")
+        .groupBy("eventId", "threadId")
+        .agg(F.min_by(F.struct("ingest_seq", "eventType", "instant"), F.col("ingest_seq")).alias("_f"))
+    )
+    first = F.min_by(
+        F.struct(
+            F.col("_f.eventType").alias("eventType"),
+            F.col("_f.instant").alias("occurredAt"),
+            F.col("threadId").alias("firstThreadId"),
+        ),
+        F.col("_f.ingest_seq"),
+    ).over(Window.partitionBy("eventId"))
+    return per_link.select("eventId", "threadId", first.alias("_e")).select(
+        "eventId", "threadId", "_e.eventType", "_e.occurredAt", "_e.firstThreadId"
+    )
+
+
 def work_order_links(accepted: DataFrame) -> DataFrame:
     """RELATES_TO an event's work orders; blank ids are skipped."""
     return accepted.where(non_empty("workOrderId")).select("eventId", "workOrderId").distinct()
@@ -193,14 +220,19 @@ def thread_members(events: DataFrame, threads: DataFrame) -> DataFrame:
     return threads.join(events.select("eventId", "occurredAt", "eventType"), "eventId")
 
 
-def thread_chain(events: DataFrame, threads: DataFrame) -> DataFrame:
-    """Each thread ordered by instant then id: position and successor per member."""
-    return ordered_chain(thread_members(events, threads), "threadId", "eventId", "occurredAt", carry=["eventType"])
+def thread_chain(events: DataFrame, threads: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Each thread ordered by instant then id: position and successor per member.
 
+    ``members`` (from :func:`event_memberships`) replaces the join of
+    ``threads`` with ``events`` when given.
+    """
+    rows = members if members is not None else thread_members(events, threads)
+    return ordered_chain(rows, "threadId", "eventId", "occurredAt", carry=["eventType"])
 
-def next_edges_with_types(events: DataFrame, threads: DataFrame) -> DataFrame:
+
+def next_edges_with_types(events: DataFrame, threads: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """NEXT edges with both events' types and instants, one row per distinct pair."""
-    chain = thread_chain(events, threads)
+    chain = thread_chain(events, threads, members)
     return (
         chain.where(F.col("next_item").isNotNull())
         .select(
@@ -259,17 +291,30 @@ class EventInputs:
     def triggers(self) -> DataFrame:
         return self._get("triggers", lambda: trigger_edges(None, self.src.event_trigger, self.types))
 
+    @property
+    def members(self) -> DataFrame:
+        return self._get("members", lambda: event_memberships(self.accepted))
+
     @property
     def events(self) -> DataFrame:
-        return self._get("events", lambda: event_nodes(None, self.accepted))
+        return self._get(
+            "events",
+            lambda: self.members.where(F.col("threadId") == F.col("firstThreadId")).select(
+                "eventId", "eventType", "occurredAt", "threadId"
+            ),
+        )
 
     @property
     def threads(self) -> DataFrame:
-        return self._get("threads", lambda: thread_links(self.accepted))
+        return self._get("threads", lambda: self.members.select("eventId", "threadId"))
+
+    @property
+    def chain(self) -> DataFrame:
+        return self._get("chain", lambda: thread_chain(self.events, self.threads, self.members))
 
     @property
     def next_typed(self) -> DataFrame:
-        return self._get("next_typed", lambda: next_edges_with_types(self.events, self.threads))
+        return self._get("next_typed", lambda: next_edges_with_types(self.events, self.threads, self.members))
 
     @property
     def classified(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.relational import top_n
-from millrace.plans.events import EventInputs, agent_links, receipt_links, segment_links, system_links, work_order_links
+from millrace.plans.events import EventInputs, agent_links, receipt_links, segment_links, system_links, thread_chain, work_order_links
 from millrace.plans.static_graph import StaticInputs
 
 # Look-back of the unreported-steps check.
@@ -109,12 +109,11 @@ def work_center_quantities(graph: StaticInputs) -> DataFrame:
 
 def timeline(events: EventInputs, thread_id: str | None = None) -> DataFrame:
     """Each thread's members in time order with 1-based positions."""
-    threads = events.threads
-    if thread_id is not None:
-        threads = threads.where(F.col("threadId") == thread_id)
-    from millrace.plans.events import thread_chain
-
-    chain = thread_chain(events.events, threads)
+    if thread_id is None:
+        chain = events.chain
+    else:
+        members = events.members.where(F.col("threadId") == thread_id)
+        chain = thread_chain(events.events, events.threads, members)
     return chain.select("threadId", "eventId", "eventType", "occurredAt", "position")
 
 
@@ -142,7 +141,7 @@ def context_of_events(events: EventInputs, event_id: str | None = None) -> DataF
 
 def next_expected(events: EventInputs, thread_id: str | None = None) -> DataFrame:
     """Per thread: the latest event's type, the types it may trigger, and what followed it."""
-    members = events.threads.join(events.events.select("eventId", "occurredAt", "eventType"), "eventId")
+    members = events.members
     if thread_id is not None:
         members = members.where(F.col("threadId") == thread_id)
     last = members.groupBy("threadId").agg(
