@@ -106,3 +106,133 @@ def dependency_levels(
     if not resolved:
         return all_nodes.withColumn("level", F.lit(None).cast("bigint"))
     return all_nodes.join(_union(resolved), "node", "left")
+
+
+# ---------------------------------------------------------------------------
+# All-pairs forms by repeated squaring: rounds grow with log2 of the longest
+# path, not with its length. Used when every source node is a seed.
+# ---------------------------------------------------------------------------
+
+
+def _signature(df: DataFrame, col: str) -> tuple:
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(col).alias("s")).first()
+    return (row["n"], row["s"])
+
+
+def _pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    return (
+        edges.select(F.col(src).alias("root"), F.col(dst).alias("node"))
+        .where(F.col("root").isNotNull() & F.col("node").isNotNull())
+        .distinct()
+    )
+
+
+def shortest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Every (root, node) joined by a path of one or more edges, with the fewest steps.
+
+    Min-plus squaring: after round k all pairs within 2^k steps are known
+    with their shortest length, so a chain of length L needs about log2(L)
+    rounds. A node on a cycle reaches itself at the cycle's length.
+    """
+    closure = _pairs(edges, src, dst).withColumn("depth", F.lit(1).cast("bigint")).checkpoint()
+    before = _signature(closure, "depth")
+    while True:
+        a = closure.select("root", F.col("node").alias("_mid"), F.col("depth").alias("_d1"))
+        b = closure.select(F.col("root").alias("_mid"), "node", F.col("depth").alias("_d2"))
+        longer = a.join(b, "_mid").select("root", "node", (F.col("_d1") + F.col("_d2")).alias("depth"))
+        closure = (
+            closure.unionByName(longer).groupBy("root", "node").agg(F.min("depth").alias("depth")).checkpoint()
+        )
+        after = _signature(closure, "depth")
+        if after == before:
+            return closure
+        before = after
+
+
+def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """On an acyclic graph: every (root, node) joined by a path, with the most steps.
+
+    Max-plus squaring; on a cycle it would not settle, so callers remove
+    cyclic nodes first.
+    """
+    closure = _pairs(edges, src, dst).withColumn("length", F.lit(1).cast("bigint")).checkpoint()
+    before = _signature(closure, "length")
+    while True:
+        a = closure.select("root", F.col("node").alias("_mid"), F.col("length").alias("_l1"))
+        b = closure.select(F.col("root").alias("_mid"), "node", F.col("length").alias("_l2"))
+        longer = a.join(b, "_mid").select("root", "node", (F.col("_l1") + F.col("_l2")).alias("length"))
+        closure = (
+            closure.unionByName(longer).groupBy("root", "node").agg(F.max("length").alias("length")).checkpoint()
+        )
+        after = _signature(closure, "length")
+        if after == before:
+            return closure
+        before = after
+
+
+def levels_by_closure(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Dependency levels as :func:`dependency_levels`, in logarithmically many rounds.
+
+    Nodes on a cycle reach themselves in the shortest-path closure; nodes
+    behind a cycle or an unknown node reach such a node. The rest form an
+    acyclic graph whose longest path from a node is its level.
+    """
+    node_col = nodes.columns[0]
+    all_nodes = nodes.select(F.col(node_col).alias("node")).where(F.col("node").isNotNull()).distinct().checkpoint()
+    e = _pairs(edges, src, dst).checkpoint()
+    reach = shortest_paths(e, "root", "node")
+    cyclic = reach.where(F.col("root") == F.col("node")).select("node")
+    unknown = e.select("node").distinct().join(all_nodes, "node", "left_anti")
+    blocked = cyclic.unionByName(unknown).distinct()
+    behind = reach.join(blocked, "node", "left_semi").select(F.col("root").alias("node"))
+    bad = blocked.unionByName(behind).distinct().checkpoint()
+    good_edges = e.join(bad.withColumnRenamed("node", "root"), "root", "left_anti").join(bad, "node", "left_anti")
+    depth = longest_paths(good_edges, "root", "node").groupBy(F.col("root").alias("node")).agg(F.max("length").alias("level"))
+    leveled = all_nodes.join(bad, "node", "left_anti").join(depth, "node", "left").select(
+        "node", F.coalesce(F.col("level"), F.lit(0)).cast("bigint").alias("level")
+    )
+    return all_nodes.join(leveled, "node", "left")
+
+
+def path_sums(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", known: str = "known") -> DataFrame:
+    """On an acyclic graph: per (root, node), the sum over all paths of the product of weights.
+
+    Doubling: with ``power`` the paths of exactly 2^j steps and ``total`` all
+    paths of 1..2^j steps, ``total += power x total`` and ``power = power x
+    power``. Stops when no path of 2^j steps is left. Also returns the fewest
+    steps of any path and whether every weight on every path was known.
+    """
+    base = edges.select(
+        F.col(src).alias("root"),
+        F.col(dst).alias("node"),
+        F.col(weight).cast("double").alias("w"),
+        F.col(known).alias("ok"),
+    ).where(F.col("root").isNotNull() & F.col("node").isNotNull())
+    base = base.groupBy("root", "node").agg(F.sum("w").alias("w"), F.min("ok").alias("ok")).checkpoint()
+    power = base
+    total = base.withColumn("minDepth", F.lit(1).cast("bigint")).checkpoint()
+    step = 1
+    while True:
+        p = power.select("root", F.col("node").alias("_mid"), F.col("w").alias("_pw"), F.col("ok").alias("_pok"))
+        t = total.select(F.col("root").alias("_mid"), "node", F.col("w").alias("_tw"), F.col("ok").alias("_tok"), F.col("minDepth").alias("_tmin"))
+        extended = p.join(t, "_mid").groupBy("root", "node").agg(
+            F.sum(F.col("_pw") * F.col("_tw")).alias("w"),
+            F.min(F.col("_pok") & F.col("_tok")).alias("ok"),
+            F.min(F.col("_tmin") + F.lit(step)).alias("minDepth"),
+        )
+        total = (
+            total.unionByName(extended)
+            .groupBy("root", "node")
+            .agg(F.sum("w").alias("w"), F.min("ok").alias("ok"), F.min("minDepth").alias("minDepth"))
+            .checkpoint()
+        )
+        p2 = power.select(F.col("root").alias("_mid"), "node", F.col("w").alias("_w2"), F.col("ok").alias("_ok2"))
+        power = (
+            p.join(p2, "_mid")
+            .groupBy("root", "node")
+            .agg(F.sum(F.col("_pw") * F.col("_w2")).alias("w"), F.min(F.col("_pok") & F.col("_ok2")).alias("ok"))
+            .checkpoint()
+        )
+        step *= 2
+        if power.isEmpty():
+            return total

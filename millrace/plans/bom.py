@@ -3,9 +3,10 @@
 The part graph has an edge A -> B when part A has a BOM that includes a
 component consuming part B. On it: reach (everything an assembly needs),
 where-used (every assembly that needs a part), low-level codes (dependency
-depth) and the quantity explosion. All are breadth-first join loops, one
-round per BOM level, so the number of rounds is the BOM depth, not the number
-of parts.
+depth) and the quantity explosion. Every part is a seed, so each is an
+all-pairs computation by repeated squaring: the number of rounds grows with
+the logarithm of the longest chain, not with its length or with the number of
+parts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import dependency_levels, reachable
+from millrace.operators.graph import levels_by_closure, path_sums, reachable, shortest_paths
 from millrace.plans.static_graph import StaticInputs
 
 
@@ -26,8 +27,20 @@ def part_dependencies(graph: StaticInputs) -> DataFrame:
 
 
 def reach(graph: StaticInputs) -> DataFrame:
-    """For every part with a BOM, itself (depth 0) and each part it needs, with the fewest steps."""
-    seeds = graph.edges("HAS_BOM").select(F.col("srcId").alias("part")).distinct()
+    """For every part with a BOM, itself (depth 0) and each part it needs, with the fewest steps.
+
+    Every part with a BOM is a seed, so this is the whole closure of the part
+    graph, computed by repeated squaring plus each seed's own depth-0 row.
+    """
+    seeds = graph.edges("HAS_BOM").select(F.col("srcId").alias("root")).distinct()
+    closure = shortest_paths(part_dependencies(graph))
+    selves = seeds.select("root", F.col("root").alias("node"), F.lit(0).cast("bigint").alias("depth"))
+    found = closure.unionByName(selves).groupBy("root", "node").agg(F.min("depth").alias("depth"))
+    return found.select(F.col("root").alias("rootPartId"), F.col("node").alias("partId"), "depth")
+
+
+def reach_from(graph: StaticInputs, seeds: DataFrame) -> DataFrame:
+    """Reach from a chosen set of parts only, breadth first from those seeds."""
     found = reachable(part_dependencies(graph), seeds, include_self=True)
     return found.select(F.col("root").alias("rootPartId"), F.col("node").alias("partId"), "depth")
 
@@ -36,15 +49,14 @@ def where_used(graph: StaticInputs) -> DataFrame:
     """For every used part, each assembly needing it directly or not, with the fewest steps."""
     deps = part_dependencies(graph)
     reverse = deps.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    seeds = deps.select(F.col("dst").alias("part")).distinct()
-    found = reachable(reverse, seeds, include_self=False)
+    found = shortest_paths(reverse)
     return found.select(F.col("root").alias("partId"), F.col("node").alias("assemblyPartId"), "depth")
 
 
 def low_level_codes(graph: StaticInputs) -> DataFrame:
     """Dependency depth of every Part node; NULL on or behind a cycle."""
     parts = graph.nodes("Part").select("partId")
-    levels = dependency_levels(parts, part_dependencies(graph))
+    levels = levels_by_closure(parts, part_dependencies(graph))
     return levels.select(F.col("node").alias("partId"), "level")
 
 
@@ -71,38 +83,21 @@ def primary_bom_lines(graph: StaticInputs) -> DataFrame:
 def explosion(graph: StaticInputs) -> DataFrame:
     """Total quantity of every lower-level part per unit of each assembly.
 
-    Sums over every path the product of per-unit quantities, level by level;
-    ``complete`` is false when some path has an unknown quantity, whose share
-    is then missing from the total. Assemblies on or behind a BOM cycle have
-    no finite explosion and are left out.
+    Sums over every path the product of per-unit quantities, by doubling the
+    path length each round; ``complete`` is false when some path has an
+    unknown quantity, whose share is then missing from the total.
+    Assemblies on or behind a BOM cycle have no finite explosion and are left
+    out.
     """
     levels = low_level_codes(graph).where(F.col("level").isNotNull()).select(F.col("partId").alias("src"))
-    lines = primary_bom_lines(graph).join(levels, "src", "left_semi").checkpoint()
-    frontier = lines.select(
-        F.col("src").alias("assemblyPartId"), F.col("dst").alias("partId"), "quantity", "known", F.lit(1).alias("depth")
-    ).checkpoint()
-    rounds = [frontier]
-    while True:
-        step = (
-            frontier.join(lines.withColumnRenamed("quantity", "_q").withColumnRenamed("known", "_k"), F.col("partId") == F.col("src"))
-            .groupBy("assemblyPartId", F.col("dst").alias("partId"))
-            .agg(
-                F.sum(F.col("quantity") * F.col("_q")).alias("quantity"),
-                F.min(F.col("known") & F.col("_k")).alias("known"),
-                F.min(F.col("depth") + 1).alias("depth"),
-            )
-        ).checkpoint()
-        if step.isEmpty():
-            break
-        rounds.append(step)
-        frontier = step
-    total = rounds[0]
-    for r in rounds[1:]:
-        total = total.unionByName(r)
-    return total.groupBy("assemblyPartId", "partId").agg(
-        F.sum("quantity").alias("totalQuantity"),
-        F.min("depth").cast("bigint").alias("minDepth"),
-        F.min("known").alias("complete"),
+    lines = primary_bom_lines(graph).join(levels, "src", "left_semi")
+    sums = path_sums(lines, weight="quantity", known="known")
+    return sums.select(
+        F.col("root").alias("assemblyPartId"),
+        F.col("node").alias("partId"),
+        F.col("w").alias("totalQuantity"),
+        "minDepth",
+        F.col("ok").alias("complete"),
     )
 
 
