@@ -15,9 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import strip_ws
 from millrace.operators.relational import top_n
+from millrace.operators.upsert import upsert_columns
 from millrace.plans.events import EventInputs, agent_links, receipt_links, segment_links, system_links, thread_chain, work_order_links
-from millrace.plans.static_graph import StaticInputs
+from millrace.plans.static_graph import StaticInputs, typed_value
 
 # Look-back of the unreported-steps check.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -186,6 +188,85 @@ def receipt_lead_times(events: EventInputs) -> DataFrame:
     return agg.withColumn("leadHours", hours)
 
 
+def kanban_variance(graph: StaticInputs) -> DataFrame:
+    """Per kanban: latest planned and completed quantity against the reported quantity.
+
+    The kanban feed resends kanbans with new quantities; the last supplied
+    value wins per column (blank keeps, junk clears), as for every upsert.
+    Reports reach a kanban through RELATES_TO. ``overReported`` flags steps
+    whose reports add up to more than the plan.
+    """
+    feed = graph.src.production_kanban.withColumn("productionKanbanId", strip_ws("productionKanbanId")).where(
+        F.col("productionKanbanId") != ""
+    )
+    values = {
+        "workOrderId": typed_value(strip_ws("workOrderId"), "string"),
+        "quantityPlanned": typed_value(F.col("quantityPlanned"), "double"),
+        "quantityCompleted": typed_value(F.col("quantityCompleted"), "double"),
+    }
+    latest = upsert_columns(None, feed, "productionKanbanId", values, "ingest_seq").withColumnRenamed(
+        "productionKanbanId", "kanbanId"
+    )
+    reported = report_quantity_per_kanban(graph)
+    return latest.join(reported, "kanbanId", "left").select(
+        "kanbanId",
+        "workOrderId",
+        "quantityPlanned",
+        "quantityCompleted",
+        F.coalesce(F.col("qty"), F.lit(0.0)).alias("reportedQty"),
+        F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports"),
+        (F.coalesce(F.col("qty"), F.lit(0.0)) > F.col("quantityPlanned")).alias("overReported"),
+    )
+
+
+def genealogy(graph: StaticInputs, events: EventInputs, work_order_id: str | None = None) -> DataFrame:
+    """Per work order: its orders and items, kanban steps, reports and events, as counts and bounds.
+
+    Everything is an aggregate per work order, so the rework order that holds
+    a large share of all events is counted, never gathered into a list.
+    """
+    orders = graph.nodes("WorkOrder").select("workOrderId", "workOrderNo")
+    if work_order_id is not None:
+        orders = orders.where(F.col("workOrderId") == work_order_id)
+    creates = _edge(graph, "CREATES_WORK_ORDER", "itemId", "workOrderId")
+    has_item = _edge(graph, "HAS_ITEM", "salesOrderId", "itemId")
+    items = creates.join(has_item, "itemId", "left").groupBy("workOrderId").agg(
+        F.count_distinct("itemId").alias("items"),
+        F.count_distinct("salesOrderId").alias("salesOrders"),
+        F.min("salesOrderId").alias("firstSalesOrderId"),
+    )
+    belongs = _edge(graph, "BELONGS_TO_WORK_ORDER", "kanbanId", "workOrderId")
+    steps = belongs.join(report_quantity_per_kanban(graph), "kanbanId", "left").groupBy("workOrderId").agg(
+        F.count(F.lit(1)).alias("kanbans"),
+        F.coalesce(F.sum("reports"), F.lit(0)).alias("reports"),
+        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("reportedQty"),
+    )
+    linked = work_order_links(events.accepted).join(events.events.select("eventId", "occurredAt"), "eventId")
+    traced = linked.groupBy("workOrderId").agg(
+        F.count_distinct("eventId").alias("events"),
+        F.min("occurredAt").alias("firstEventAt"),
+        F.max("occurredAt").alias("lastEventAt"),
+    )
+    return (
+        orders.join(items, "workOrderId", "left")
+        .join(steps, "workOrderId", "left")
+        .join(traced, "workOrderId", "left")
+        .select(
+            "workOrderId",
+            "workOrderNo",
+            F.coalesce("salesOrders", F.lit(0)).cast("bigint").alias("salesOrders"),
+            F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+            "firstSalesOrderId",
+            F.coalesce("kanbans", F.lit(0)).cast("bigint").alias("kanbans"),
+            F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
+            F.coalesce("reportedQty", F.lit(0.0)).alias("reportedQty"),
+            F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+            "firstEventAt",
+            "lastEventAt",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 # ---------------------------------------------------------------------------
@@ -221,3 +302,12 @@ def work_order_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def outsourced_receipt_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     return receipt_lead_times(EventInputs(spark, folder))
+
+
+def kanban_quantity_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return kanban_variance(StaticInputs(spark, folder))
+
+
+def work_order_genealogy(spark: SparkSession, folder: str, work_order_id: str | None = None) -> DataFrame:
+    graph = StaticInputs(spark, folder)
+    return genealogy(graph, graph.events, work_order_id)

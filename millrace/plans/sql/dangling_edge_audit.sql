@@ -95,7 +95,7 @@ segment_rows AS (
 ),
 segments AS (
     SELECT segmentId,
-        arg_max(seqValue, ingest_seq) FILTER (WHERE sequence IS NOT NULL AND sequence <> '') AS sequence,
+        arg_max_null(seqValue, ingest_seq) FILTER (WHERE sequence IS NOT NULL AND sequence <> '') AS sequence,
         arg_max(segmentName, ingest_seq) FILTER (WHERE segmentName IS NOT NULL) AS name
     FROM segment_rows WHERE segmentId IS NOT NULL GROUP BY segmentId
 ),
@@ -131,7 +131,7 @@ report_rows AS (
 ),
 reports AS (
     SELECT productionReportId,
-        arg_max(qtyValue, ingest_seq) FILTER (WHERE quantityCompleted IS NOT NULL AND quantityCompleted <> '') AS qty,
+        arg_max_null(qtyValue, ingest_seq) FILTER (WHERE quantityCompleted IS NOT NULL AND quantityCompleted <> '') AS qty,
         arg_max(reportTime, ingest_seq) FILTER (WHERE reportTime IS NOT NULL) AS reportTime
     FROM report_rows WHERE productionReportId IS NOT NULL GROUP BY productionReportId
 ),

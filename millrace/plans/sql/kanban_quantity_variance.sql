@@ -1,0 +1,183 @@
+WITH stripped AS (
+    SELECT ingest_seq, load_batch,
+        regexp_replace(eventId, '^\s+|\s+$', '', 'g') AS eventId, regexp_replace(eventType, '^\s+|\s+$', '', 'g') AS eventType, regexp_replace(occurredAt, '^\s+|\s+$', '', 'g') AS occurredAtText,
+        regexp_replace(threadId, '^\s+|\s+$', '', 'g') AS threadId, regexp_replace(workOrderId, '^\s+|\s+$', '', 'g') AS workOrderId, regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g') AS productSegmentId,
+        regexp_replace(agentId, '^\s+|\s+$', '', 'g') AS agentId, regexp_replace(agentRole, '^\s+|\s+$', '', 'g') AS agentRole, regexp_replace(sourceSystem, '^\s+|\s+$', '', 'g') AS sourceSystem,
+        regexp_replace(docId, '^\s+|\s+$', '', 'g') AS docId, attrs
+    FROM event_log
+),
+parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(occurredAtText, '\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?') THEN try_cast(CASE WHEN regexp_matches(occurredAtText, '(Z|[+-]\d{2}:\d{2})$') THEN occurredAtText ELSE occurredAtText || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS instant FROM stripped
+),
+accepted AS (
+    SELECT * FROM parsed
+    WHERE coalesce(eventId, '') <> '' AND coalesce(eventType, '') <> '' AND coalesce(threadId, '') <> ''
+      AND instant IS NOT NULL
+),
+parts AS (
+    SELECT DISTINCT trim(PartNo, ' ') AS partId, nullif(trim(PartName, ' '), '') AS partName,
+        CASE WHEN trim(PartType, ' ') = '' THEN NULL
+             WHEN upper(trim(PartType, ' ')) = 'P' THEN 'Buy'
+             WHEN upper(trim(PartType, ' ')) = 'M' THEN 'Make'
+             WHEN upper(trim(PartType, ' ')) = 'S' THEN 'OutSource'
+             WHEN upper(trim(PartType, ' ')) = 'X' THEN 'Virtual'
+             ELSE trim(PartType, ' ') END AS partType,
+        nullif(trim(PartSpec, ' '), '') AS partSpec,
+        coalesce(nullif(trim(ProduceUnit, ' '), ''), 'EA') AS uom
+    FROM material WHERE PartNo IS NOT NULL
+),
+boms AS (
+    SELECT DISTINCT p.UUID AS bomId, trim(p.PartNo, ' ') AS forPartId
+    FROM bom c LEFT JOIN bom p ON p.UUID = c.ParentUUID
+    WHERE c.ParentUUID IS NOT NULL
+),
+components AS (
+    SELECT UUID AS bomComponentId, ParentUUID AS bomId, trim(PartNo, ' ') AS childPartId,
+        CASE WHEN Seq IS NULL THEN NULL
+             WHEN regexp_extract(Seq, '^ *(\d+)', 1) = '' THEN 0
+             ELSE try_cast(regexp_extract(Seq, '^ *(\d+)', 1) AS BIGINT) END AS componentNo,
+        CAST(Quantity AS DECIMAL(18,6)) AS quantity,
+        coalesce(nullif(trim(Unit, ' '), ''), 'EA') AS uom,
+        CAST(NULL AS DOUBLE) AS scrapRate,
+        nullif(trim(groupCode, ' '), '') AS altGroup,
+        nullif(trim(Type, ' '), '') AS partType,
+        '' AS effectiveFrom,
+        coalesce(ExpireDatetime, ValidDatetime) AS effectiveTo,
+        coalesce(Spec, '') AS note
+    FROM bom WHERE ParentUUID IS NOT NULL AND PartNo IS NOT NULL
+),
+part_bom AS (
+    SELECT DISTINCT trim(p.PartNo, ' ') AS partId, p.UUID AS bomId FROM bom p
+    WHERE p.PartNo IS NOT NULL AND EXISTS (SELECT 1 FROM bom c WHERE c.ParentUUID = p.UUID)
+),
+bom_comp AS (
+    SELECT DISTINCT ParentUUID AS bomId, UUID AS bomComponentId FROM bom
+    WHERE ParentUUID IS NOT NULL AND UUID IS NOT NULL
+),
+comp_part AS (
+    SELECT DISTINCT UUID AS bomComponentId, trim(PartNo, ' ') AS childPartId FROM bom
+    WHERE UUID IS NOT NULL AND PartNo IS NOT NULL
+),
+part_keys AS (SELECT DISTINCT nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') AS id FROM parts WHERE nullif(regexp_replace(partId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+bom_keys AS (SELECT DISTINCT nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') AS id FROM boms WHERE nullif(regexp_replace(bomId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+comp_keys AS (SELECT DISTINCT nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') AS id FROM components WHERE nullif(regexp_replace(bomComponentId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+orders AS (
+    SELECT orderNo AS salesOrderId, orderNo, min(createDatetime) AS orderDate, min(orderDueDate) AS orderRequestedDueDate,
+        min(customer) AS customerId
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2026-12-01'
+    GROUP BY orderNo
+),
+items AS (
+    SELECT DISTINCT oid AS salesOrderItemId, seqNo, productNo AS partId, orderQty AS requiredQuantity,
+        orderDueDate AS itemRequestedDueDate
+    FROM salesorder WHERE orderDueDate >= DATE '2025-10-01' AND orderDueDate < DATE '2025-12-01'
+),
+item_keys AS (
+    SELECT DISTINCT regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') AS salesOrderItemId FROM items
+    WHERE salesOrderItemId IS NOT NULL AND regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g') <> ''
+),
+wo_rows AS (
+    SELECT WorkOrderNo AS workOrderId, WorkOrderNo AS workOrderNo, CASE WHEN ActualStartTime IS NULL OR ActualStartTime = '0000-00-00 00:00:00' THEN 'released'
+        WHEN ActualEndTime IS NULL OR ActualEndTime = '0000-00-00 00:00:00' THEN 'in_progress'
+        ELSE 'completed' END AS workOrderStatus,
+        RequestQuantity AS workOrderQuantityPlanned
+    FROM kanban_produceinstruction
+    WHERE OrderOid IN (SELECT salesOrderItemId FROM item_keys) AND ScheduleType = 2 AND IsMarkAsDelete = 'N'
+),
+wo_keys AS (
+    SELECT DISTINCT nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') AS id FROM wo_rows WHERE nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL
+    UNION SELECT workOrderId FROM accepted WHERE coalesce(workOrderId, '') <> ''
+),
+segment_rows AS (
+    SELECT nullif(regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g'), '') AS segmentId, ingest_seq, sequence, segmentName,
+        CASE WHEN regexp_full_match(regexp_replace(sequence, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN try_cast(trunc(try_cast(regexp_replace(sequence, '^\s+|\s+$', '', 'g') AS DECIMAL(38,9))) AS BIGINT) END AS seqValue
+    FROM routing_segment
+),
+segments AS (
+    SELECT segmentId,
+        arg_max_null(seqValue, ingest_seq) FILTER (WHERE sequence IS NOT NULL AND sequence <> '') AS sequence,
+        arg_max(segmentName, ingest_seq) FILTER (WHERE segmentName IS NOT NULL) AS name
+    FROM segment_rows WHERE segmentId IS NOT NULL GROUP BY segmentId
+),
+seg_keys AS (
+    SELECT segmentId AS id FROM segments
+    UNION SELECT productSegmentId FROM accepted WHERE coalesce(productSegmentId, '') <> ''
+),
+routings AS (
+    SELECT nullif(regexp_replace(productionRoutingId, '^\s+|\s+$', '', 'g'), '') AS productionRoutingId,
+        arg_max(routingVersion, ingest_seq) FILTER (WHERE routingVersion IS NOT NULL) AS version,
+        arg_max(siteId, ingest_seq) FILTER (WHERE siteId IS NOT NULL) AS siteId
+    FROM routing_segment WHERE nullif(regexp_replace(productionRoutingId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL GROUP BY 1
+),
+routing_keys AS (SELECT productionRoutingId AS id FROM routings),
+process_keys AS (SELECT DISTINCT nullif(regexp_replace(processId, '^\s+|\s+$', '', 'g'), '') AS id FROM processes WHERE nullif(regexp_replace(processId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+order_keys AS (SELECT DISTINCT nullif(regexp_replace(salesOrderId, '^\s+|\s+$', '', 'g'), '') AS id FROM orders WHERE nullif(regexp_replace(salesOrderId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+item_node_keys AS (SELECT DISTINCT nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') AS id FROM items WHERE nullif(regexp_replace(salesOrderItemId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+formal AS (SELECT * FROM kanban_produceinstruction WHERE ScheduleType = 2 AND IsMarkAsDelete = 'N'),
+key_only AS (
+    SELECT DISTINCT 'ProductionKanban' AS label, nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS nodeId FROM production_kanban
+    UNION SELECT DISTINCT 'Operator', nullif(regexp_replace(operatorId, '^\s+|\s+$', '', 'g'), '') FROM production_report
+    UNION SELECT DISTINCT 'OperationsSchedule', nullif(regexp_replace(operationsScheduleId, '^\s+|\s+$', '', 'g'), '') FROM production_kanban
+),
+kanban_keys AS (SELECT nodeId AS id FROM key_only WHERE label = 'ProductionKanban' AND nodeId IS NOT NULL),
+operator_keys AS (SELECT nodeId AS id FROM key_only WHERE label = 'Operator' AND nodeId IS NOT NULL),
+schedule_keys AS (SELECT nodeId AS id FROM key_only WHERE label = 'OperationsSchedule' AND nodeId IS NOT NULL),
+center_keys AS (SELECT DISTINCT nullif(regexp_replace(workCenterId, '^\s+|\s+$', '', 'g'), '') AS id FROM workcenter WHERE nullif(regexp_replace(workCenterId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL),
+report_rows AS (
+    SELECT nullif(regexp_replace(productionReportId, '^\s+|\s+$', '', 'g'), '') AS productionReportId, ingest_seq, quantityCompleted,
+        CASE WHEN regexp_full_match(regexp_replace(quantityCompleted, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN try_cast(regexp_replace(quantityCompleted, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS qtyValue,
+        CASE WHEN regexp_full_match(regexp_replace(actualEndTime, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?') THEN try_cast(CASE WHEN regexp_matches(regexp_replace(actualEndTime, '^\s+|\s+$', '', 'g'), '(Z|[+-]\d{2}:\d{2})$') THEN regexp_replace(actualEndTime, '^\s+|\s+$', '', 'g') ELSE regexp_replace(actualEndTime, '^\s+|\s+$', '', 'g') || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS reportTime
+    FROM production_report
+),
+reports AS (
+    SELECT productionReportId,
+        arg_max_null(qtyValue, ingest_seq) FILTER (WHERE quantityCompleted IS NOT NULL AND quantityCompleted <> '') AS qty,
+        arg_max(reportTime, ingest_seq) FILTER (WHERE reportTime IS NOT NULL) AS reportTime
+    FROM report_rows WHERE productionReportId IS NOT NULL GROUP BY productionReportId
+),
+report_keys AS (SELECT productionReportId AS id FROM reports),
+g_has_item AS (
+    SELECT DISTINCT 'HAS_ITEM' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(orderNo, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(oid, '^\s+|\s+$', '', 'g'), '') AS d FROM salesorder
+    ) WHERE s IN (SELECT id FROM order_keys) AND d IN (SELECT id FROM item_node_keys)
+),
+g_creates AS (
+    SELECT DISTINCT 'CREATES_WORK_ORDER' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(OrderOid, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(WorkOrderNo, '^\s+|\s+$', '', 'g'), '') AS d FROM formal
+    ) WHERE s IN (SELECT id FROM item_node_keys) AND d IN (SELECT id FROM wo_keys)
+),
+g_belongs AS (
+    SELECT DISTINCT 'BELONGS_TO_WORK_ORDER' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM kanban_keys) AND d IN (SELECT id FROM wo_keys)
+),
+g_executes AS (
+    SELECT DISTINCT 'EXECUTES_PRODUCT_SEGMENT' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(productSegmentId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM kanban_keys) AND d IN (SELECT id FROM seg_keys)
+),
+g_scheduled AS (
+    SELECT DISTINCT 'SCHEDULED_AT_WORK_CENTER' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(workCenterId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_kanban
+    ) WHERE s IN (SELECT id FROM kanban_keys) AND d IN (SELECT id FROM center_keys)
+),
+g_relates AS (
+    SELECT DISTINCT 'RELATES_TO' AS edgeType, s AS srcId, d AS dstId FROM (
+        SELECT nullif(regexp_replace(productionReportId, '^\s+|\s+$', '', 'g'), '') AS s, nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS d FROM production_report
+    ) WHERE s IN (SELECT id FROM report_keys) AND d IN (SELECT id FROM kanban_keys)
+),
+kanban_latest AS (
+    SELECT nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') AS kanbanId,
+        arg_max(regexp_replace(workOrderId, '^\s+|\s+$', '', 'g'), ingest_seq) FILTER (WHERE workOrderId IS NOT NULL) AS workOrderId,
+        arg_max_null(CASE WHEN regexp_full_match(regexp_replace(quantityPlanned, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN try_cast(regexp_replace(quantityPlanned, '^\s+|\s+$', '', 'g') AS DOUBLE) END, ingest_seq) FILTER (WHERE quantityPlanned IS NOT NULL AND quantityPlanned <> '') AS quantityPlanned,
+        arg_max_null(CASE WHEN regexp_full_match(regexp_replace(quantityCompleted, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN try_cast(regexp_replace(quantityCompleted, '^\s+|\s+$', '', 'g') AS DOUBLE) END, ingest_seq) FILTER (WHERE quantityCompleted IS NOT NULL AND quantityCompleted <> '') AS quantityCompleted
+    FROM production_kanban WHERE nullif(regexp_replace(productionKanbanId, '^\s+|\s+$', '', 'g'), '') IS NOT NULL GROUP BY 1
+),
+per_kanban AS (
+    SELECT rel.dstId AS kanbanId, sum(r.qty) AS qty, count(*) AS reports
+    FROM g_relates rel LEFT JOIN reports r ON r.productionReportId = rel.srcId GROUP BY rel.dstId
+)
+SELECT k.kanbanId, k.workOrderId, k.quantityPlanned, k.quantityCompleted,
+    coalesce(p.qty, 0.0) AS reportedQty, CAST(coalesce(p.reports, 0) AS BIGINT) AS reports,
+    coalesce(p.qty, 0.0) > k.quantityPlanned AS overReported
+FROM kanban_latest k LEFT JOIN per_kanban p USING (kanbanId)

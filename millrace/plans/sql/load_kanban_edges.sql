@@ -42,7 +42,7 @@ segment_rows AS (
 ),
 segments AS (
     SELECT segmentId,
-        arg_max(seqValue, ingest_seq) FILTER (WHERE sequence IS NOT NULL AND sequence <> '') AS sequence,
+        arg_max_null(seqValue, ingest_seq) FILTER (WHERE sequence IS NOT NULL AND sequence <> '') AS sequence,
         arg_max(segmentName, ingest_seq) FILTER (WHERE segmentName IS NOT NULL) AS name
     FROM segment_rows WHERE segmentId IS NOT NULL GROUP BY segmentId
 ),

@@ -6,7 +6,7 @@ WITH report_rows AS (
 ),
 reports AS (
     SELECT productionReportId,
-        arg_max(qtyValue, ingest_seq) FILTER (WHERE quantityCompleted IS NOT NULL AND quantityCompleted <> '') AS qty,
+        arg_max_null(qtyValue, ingest_seq) FILTER (WHERE quantityCompleted IS NOT NULL AND quantityCompleted <> '') AS qty,
         arg_max(reportTime, ingest_seq) FILTER (WHERE reportTime IS NOT NULL) AS reportTime
     FROM report_rows WHERE productionReportId IS NOT NULL GROUP BY productionReportId
 )

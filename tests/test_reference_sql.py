@@ -75,6 +75,8 @@ QUERIES = {
     "bom_reachable_parts": bom.bom_reachable_parts,
     "bom_where_used": bom.bom_where_used,
     "process_variants": analytics.process_variants,
+    "kanban_quantity_variance": reports.kanban_quantity_variance,
+    "work_order_genealogy": reports.work_order_genealogy,
 }
 
 SQL = reference_sql()
