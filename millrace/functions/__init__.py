@@ -8,6 +8,7 @@ from millrace.functions.parse import (
     is_instant_text,
     is_json_object_text,
     json_object_to_map,
+    look_back,
     to_date,
     to_decimal6,
     to_float,
@@ -31,6 +32,7 @@ __all__ = [
     "is_padded",
     "json_object_to_map",
     "lifecycle_status",
+    "look_back",
     "non_empty",
     "strip_ws",
     "to_date",

@@ -112,3 +112,9 @@ def json_object_to_map(c: Column | str) -> Column:
     s = _col(c)
     parsed = F.from_json(s, "map<string,string>", STRICT_JSON)
     return F.when(is_json_object_text(s), parsed)
+
+
+def look_back(as_of: Column, days: int | Column) -> Column:
+    """The instant ``days`` days before ``as_of``."""
+    d = days if isinstance(days, Column) else F.lit(days)
+    return as_of - F.make_dt_interval(d)

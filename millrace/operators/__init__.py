@@ -3,12 +3,16 @@
 from millrace.operators.chains import latest_per_key, ordered_chain, successor_pairs
 from millrace.operators.graph import dependency_levels, reachable
 from millrace.operators.relational import (
+    distinct_rows,
     drop_columns,
+    expand,
+    expand_optional,
     first_per_key,
     flag_match,
     group_collect,
     group_min,
     group_sum,
+    having_children,
     in_window,
     require_keys,
     resolve_aliases,
@@ -21,6 +25,7 @@ from millrace.operators.relational import (
     where_equal,
     with_constants,
     with_endpoints,
+    with_parent,
     without_match,
 )
 from millrace.operators.upsert import Supplied, insert_if_absent, last_row_wins, merge_maps, upsert_columns
@@ -28,12 +33,16 @@ from millrace.operators.upsert import Supplied, insert_if_absent, last_row_wins,
 __all__ = [
     "Supplied",
     "dependency_levels",
+    "distinct_rows",
     "drop_columns",
+    "expand",
+    "expand_optional",
     "first_per_key",
     "flag_match",
     "group_collect",
     "group_min",
     "group_sum",
+    "having_children",
     "in_window",
     "insert_if_absent",
     "last_row_wins",
@@ -54,5 +63,6 @@ __all__ = [
     "where_equal",
     "with_constants",
     "with_endpoints",
+    "with_parent",
     "without_match",
 ]

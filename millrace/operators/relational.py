@@ -96,6 +96,38 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str, key_col: str | Non
     return df.join(keys.select(F.col(key_col).alias("_key")).distinct(), F.col(on) == F.col("_key"), "left_semi")
 
 
+def with_parent(df: DataFrame, id_col: str, parent_col: str, parent_cols: Sequence[str], prefix: str = "parent_") -> DataFrame:
+    """Left self-join from each row to the row its ``parent_col`` names; missing parents give NULLs."""
+    parents = df.select(F.col(id_col).alias(f"{prefix}{id_col}"), *[F.col(c).alias(f"{prefix}{c}") for c in parent_cols])
+    return df.join(parents, F.col(parent_col) == F.col(f"{prefix}{id_col}"), "left")
+
+
+def having_children(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """Rows that at least one row names as its parent (a correlated EXISTS as a semi-join)."""
+    children = df.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_child_parent"))
+    return df.join(children, F.col(id_col) == F.col("_child_parent"), "left_semi")
+
+
+def expand(df: DataFrame, edges: DataFrame, on: str, to: str, optional: bool = False) -> DataFrame:
+    """One hop along ``edges`` from column ``on`` to a new column ``to``; one row per path.
+
+    ``edges`` has columns ``srcId, dstId``. With ``optional`` rows without a
+    match are kept with a NULL ``to`` (an OPTIONAL MATCH).
+    """
+    hop = edges.select(F.col("srcId").alias(on), F.col("dstId").alias(to))
+    return df.join(hop, on, "left" if optional else "inner")
+
+
+def expand_optional(df: DataFrame, edges: DataFrame, on: str, to: str) -> DataFrame:
+    """One hop that keeps unmatched rows; see :func:`expand`."""
+    return expand(df, edges, on, to, optional=True)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row distinct."""
+    return df.distinct()
+
+
 def with_endpoints(edges: DataFrame, src_col: str, dst_col: str, src_nodes: DataFrame, dst_nodes: DataFrame) -> DataFrame:
     """Keep an edge only when both endpoint nodes exist (two semi-joins)."""
     src_keys = src_nodes.select(F.col(src_nodes.columns[0]).alias("_src_key"))

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from millrace.functions.codes import PART_TYPE_NAMES, decode, lifecycle_status
 from millrace.functions.parse import to_decimal6, to_unsigned
 from millrace.functions.text import blank_to_null, trim_spaces
-from millrace.operators.relational import first_per_key, in_window, restrict_to_keys, with_constants
+from millrace.operators.relational import (
+    distinct_rows,
+    first_per_key,
+    having_children,
+    in_window,
+    restrict_to_keys,
+    with_constants,
+    with_parent,
+)
 from millrace.sources.interchange import write_interchange
 from millrace.sources.keys import key_set, require_non_empty
 from millrace.sources.storage import new_run_dir
@@ -137,10 +145,8 @@ def boms(bom: DataFrame) -> DataFrame:
 
     A parent id that matches no row yields one all-NULL row.
     """
-    children = bom.where(F.col("ParentUUID").isNotNull()).select(F.col("ParentUUID").alias("_parent"))
-    parents = bom.select(F.col("UUID").alias("_p_uuid"), F.col("PartNo").alias("_p_part"))
-    joined = children.join(parents, F.col("_parent") == F.col("_p_uuid"), "left")
-    return joined.select(F.col("_p_uuid").alias("bomId"), trim_spaces("_p_part").alias("forPartId")).distinct()
+    children = with_parent(bom, "UUID", "ParentUUID", ["PartNo"]).where(F.col("ParentUUID").isNotNull())
+    return distinct_rows(children.select(F.col("parent_UUID").alias("bomId"), trim_spaces("parent_PartNo").alias("forPartId")))
 
 
 def bom_components(bom: DataFrame) -> DataFrame:
@@ -179,9 +185,8 @@ def work_centers(workcenter: DataFrame) -> DataFrame:
 
 def part_bom_edges(bom: DataFrame) -> DataFrame:
     """Part-to-BOM links for header rows that have at least one child."""
-    child_parents = bom.where(F.col("ParentUUID").isNotNull()).select(F.col("ParentUUID").alias("_parent"))
-    headers = bom.where(F.col("PartNo").isNotNull()).join(child_parents, F.col("UUID") == F.col("_parent"), "left_semi")
-    return headers.select(trim_spaces("PartNo").alias("partId"), F.col("UUID").alias("bomId")).distinct()
+    headers = having_children(bom, "UUID", "ParentUUID").where(F.col("PartNo").isNotNull())
+    return distinct_rows(headers.select(trim_spaces("PartNo").alias("partId"), F.col("UUID").alias("bomId")))
 
 
 def bom_component_edges(bom: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.parse import look_back
 from millrace.functions.text import strip_ws
-from millrace.operators.relational import top_n
+from millrace.operators.relational import expand_optional, top_n
 from millrace.operators.upsert import upsert_columns
 from millrace.plans.events import EventInputs, agent_links, receipt_links, segment_links, system_links, thread_chain, work_order_links
 from millrace.plans.static_graph import StaticInputs, typed_value
@@ -76,7 +77,7 @@ def unreported_kanban_steps(
     limit: int = DEFAULT_STEP_LIMIT,
 ) -> DataFrame:
     """Kanban steps without a report at or after ``as_of - days``, first ``limit`` by step."""
-    since = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
+    since = look_back(F.lit(as_of).cast("timestamp"), days)
     steps = graph.nodes("ProductionKanban").select(F.col("productionKanbanId").alias("stepId"))
     relates = _edge(graph, "ProductionReport-RELATES_TO-ProductionKanban", "reportId", "stepId")
     recent = graph.nodes("ProductionReport").where(F.col("reportTime") >= since).select(
@@ -84,16 +85,12 @@ def unreported_kanban_steps(
     )
     reported = relates.join(recent, "reportId", "left_semi").select("stepId")
     unreported = steps.join(reported, "stepId", "left_anti")
-    wo = _edge(graph, "BELONGS_TO_WORK_ORDER", "stepId", "workOrderId").join(
+    rows = expand_optional(unreported, graph.edges("BELONGS_TO_WORK_ORDER"), "stepId", "workOrderId").join(
         graph.nodes("WorkOrder").select("workOrderId", "workOrderNo"), "workOrderId", "left"
     )
-    seg = _edge(graph, "EXECUTES_PRODUCT_SEGMENT", "stepId", "segmentId").join(
+    rows = expand_optional(rows, graph.edges("EXECUTES_PRODUCT_SEGMENT"), "stepId", "segmentId").join(
         graph.nodes("ProductSegment").select("segmentId", F.col("sequence").alias("seq")), "segmentId", "left"
     )
-    rows = (
-        unreported.join(wo.select("stepId", "workOrderNo"), "stepId", "left")
-        .join(seg.select("stepId", "seq"), "stepId", "left")
-    )
     return top_n(rows.select("stepId", "workOrderNo", "seq"), limit, ["stepId", "workOrderNo", "seq"])
 
 
