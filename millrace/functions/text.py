@@ -16,21 +16,16 @@ from pyspark.sql import functions as F
 # en quad to hair space range U+2000-U+200A, line and paragraph separators,
 # narrow no-break space, medium mathematical space and ideographic space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
-# The ASCII members of that set.
-ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding Unicode white space; NULL stays NULL.
 
-    Native ``btrim`` calls instead of a regular expression per value: the
-    ASCII white space first, and the full Unicode set only when a non-ASCII
-    character is left at either end, which is rare in keys.
+    One native ``btrim`` over the White_Space characters. It is cheaper than
+    a regular expression per value and keeps the generated code small, which
+    matters because key stripping appears in most projections and filters.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    ascii_stripped = F.btrim(col, F.lit(ASCII_WHITE_SPACE))
-    edge_is_wide = (F.ascii(ascii_stripped) > 127) | (F.ascii(F.right(ascii_stripped, F.lit(1))) > 127)
-    return F.when(edge_is_wide, F.btrim(ascii_stripped, F.lit(WHITE_SPACE))).otherwise(ascii_stripped)
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def trim_spaces(c: Column | str) -> Column:
