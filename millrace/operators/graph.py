@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.sources.storage import ensure_checkpoint_dir
+
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
@@ -34,6 +36,7 @@ def reachable(
     cycle reaches itself at the cycle's length. Cycles always terminate: a
     (root, node) pair is visited once.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = (
         edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
         .where(F.col("_s").isNotNull() & F.col("_d").isNotNull())
@@ -82,6 +85,7 @@ def dependency_levels(
     cycle, or depending on a node missing from ``nodes`` get a NULL level.
     Returns ``node, level``.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     node_col = nodes.columns[0]
     all_nodes = nodes.select(F.col(node_col).alias("node")).where(F.col("node").isNotNull()).distinct()
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct().checkpoint()
@@ -134,6 +138,7 @@ def shortest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     with their shortest length, so a chain of length L needs about log2(L)
     rounds. A node on a cycle reaches itself at the cycle's length.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     closure = _pairs(edges, src, dst).withColumn("depth", F.lit(1).cast("bigint")).checkpoint()
     before = _signature(closure, "depth")
     while True:
@@ -155,6 +160,7 @@ def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
     Max-plus squaring; on a cycle it would not settle, so callers remove
     cyclic nodes first.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     closure = _pairs(edges, src, dst).withColumn("length", F.lit(1).cast("bigint")).checkpoint()
     before = _signature(closure, "length")
     while True:
@@ -177,6 +183,7 @@ def levels_by_closure(nodes: DataFrame, edges: DataFrame, src: str = "src", dst:
     behind a cycle or an unknown node reach such a node. The rest form an
     acyclic graph whose longest path from a node is its level.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     node_col = nodes.columns[0]
     all_nodes = nodes.select(F.col(node_col).alias("node")).where(F.col("node").isNotNull()).distinct().checkpoint()
     e = _pairs(edges, src, dst).checkpoint()
@@ -202,6 +209,7 @@ def path_sums(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     power``. Stops when no path of 2^j steps is left. Also returns the fewest
     steps of any path and whether every weight on every path was known.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     base = edges.select(
         F.col(src).alias("root"),
         F.col(dst).alias("node"),

@@ -20,18 +20,34 @@ class NoSharedFolderError(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder jobs write to.
+
+    ``spark.checkpoint.dir`` when the session names it, else the context's
+    checkpoint folder, else a folder under the session's warehouse
+    directory, which a cluster places on shared storage as well.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext.
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise NoSharedFolderError("set spark.checkpoint.dir to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise NoSharedFolderError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/millrace-work"
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder at the shared root when it has none yet.
+
+    ``spark.checkpoint.dir`` is read by the context only at start-up; a
+    session that sets it later, or not at all, still checkpoints to shared
+    storage this way.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
