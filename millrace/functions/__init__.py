@@ -15,6 +15,8 @@ from millrace.functions.parse import (
     to_instant,
     to_integer,
     to_unsigned,
+    utc_date,
+    utc_hour,
     zero_date_to_null,
 )
 from millrace.functions.text import blank_to_null, empty_to_null, is_padded, non_empty, strip_ws, trim_spaces
@@ -42,5 +44,7 @@ __all__ = [
     "to_integer",
     "to_unsigned",
     "trim_spaces",
+    "utc_date",
+    "utc_hour",
     "zero_date_to_null",
 ]

@@ -118,3 +118,13 @@ def look_back(as_of: Column, days: int | Column) -> Column:
     """The instant ``days`` days before ``as_of``."""
     d = days if isinstance(days, Column) else F.lit(days)
     return as_of - F.make_dt_interval(d)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(c: Column | str) -> Column:
+    """The start of the UTC hour containing an instant, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(c)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.parse import utc_date
 from millrace.plans.events import EventInputs
 
 # Rank accuracy of the duration quantiles: relative rank error is 1 / accuracy.
@@ -61,9 +62,9 @@ def duration_quantiles(events: EventInputs, accuracy: int = QUANTILE_ACCURACY) -
 
 def daily_activity(events: EventInputs) -> DataFrame:
     """Per UTC day: exact distinct events and estimated distinct active threads."""
-    days = events.events.select("eventId", F.to_date(F.col("occurredAt")).alias("day"))
+    days = events.events.select("eventId", utc_date("occurredAt").alias("day"))
     per_day_events = days.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
-    active = events.members.select(F.to_date(F.col("occurredAt")).alias("day"), "threadId")
+    active = events.members.select(utc_date("occurredAt").alias("day"), "threadId")
     estimate = active.groupBy("day").agg(F.approx_count_distinct("threadId", DISTINCT_RSD).alias("_estimate"))
     small = estimate.where(F.col("_estimate") < EXACT_DISTINCT_BELOW).select("day")
     exact = active.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("threadId").alias("_exact"))

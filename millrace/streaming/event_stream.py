@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from millrace.functions.parse import is_json_object_text, json_object_to_map
+from millrace.functions.parse import is_json_object_text, json_object_to_map, utc_hour
 from millrace.functions.text import non_empty
 from millrace.operators.chains import ordered_chain
 from millrace.operators.upsert import merge_maps
@@ -160,8 +160,8 @@ class EventStreamStore:
         changed = self.spark.read.parquet(f"{self._path('events')}/batch_id={batch_id}").join(
             changed.select("eventId", "_prior_type", "_prior_instant"), "eventId", "left"
         )
-        hour = F.date_trunc("hour", F.col("instant"))
-        prior_hour = F.date_trunc("hour", F.col("_prior_instant"))
+        hour = utc_hour("instant")
+        prior_hour = utc_hour("_prior_instant")
         deltas = changed.select(hour.alias("hour"), "eventType", F.lit(1).alias("delta")).unionByName(
             changed.where(F.col("_prior_instant").isNotNull()).select(
                 prior_hour.alias("hour"), F.col("_prior_type").alias("eventType"), F.lit(-1).alias("delta")

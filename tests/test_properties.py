@@ -133,3 +133,22 @@ def test_event_graph_tables_cover_the_job(spark, odd):
         "EventType", "Event", "Thread", "Agent", "System", "OutsourcedGoodsReceipt",
         "TRIGGERS", "IN_THREAD", "RELATES_TO", "AT_SEGMENT", "PERFORMED_BY", "RECORDED_IN", "PRODUCES", "USES", "NEXT",
     }
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    def run():
+        return (
+            rows_of_spark(analytics.active_threads_per_day(spark, odd)),
+            rows_of_spark(events.load_events(spark, odd)),
+            rows_of_spark(reports.unreported_steps(spark, odd)),
+        )
+
+    baseline = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert baseline[0] == shifted[0]
+    assert baseline[2] == shifted[2]
+    assert len(baseline[1]) == len(shifted[1])
