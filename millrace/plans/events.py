@@ -123,19 +123,25 @@ def thread_links(accepted: DataFrame) -> DataFrame:
     return accepted.select("eventId", "threadId").distinct()
 
 
-def event_memberships(accepted: DataFrame) -> DataFrame:
+def event_memberships(rows: DataFrame) -> DataFrame:
     """Each (eventId, threadId) link with its event's first-row type, instant and thread.
 
     One shuffle by eventId serves both outputs: the distinct links are
     aggregated within that partitioning, and the event's first accepted row is
     a window aggregate over the same partitions. An id has only its resends,
-    so no partition is hot. Columns: ``eventId, threadId, eventType,
-    occurredAt, firstThreadId``.
+    so no partition is hot. ``rows`` may be the cleaned rows with their
+    ``accepted`` flag: rejected rows then order as NULL, which ``min_by``
+    ignores, and links without an accepted row are dropped after the shuffle.
+    Filtering there instead of before the shuffle keeps the strip and parse
+    expressions from being evaluated twice. Columns: ``eventId, threadId,
+    eventType, occurredAt, firstThreadId``.
     """
+    ordering = F.when(F.col("accepted"), F.col("ingest_seq")) if "accepted" in rows.columns else F.col("ingest_seq")
     per_link = (
-        accepted.repartition("eventId")
+        rows.repartition("eventId")
         .groupBy("eventId", "threadId")
-        .agg(F.min_by(F.struct("ingest_seq", "eventType", "instant"), F.col("ingest_seq")).alias("_f"))
+        .agg(F.min_by(F.struct("ingest_seq", "eventType", "instant"), ordering).alias("_f"))
+        .where(F.col("_f").isNotNull())
     )
     first = F.min_by(
         F.struct(
@@ -293,7 +299,8 @@ class EventInputs:
 
     @property
     def members(self) -> DataFrame:
-        return self._get("members", lambda: event_memberships(self.accepted))
+        rows = self._accepted if self._accepted is not None else clean_event_rows(self.src.event_log)
+        return self._get("members", lambda: event_memberships(rows))
 
     @property
     def events(self) -> DataFrame:
