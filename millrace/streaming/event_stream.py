@@ -139,7 +139,7 @@ class EventStreamStore:
         first = rows.groupBy("eventId").agg(
             F.min_by(F.struct("ingest_seq", "eventType", "instant", "threadId"), F.col("ingest_seq")).alias("v")
         ).select("eventId", "v.*")
-        prior = self._latest_events(before=batch_id)
+        prior = self._latest_events(before=batch_id, ids=first.select("eventId"))
         if prior is None:
             changed = first.select(
                 *first.columns,
@@ -177,10 +177,9 @@ class EventStreamStore:
             all_threads.join(changed.select("eventId"), "eventId", "left_semi").select("threadId")
         ).distinct()
         members = all_threads.join(touched, "threadId", "left_semi")
-        events = self._latest_events(upto=batch_id).select(
+        chain_events = self._latest_events(upto=batch_id, ids=members.select("eventId").distinct()).select(
             "eventId", "eventType", F.col("instant").alias("occurredAt"), "threadId"
         )
-        chain_events = events.join(members.select("eventId").distinct(), "eventId", "left_semi")
         typed = next_edges_with_types_per_thread(chain_events, members)
         markers = touched.select(
             "threadId",
@@ -189,10 +188,19 @@ class EventStreamStore:
         self._write(typed.unionByName(markers), "next", batch_id)
 
     # -- reading -----------------------------------------------------------
-    def _latest_events(self, upto: int | None = None, before: int | None = None) -> DataFrame | None:
+    def _latest_events(
+        self, upto: int | None = None, before: int | None = None, ids: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The current version of each stored event, optionally only for ``ids``.
+
+        Restricting to the ids a batch needs before aggregating keeps the
+        aggregation as small as the batch rather than the whole history.
+        """
         versions = self._read("events", upto=upto, before=before)
         if versions is None:
             return None
+        if ids is not None:
+            versions = versions.join(ids, "eventId", "left_semi")
         return versions.groupBy("eventId").agg(
             F.min_by(F.struct("ingest_seq", "eventType", "instant", "threadId"), F.col("ingest_seq")).alias("v")
         ).select("eventId", "v.*")
