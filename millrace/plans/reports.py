@@ -27,8 +27,9 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 DEFAULT_LOOK_BACK_DAYS = 7
 DEFAULT_STEP_LIMIT = 50
 
-# Event types that open and close a work order's cycle.
+# Event types that open and close a work order's cycle, and close one step.
 CHECK_IN = "OperationCheckIn"
+CHECK_OUT = "OperationCheckOut"
 COMPLETED = "CompleteWorkOrder"
 
 
@@ -264,6 +265,32 @@ def genealogy(graph: StaticInputs, events: EventInputs, work_order_id: str | Non
     )
 
 
+def rework(events: EventInputs) -> DataFrame:
+    """Work-order segments checked in again after they were first checked out.
+
+    Per (work order, segment) linked to the same events: the first check-out
+    time, and how many check-in events come after it; each is a rework loop.
+    Only aggregates, so the rework order that holds a large share of all
+    events is reduced in many tasks.
+    """
+    typed = events.events.select("eventId", "eventType", "occurredAt")
+    steps = (
+        work_order_links(events.accepted)
+        .join(segment_links(events.accepted), "eventId")
+        .join(typed, "eventId")
+    )
+    first_out = steps.where(F.col("eventType") == CHECK_OUT).groupBy("workOrderId", "segmentId").agg(
+        F.min("occurredAt").alias("firstCheckOut")
+    )
+    return (
+        steps.where(F.col("eventType") == CHECK_IN)
+        .join(first_out, ["workOrderId", "segmentId"])
+        .where(F.col("occurredAt") > F.col("firstCheckOut"))
+        .groupBy("workOrderId", "segmentId", "firstCheckOut")
+        .agg(F.count_distinct("eventId").alias("loops"), F.max("occurredAt").alias("lastCheckIn"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 # ---------------------------------------------------------------------------
@@ -308,3 +335,7 @@ def kanban_quantity_variance(spark: SparkSession, folder: str) -> DataFrame:
 def work_order_genealogy(spark: SparkSession, folder: str, work_order_id: str | None = None) -> DataFrame:
     graph = StaticInputs(spark, folder)
     return genealogy(graph, graph.events, work_order_id)
+
+
+def rework_loops(spark: SparkSession, folder: str) -> DataFrame:
+    return rework(EventInputs(spark, folder))

@@ -77,6 +77,7 @@ QUERIES = {
     "process_variants": analytics.process_variants,
     "kanban_quantity_variance": reports.kanban_quantity_variance,
     "work_order_genealogy": reports.work_order_genealogy,
+    "rework_loops": reports.rework_loops,
 }
 
 SQL = reference_sql()
