@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import look_back
@@ -27,6 +27,9 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 DEFAULT_LOOK_BACK_DAYS = 7
 DEFAULT_STEP_LIMIT = 50
 
+# Accuracy of the approximate wait quantiles (relative rank error about 1/accuracy).
+WAIT_QUANTILE_ACCURACY = 10_000
+
 # Event types that open and close a work order's cycle, and close one step.
 CHECK_IN = "OperationCheckIn"
 CHECK_OUT = "OperationCheckOut"
@@ -291,6 +294,83 @@ def rework(events: EventInputs) -> DataFrame:
     )
 
 
+def next_segments(graph: StaticInputs) -> DataFrame:
+    """Per routing: each ordered segment and the segments at the routing's next sequence.
+
+    Segments sharing a sequence number are all successors of the previous
+    sequence. The window runs over one routing's design rows, which are master
+    data, so no partition grows with the event volume.
+    """
+    ordered = _ordered_segments(graph).where(F.col("sequence").isNotNull())
+    steps = ordered.select("productionRoutingId", "sequence").distinct()
+    following = steps.withColumn(
+        "nextSequence", F.lead("sequence").over(Window.partitionBy("productionRoutingId").orderBy("sequence"))
+    ).where(F.col("nextSequence").isNotNull())
+    to = ordered.select(
+        "productionRoutingId", F.col("sequence").alias("nextSequence"), F.col("segmentId").alias("toSegmentId")
+    )
+    return (
+        ordered.join(following, ["productionRoutingId", "sequence"])
+        .join(to, ["productionRoutingId", "nextSequence"])
+        .select("productionRoutingId", F.col("segmentId").alias("fromSegmentId"), "toSegmentId")
+        .distinct()
+    )
+
+
+def segment_waits(graph: StaticInputs, events: EventInputs, accuracy: int = WAIT_QUANTILE_ACCURACY) -> DataFrame:
+    """Per routing step pair: hours from a segment's check-out to the next segment's check-in.
+
+    For each work order, the wait runs from its first check-out at a segment
+    to its first check-in at the routing's next segment that is not earlier.
+    Check-outs and check-ins are reduced to one row per (work order, segment,
+    time) before they meet, and the first check-out is one row per (work
+    order, segment), so the rework order that holds a large share of all
+    events never multiplies rows. Quantiles are ``percentile_approx``, which
+    merges partial sketches instead of sorting a group in one task.
+    """
+    typed = events.events.select("eventId", "eventType", "occurredAt")
+    steps = (
+        work_order_links(events.accepted)
+        .join(segment_links(events.accepted), "eventId")
+        .join(typed, "eventId")
+        .where(F.col("eventType").isin(CHECK_IN, CHECK_OUT))
+    )
+    first_out = steps.where(F.col("eventType") == CHECK_OUT).groupBy("workOrderId", "segmentId").agg(
+        F.min("occurredAt").alias("checkOutAt")
+    )
+    check_ins = (
+        steps.where(F.col("eventType") == CHECK_IN)
+        .select("workOrderId", F.col("segmentId").alias("toSegmentId"), F.col("occurredAt").alias("checkInAt"))
+        .distinct()
+    )
+    pairs = next_segments(graph)
+    left = first_out.withColumnRenamed("segmentId", "fromSegmentId").join(pairs, "fromSegmentId")
+    waits = (
+        left.join(check_ins, ["workOrderId", "toSegmentId"])
+        .where(F.col("checkInAt") >= F.col("checkOutAt"))
+        .groupBy("productionRoutingId", "fromSegmentId", "toSegmentId", "workOrderId", "checkOutAt")
+        .agg(F.min("checkInAt").alias("checkInAt"))
+    )
+    hours = (F.unix_micros("checkInAt") - F.unix_micros("checkOutAt")) / F.lit(3_600_000_000.0)
+    return (
+        waits.withColumn("waitHours", hours)
+        .groupBy("productionRoutingId", "fromSegmentId", "toSegmentId")
+        .agg(
+            F.count(F.lit(1)).alias("workOrders"),
+            F.min("waitHours").alias("minWaitHours"),
+            F.percentile_approx("waitHours", 0.5, accuracy).alias("p50WaitHours"),
+            F.percentile_approx("waitHours", 0.9, accuracy).alias("p90WaitHours"),
+            F.max("waitHours").alias("maxWaitHours"),
+        )
+    )
+
+
+def _ordered_segments(graph: StaticInputs) -> DataFrame:
+    """Routing-to-segment design edges with their sequence numbers."""
+    edges = graph.edges("HAS_ORDERED_SEGMENT")
+    return edges.select(F.col("srcId").alias("productionRoutingId"), F.col("dstId").alias("segmentId"), "sequence")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 # ---------------------------------------------------------------------------
@@ -339,3 +419,7 @@ def work_order_genealogy(spark: SparkSession, folder: str, work_order_id: str |
 
 def rework_loops(spark: SparkSession, folder: str) -> DataFrame:
     return rework(EventInputs(spark, folder))
+
+
+def segment_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_waits(StaticInputs(spark, folder), EventInputs(spark, folder))

@@ -85,3 +85,51 @@ def test_sales_order_item_nodes_take_a_supplied_value(spark, folder):
     for r in nodes.collect():
         supplied = quantities[r.salesOrderItemId]
         assert (r.qtyOrdered in supplied) if supplied else r.qtyOrdered is None
+
+
+def test_segment_wait_quantiles_match_a_brute_force_walk(spark, folder):
+    from millrace.plans import reports
+    from millrace.plans.events import segment_links, work_order_links
+
+    graph, events = static_graph.StaticInputs(spark, folder), EventInputs(spark, folder)
+    design = {}
+    for r in graph.edges("HAS_ORDERED_SEGMENT").where("sequence IS NOT NULL").collect():
+        design.setdefault(r.srcId, {}).setdefault(r.sequence, set()).add(r.dstId)
+    pairs = set()
+    for routing, by_seq in design.items():
+        seqs = sorted(by_seq)
+        for a, b in zip(seqs, seqs[1:]):
+            pairs |= {(routing, f, t) for f in by_seq[a] for t in by_seq[b]}
+    kind = {r.eventId: (r.eventType, r.occurredAt) for r in events.events.collect()}
+    orders = {}
+    for r in work_order_links(events.accepted).collect():
+        orders.setdefault(r.eventId, set()).add(r.workOrderId)
+    outs, ins = {}, {}
+    for r in segment_links(events.accepted).collect():
+        etype, at = kind[r.eventId]
+        for wo in orders.get(r.eventId, ()):
+            if etype == reports.CHECK_OUT:
+                key = (wo, r.segmentId)
+                outs[key] = min(outs.get(key, at), at)
+            elif etype == reports.CHECK_IN:
+                ins.setdefault((wo, r.segmentId), []).append(at)
+    exact = {}
+    for (wo, seg), out_at in outs.items():
+        for routing, f, t in pairs:
+            if f != seg:
+                continue
+            later = [a for a in ins.get((wo, t), []) if a >= out_at]
+            if later:
+                exact.setdefault((routing, f, t), []).append((min(later) - out_at).total_seconds() / 3600)
+    got = reports.segment_wait_times(spark, folder).collect()
+    assert {(r.productionRoutingId, r.fromSegmentId, r.toSegmentId) for r in got} == set(exact)
+    for r in got:
+        values = sorted(exact[(r.productionRoutingId, r.fromSegmentId, r.toSegmentId)])
+        n = len(values)
+        assert r.workOrders == n
+        assert math.isclose(r.minWaitHours, values[0]) and math.isclose(r.maxWaitHours, values[-1])
+        for q, estimate in ((0.5, r.p50WaitHours), (0.9, r.p90WaitHours)):
+            target = math.ceil(q * n)
+            slack = max(1, math.floor(0.01 * n))
+            allowed = values[max(0, target - 1 - slack): target + slack]
+            assert any(math.isclose(estimate, v) for v in allowed), (r.productionRoutingId, q)
