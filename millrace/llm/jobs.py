@@ -8,6 +8,7 @@ that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -19,8 +20,11 @@ from millrace.llm.chat import conversation_digests, format_conversations
 from millrace.llm.exact_dedup import copy_groups
 from millrace.llm.near_dedup import near_groups
 from millrace.llm.packing import pack_documents
+from millrace.llm.quality import judge_documents
+from millrace.llm.repeated_passages import remove_repeats
 from millrace.llm.credentials import KINDS, scan_secrets
 from millrace.llm.token_files import read_token_files, write_token_files
+from millrace.llm.top_k import top_products, whole_vectors
 from millrace.sources.storage import new_run_dir
 from millrace.sources.tables import table_path
 
@@ -72,10 +76,34 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_groups(read_corpus(spark, folder), words=3, percent=85).drop("text_hash")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    vectors = whole_vectors(read_corpus(spark, folder, "embeddings"))
+    return top_products(vectors, vectors.where("id % 20 = 0"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without passages that an earlier document, or an earlier place in it, has."""
+    return remove_repeats(read_corpus(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good, with what its text and its site contribute."""
+    documents = read_corpus(spark, folder).select("doc_id", "text", "source", "lang")
+    judged, names = judge_documents(documents, read_corpus(spark, folder, "labels"))
+    odds, host, path, good = (F.col(n) for n in names)
+    return judged.select(
+        "doc_id",
+        odds.alias("text_log_odds"),
+        host.alias("host_rate"),
+        path.alias("path_rate"),
+        good.alias("quality"),
+        (good >= 0.5).alias("kept"),
+    )
+
+
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    import hashlib
-
     content = vocabulary(MANY_LANGUAGES)
 
     def digest(batches):
