@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import os
 import struct
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,8 +26,8 @@ import pyarrow as pa
 from millrace.llm.pretokenize import piece_offsets
 from millrace.llm.text_arrays import slices_of, text_blocks
 
-CACHED_PIECES = 700_000
-BLOCK = 4_000_000
+CACHED_PIECES = 500_000
+BLOCK = 3_000_000
 #: Longer pieces are merged one by one with a heap, in n log n time.
 SHORT_PIECE = 32
 
@@ -135,6 +136,8 @@ class TokenizerFile:
     """Encode pieces with a tokenizer file of the ``tokenizers`` library (byte-level BPE without normaliser)."""
 
     def __init__(self, content: bytes):
+        # Spark runs a worker per core; the library's own threads would only compete with them
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
@@ -152,15 +155,15 @@ class Encoded(NamedTuple):
     first: int  # row of the block's first text
     ids: np.ndarray  # unsigned 32-bit
     offsets: np.ndarray  # of each text's first id, and the end
-    decimals: bytes  # the same ids as text, a comma after each
+    decimals: bytes  # where wanted, the same ids as text, a comma after each
     decimal_offsets: np.ndarray
 
 
 class Codec:
-    """Encodes and decodes with one encoder of pieces and its cache."""
+    """Encodes with one encoder of pieces and its cache; ``decimals``: ids also as decimal numbers."""
 
-    def __init__(self, encoder: RankMerger | TokenizerFile):
-        self.encoder = encoder
+    def __init__(self, encoder: RankMerger | TokenizerFile, decimals: bool = False):
+        self.encoder, self.decimals = encoder, decimals
         self.cache: dict[bytes, tuple[bytes, bytes]] = {}
 
     def _fill(self, pieces: list[bytes]) -> None:
@@ -169,10 +172,11 @@ class Codec:
             self.cache.clear()
             new = pieces
         for piece, ids in zip(new, self.encoder.encode_pieces(new) if new else (), strict=True):
-            self.cache[piece] = struct.pack(f"<{len(ids)}I", *ids), (str(ids)[1:-1].replace(" ", "") + ",").encode() if ids else b""
+            text = (str(ids)[1:-1].replace(" ", "") + ",").encode() if ids and self.decimals else b""
+            self.cache[piece] = struct.pack(f"<{len(ids)}I", *ids), text
 
-    def encode(self, column: pa.Array, decimals: bool = False) -> Iterator[Encoded]:
-        """Encode a column of texts block by block; decimals: also as decimal numbers."""
+    def encode(self, column: pa.Array) -> Iterator[Encoded]:
+        """Encode a column of texts block by block."""
         for first, _, data, offsets in text_blocks(column, BLOCK):
             cuts, texts = piece_offsets(data, offsets)
             pieces = slices_of(data, cuts).dictionary_encode()
@@ -180,7 +184,7 @@ class Codec:
             self._fill(distinct)
             found = [self.cache[p] for p in distinct]
             ids, ends = _gather([x[0] for x in found], pieces.indices)
-            text, text_ends = _gather([x[1] for x in found], pieces.indices) if decimals else (b"", None)
+            text, text_ends = _gather([x[1] for x in found], pieces.indices) if self.decimals else (b"", None)
             yield Encoded(
                 first,
                 np.frombuffer(ids, "<u4"),
@@ -212,14 +216,14 @@ class Decoder:
 
 
 @functools.lru_cache(maxsize=2)
-def codec(kind: type[RankMerger] | type[TokenizerFile], content: bytes) -> Codec:
+def codec(kind: type[RankMerger] | type[TokenizerFile], content: bytes, decimals: bool = False) -> Codec:
     """The codec of a vocabulary file's content, kept with its cache while the Python worker lives."""
-    return Codec(kind(content))
+    return Codec(kind(content), decimals)
 
 
 @functools.lru_cache(maxsize=2)
 def decoder(content: bytes) -> Decoder:
-    return Decoder(codec(RankMerger, content).encoder.tokens)
+    return Decoder(RankMerger(content).tokens)
 
 
 def read_vocabulary(path: str) -> bytes:

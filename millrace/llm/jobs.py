@@ -107,9 +107,9 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     content = vocabulary(MANY_LANGUAGES)
 
     def digest(batches):
-        coder, back = codec(RankMerger, content), decoder(content)
+        coder, back = codec(RankMerger, content, decimals=True), decoder(content)
         for batch in batches:
-            for block in coder.encode(batch.column(1), decimals=True):
+            for block in coder.encode(batch.column(1)):
                 text, starts = back.decode(block.ids)
                 ends, comma = starts[block.offsets].tolist(), block.decimal_offsets.tolist()
                 decimals = memoryview(block.decimals)

@@ -1,7 +1,7 @@
 """Write a corpus as shards of token ids and read them back.
 
 Documents are encoded whole, each with an end id, and written in order of their key
-(nulls first, equal keys by text). A shard is a row of the table at ``path``: its
+(nulls first, equal keys by their texts' hashes). A shard is a row of the table at ``path``: its
 place (``part``, ``shard``), its documents' keys and token counts, and ``matrix``,
 the content of one wavelet-matrix file. Spark's Parquet writer stores the rows, so any
 store that Spark writes to can hold them and a lost task leaves nothing half done.
@@ -42,7 +42,9 @@ def write_token_files(
     spark = documents.sparkSession
     kind = documents.schema[key].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = documents.select(key, text).repartitionByRange(parts, key, text).sortWithinPartitions(key, text)
+    # ranges are found from a sample of the keys; the text's hash parts equal keys without sampling texts
+    ordered = documents.select(key, text).repartitionByRange(parts, F.col(key), F.xxhash64(text))
+    ordered = ordered.sortWithinPartitions(F.col(key), F.xxhash64(text))
 
     def encode(batches):
         coder = codec(TokenizerFile, tokenizer)
