@@ -16,7 +16,7 @@ import base64
 import functools
 import heapq
 import os
-import struct
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -173,7 +173,7 @@ class Codec:
             new = pieces
         for piece, ids in zip(new, self.encoder.encode_pieces(new) if new else (), strict=True):
             text = (str(ids)[1:-1].replace(" ", "") + ",").encode() if ids and self.decimals else b""
-            self.cache[piece] = struct.pack(f"<{len(ids)}I", *ids), text
+            self.cache[piece] = array("I", ids).tobytes(), text
 
     def encode(self, column: pa.Array) -> Iterator[Encoded]:
         """Encode a column of texts block by block."""
