@@ -54,7 +54,7 @@ def repeated_bits(documents: DataFrame, text: str = "text") -> Broadcast:
         segments, first = np.unique(slots >> SEGMENT_BITS, return_index=True)
         rows = [
             (int(s), slots[a:b].astype("<u2").tobytes(), slots[a:b][counts[a:b] > 1].astype("<u2").tobytes())
-            for s, a, b in zip(segments, first, [*first[1:], len(slots)], strict=True)
+            for s, a, b in zip(segments, first, np.append(first, len(slots))[1:], strict=True)
         ]
         columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))]
         yield pa.RecordBatch.from_arrays(columns, names=["segment", "once", "again"])

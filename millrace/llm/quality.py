@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from millrace.llm.text_arrays import mix64, slice_hashes, text_blocks, words
+from millrace.sources.storage import materialize
 
 SAMPLE = 20_000
 FEATURES = 16
@@ -141,7 +142,8 @@ def site_rates(judged: DataFrame, odds: str, host: str, path: str) -> tuple[Data
     good = 1 / (1 + F.exp(-F.col(odds)))
     sums = [F.count(F.lit(1)).alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("ss")]
     paths = judged.select(F.col(host).alias("own_host"), F.col(path).alias("own_path"), good.alias("p"))
-    paths = paths.groupBy("own_host", "own_path").agg(*sums)
+    # written once: the rates below ask for these sums several times
+    paths = materialize(paths.groupBy("own_host", "own_path").agg(*sums), job="sites")
     hosts = paths.groupBy("own_host").agg(*(F.sum(c).alias(f"host_{c}") for c in ("n", "s", "ss")))
     total = hosts.agg(F.sum("host_n"), F.sum("host_s")).first()
     rate = (total[1] or 0.0) / total[0] if total[0] else 0.5
