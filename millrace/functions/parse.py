@@ -109,9 +109,9 @@ def json_object_to_map(c: Column | str) -> Column:
     Values become text: strings unquoted, numbers and booleans as written,
     nested values as JSON text, and JSON null as a NULL map value.
     """
-    s = _col(c)
-    parsed = F.from_json(s, "map<string,string>", STRICT_JSON)
-    return F.when(is_json_object_text(s), parsed)
+    # as the only item of an array, so that text after the object makes it malformed
+    parsed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def look_back(as_of: Column, days: int | Column) -> Column:

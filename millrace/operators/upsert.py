@@ -69,6 +69,9 @@ def upsert_columns(
     merged = fresh.join(old, fresh[key] == old["_old_key"], "full_outer")
     cols = [F.coalesce(F.col(key), F.col("_old_key")).alias(key)]
     for n in names:
+        if order is None:
+            cols.append(_typed(F.greatest(F.col(n), F.col(f"_old_{n}")), types.get(n)).alias(n))
+            continue
         chosen = F.when(F.coalesce(F.col(f"_sup_{n}"), F.lit(0)) == 1, F.col(n)).otherwise(F.col(f"_old_{n}"))
         cols.append(_typed(chosen, types.get(n)).alias(n))
     return merged.select(*cols)

@@ -19,10 +19,6 @@ from millrace.plans.events import EventInputs
 
 # Rank accuracy of the duration quantiles: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-thread estimate.
-DISTINCT_RSD = 0.01
-# Days whose estimate is below this are counted exactly (the exact range ends at 100).
-EXACT_DISTINCT_BELOW = 200
 
 _HASH_MOD = 2_147_483_647
 
@@ -61,18 +57,15 @@ def duration_quantiles(events: EventInputs, accuracy: int = QUANTILE_ACCURACY) -
 
 
 def daily_activity(events: EventInputs) -> DataFrame:
-    """Per UTC day: exact distinct events and estimated distinct active threads."""
+    """Per UTC day: distinct events and distinct active threads.
+
+    Distinct (day, thread) pairs are found first, so a day's threads are counted in many tasks.
+    """
     days = events.events.select("eventId", utc_date("occurredAt").alias("day"))
     per_day_events = days.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
     active = events.members.select(utc_date("occurredAt").alias("day"), "threadId")
-    estimate = active.groupBy("day").agg(F.approx_count_distinct("threadId", DISTINCT_RSD).alias("_estimate"))
-    small = estimate.where(F.col("_estimate") < EXACT_DISTINCT_BELOW).select("day")
-    exact = active.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("threadId").alias("_exact"))
-    return (
-        per_day_events.join(estimate, "day", "left")
-        .join(exact, "day", "left")
-        .select("day", "events", F.coalesce("_exact", "_estimate").cast("bigint").alias("activeThreads"))
-    )
+    threads = active.distinct().groupBy("day").agg(F.count("threadId").alias("activeThreads"))
+    return per_day_events.join(threads, "day", "left").select("day", "events", "activeThreads")
 
 
 # ---------------------------------------------------------------------------

@@ -60,44 +60,58 @@ def low_level_codes(graph: StaticInputs) -> DataFrame:
     return levels.select(F.col("node").alias("partId"), "level")
 
 
-def primary_bom_lines(graph: StaticInputs) -> DataFrame:
-    """``src, dst, quantity`` per unit of src, through each part's primary BOM.
+def bom_lines(graph: StaticInputs) -> DataFrame:
+    """``src, dst`` with the ``least`` and ``most`` of dst that one unit of src takes, over all BOMs of src.
 
-    A part can head several BOM rows (the same sub-assembly placed in several
-    trees, or alternatives); the explosion follows one of them, the one with
-    the smallest id, so quantities are not counted once per placement.
-    Quantities of one child within that BOM add up.
+    A part can head several BOM rows: the same sub-assembly placed in several
+    trees, or alternatives. Quantities of one child within a BOM add up; a BOM
+    without the child takes none of it. ``known`` is false when a quantity is missing.
     """
     has_bom = graph.edges("HAS_BOM").select(F.col("srcId").alias("src"), F.col("dstId").alias("bomId"))
-    primary = has_bom.groupBy("src").agg(F.min("bomId").alias("bomId"))
+    boms = has_bom.groupBy("src").agg(F.count_distinct("bomId").alias("boms"))
     includes = graph.edges("INCLUDES_COMPONENT").select(F.col("srcId").alias("bomId"), F.col("dstId").alias("compId"))
     consumes = graph.edges("CONSUMES_CHILD_PART").select(F.col("srcId").alias("compId"), F.col("dstId").alias("dst"))
     qty = graph.nodes("BOMComponent").select(F.col("bomComponentId").alias("compId"), "quantity")
-    lines = primary.join(includes, "bomId").join(consumes, "compId").join(qty, "compId", "left")
-    return lines.groupBy("src", "dst").agg(
-        F.sum("quantity").alias("quantity"),
-        F.min(F.col("quantity").isNotNull()).alias("known"),
+    lines = has_bom.join(includes, "bomId").join(consumes, "compId").join(qty, "compId", "left")
+    per_bom = lines.groupBy("src", "bomId", "dst").agg(
+        F.sum("quantity").alias("quantity"), F.min(F.col("quantity").isNotNull()).alias("known")
     )
+    ranges = per_bom.groupBy("src", "dst").agg(
+        F.min("quantity").alias("least"),
+        F.max("quantity").alias("most"),
+        F.min("known").alias("known"),
+        F.count(F.lit(1)).alias("having"),
+    )
+    least = F.when(F.col("having") < F.col("boms"), F.lit(0.0)).otherwise(F.col("least"))
+    return ranges.join(boms, "src").select("src", "dst", least.alias("least"), "most", "known")
 
 
 def explosion(graph: StaticInputs) -> DataFrame:
-    """Total quantity of every lower-level part per unit of each assembly.
+    """Least and greatest total quantity of every lower-level part per unit of each assembly.
 
     Sums over every path the product of per-unit quantities, by doubling the
     path length each round; ``complete`` is false when some path has an
-    unknown quantity, whose share is then missing from the total.
-    Assemblies on or behind a BOM cycle have no finite explosion and are left
-    out.
+    unknown quantity, whose share is then missing from the totals.
+    Assemblies on or behind a BOM cycle have no finite explosion: their
+    quantities are NULL.
     """
     levels = low_level_codes(graph).where(F.col("level").isNotNull()).select(F.col("partId").alias("src"))
-    lines = primary_bom_lines(graph).join(levels, "src", "left_semi")
-    sums = path_sums(lines, weight="quantity", known="known")
-    return sums.select(
-        F.col("root").alias("assemblyPartId"),
-        F.col("node").alias("partId"),
-        F.col("w").alias("totalQuantity"),
-        "minDepth",
-        F.col("ok").alias("complete"),
+    lines = bom_lines(graph).join(levels, "src", "left_semi")
+    pairs = reach(graph).where("depth > 0").withColumnsRenamed({"rootPartId": "root", "partId": "node"})
+    least = path_sums(lines, weight="least", known="known").select("root", "node", F.col("w").alias("leastQuantity"))
+    most = path_sums(lines, weight="most", known="known")
+    most = most.select("root", "node", F.col("w").alias("mostQuantity"), F.col("ok").alias("complete"))
+    return (
+        pairs.join(least, ["root", "node"], "left")
+        .join(most, ["root", "node"], "left")
+        .select(
+            F.col("root").alias("assemblyPartId"),
+            F.col("node").alias("partId"),
+            "leastQuantity",
+            "mostQuantity",
+            F.col("depth").alias("minDepth"),
+            F.coalesce("complete", F.lit(False)).alias("complete"),
+        )
     )
 
 

@@ -138,7 +138,8 @@ def event_memberships(rows: DataFrame) -> DataFrame:
     """
     ordering = F.when(F.col("accepted"), F.col("ingest_seq")) if "accepted" in rows.columns else F.col("ingest_seq")
     per_link = (
-        rows.repartition("eventId")
+        rows.where("eventId <> ''")  # else all rows without an id would meet in one task
+        .repartition("eventId")
         .groupBy("eventId", "threadId")
         .agg(F.min_by(F.struct("ingest_seq", "eventType", "instant"), ordering).alias("_f"))
         .where(F.col("_f").isNotNull())

@@ -272,7 +272,8 @@ class StaticInputs:
         parked = self._existing.get(f"pending:{key}")
         if parked is not None:
             offered = offered.unionByName(parked)
-        return pending_edges(offered, self.edges(key))
+        # a rerun offers the rows again that wait already
+        return pending_edges(offered.distinct(), self.edges(key))
 
     def offered(self, key: str) -> DataFrame:
         rows, _ = self.edge_rows(key)
