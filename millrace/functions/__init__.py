@@ -6,7 +6,6 @@ from millrace.functions.parse import (
     ISO_INSTANT,
     ZERO_DATETIME,
     is_instant_text,
-    is_json_object_text,
     json_object_to_map,
     look_back,
     to_date,
@@ -30,7 +29,6 @@ __all__ = [
     "decode",
     "empty_to_null",
     "is_instant_text",
-    "is_json_object_text",
     "is_padded",
     "json_object_to_map",
     "lifecycle_status",

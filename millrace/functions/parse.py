@@ -97,12 +97,6 @@ def zero_date_to_null(c: Column | str) -> Column:
     return F.nullif(_col(c), F.lit(ZERO_DATETIME))
 
 
-def is_json_object_text(c: Column | str) -> Column:
-    """Cheap shape check that complements the parser: text must look like {...}."""
-    s = F.trim(_col(c))
-    return s.startswith("{") & s.endswith("}")
-
-
 def json_object_to_map(c: Column | str) -> Column:
     """Strict JSON object text to map<string,string>; malformed gives NULL.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.parse import is_json_object_text, json_object_to_map, to_instant
+from millrace.functions.parse import json_object_to_map, to_instant
 from millrace.functions.text import non_empty, strip_ws
 from millrace.operators.chains import ordered_chain
 from millrace.operators.relational import first_per_key, require_keys, resolve_aliases
@@ -211,7 +211,7 @@ def event_attributes(existing: DataFrame | None, accepted: DataFrame) -> DataFra
 
     NULL, empty and malformed ``attrs`` (including arrays and scalars) are skipped.
     """
-    parsed = accepted.where(non_empty("attrs") & is_json_object_text("attrs")).select(
+    parsed = accepted.where(non_empty("attrs")).select(
         "eventId", "ingest_seq", json_object_to_map(F.col("attrs")).alias("attrs")
     ).where(F.col("attrs").isNotNull())
     return merge_maps(existing, parsed, "eventId", "attrs", "ingest_seq")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from millrace.functions.parse import is_json_object_text, json_object_to_map, utc_hour
+from millrace.functions.parse import json_object_to_map, utc_hour
 from millrace.functions.text import non_empty
 from millrace.operators.chains import ordered_chain
 from millrace.operators.upsert import merge_maps
@@ -131,7 +131,7 @@ class EventStreamStore:
         rows = self.spark.read.parquet(f"{self._path('rows')}/batch_id={batch_id}")
         for name, link in _LINKS.items():
             self._write(link(rows), f"links/{name}", batch_id)
-        attrs = rows.where(non_empty("attrs") & is_json_object_text("attrs")).select(
+        attrs = rows.where(non_empty("attrs")).select(
             "eventId", "ingest_seq", json_object_to_map(F.col("attrs")).alias("attrs")
         ).where(F.col("attrs").isNotNull())
         self._write(attrs, "attrs", batch_id)
