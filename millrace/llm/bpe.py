@@ -16,8 +16,8 @@ import base64
 import functools
 import heapq
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ CACHED_PIECES = 500_000
 BLOCK = 3_000_000
 #: Longer pieces are merged one by one with a heap, in n log n time.
 SHORT_PIECE = 32
+#: Pieces that the ``tokenizers`` library gets as the words of one text, which saves it a result for each.
+GROUPED_PIECES = 4096
 
 
 class RankMerger:
@@ -118,7 +120,8 @@ class RankMerger:
             offer(before[i])
         return [x for x in ids if x >= 0]
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids one after another, and where each piece's ids end."""
         out: list[list[int]] = [[]] * len(pieces)
         by_length: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
@@ -129,7 +132,8 @@ class RankMerger:
         for group in by_length.values():
             for i, ids in zip(group, self._merge_short([pieces[i] for i in group]), strict=True):
                 out[i] = ids
-        return out
+        ends = np.cumsum(np.fromiter(map(len, out), np.int64, len(out)))
+        return np.fromiter(chain.from_iterable(out), np.uint32), ends
 
 
 class TokenizerFile:
@@ -143,10 +147,20 @@ class TokenizerFile:
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
-
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [x.ids for x in found]
+        # the file writes each byte of a token as one character
+        self.lengths = np.zeros(self.size, np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.lengths[number] = len(token)
+
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids one after another, and where each piece's ids end."""
+        words = [p.decode() for p in pieces]
+        groups = [words[i : i + GROUPED_PIECES] for i in range(0, len(words), GROUPED_PIECES)]
+        found = self.tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        # no token spans two pieces, so a piece's last token ends at the same byte as the piece
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        return ids, np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1
 
 
 class Encoded(NamedTuple):
@@ -163,17 +177,19 @@ class Codec:
     """Encodes with one encoder of pieces and its cache; ``decimals``: ids also as decimal numbers."""
 
     def __init__(self, encoder: RankMerger | TokenizerFile, decimals: bool = False):
-        self.encoder, self.decimals = encoder, decimals
-        self.cache: dict[bytes, tuple[bytes, bytes]] = {}
+        self.encoder = encoder
+        self.decimals = pa.array([b"%d," % i for i in range(encoder.size)], pa.large_binary()) if decimals else None
+        self.cache: dict[bytes, bytes] = {}
 
     def _fill(self, pieces: list[bytes]) -> None:
         new = [p for p in pieces if p not in self.cache]
         if len(self.cache) + len(new) > CACHED_PIECES:
             self.cache.clear()
             new = pieces
-        for piece, ids in zip(new, self.encoder.encode_pieces(new) if new else (), strict=True):
-            text = (str(ids)[1:-1].replace(" ", "") + ",").encode() if ids and self.decimals else b""
-            self.cache[piece] = array("I", ids).tobytes(), text
+        if new:
+            ids, ends = self.encoder.encode_pieces(new)
+            raw = ids.astype("<u4").tobytes()
+            self.cache.update(zip(new, (raw[a:b] for a, b in pairwise([0, *(4 * ends).tolist()])), strict=True))
 
     def encode(self, column: pa.Array) -> Iterator[Encoded]:
         """Encode a column of texts block by block."""
@@ -182,23 +198,20 @@ class Codec:
             pieces = slices_of(data, cuts).dictionary_encode()
             distinct = pieces.dictionary.to_pylist()
             self._fill(distinct)
-            found = [self.cache[p] for p in distinct]
-            ids, ends = _gather([x[0] for x in found], pieces.indices)
-            text, text_ends = _gather([x[1] for x in found], pieces.indices) if self.decimals else (b"", None)
-            yield Encoded(
-                first,
-                np.frombuffer(ids, "<u4"),
-                ends[texts] // 4,
-                text,
-                text_ends[texts] if text_ends is not None else np.zeros(len(texts), np.int64),
-            )
-
-
-def _gather(values: list[bytes], indices: pa.Array) -> tuple[bytes | pa.Buffer, np.ndarray]:
+            raw, ends = _gather(pa.array([self.cache[p] for p in distinct], pa.large_binary()), pieces.indices)
+            ids, starts = np.frombuffer(raw, "<u4"), ends[texts] // 4
+            text, text_starts = b"", np.zeros(len(texts), np.int64)
+            if self.decimals is not None:
+                text, ends = _gather(self.decimals, pa.array(ids))
+                text_starts = ends[starts]
+            yield Encoded(first, ids, starts, text, text_starts)
+
+
+def _gather(values: pa.LargeBinaryArray, indices: pa.Array) -> tuple[bytes | pa.Buffer, np.ndarray]:
     """The chosen values one after another in one buffer, and where each starts, with the end."""
     if not len(indices):
         return b"", np.zeros(1, np.int64)
-    taken = pa.array(values, pa.large_binary()).take(indices)
+    taken = values.take(indices)
     return taken.buffers()[2] or b"", np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
 
 
@@ -209,10 +222,8 @@ class Decoder:
         self.tokens = pa.array(tokens, pa.large_binary())
 
     def decode(self, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
-        if not len(ids):
-            return memoryview(b""), np.zeros(1, np.int64)
-        taken = self.tokens.take(pa.array(ids))
-        return memoryview(taken.buffers()[2] or b""), np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
+        text, starts = _gather(self.tokens, pa.array(ids))
+        return memoryview(text), starts
 
 
 @functools.lru_cache(maxsize=2)
