@@ -203,8 +203,3 @@ STATIC_EDGE_TYPES = (
     "ProductionReport-PERFORMED_BY-Operator",
     "ProductionReport-RELATES_TO-ProductionKanban",
 )
-
-
-def edge_type_name(key: str) -> str:
-    """The bare relationship type of an edge-spec key."""
-    return EDGE_SPECS[key].type

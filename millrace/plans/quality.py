@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from millrace.functions.parse import is_instant_text, json_object_to_map
 from millrace.functions.text import is_padded, non_empty, strip_ws
 from millrace.operators.chains import ordered_chain
+from millrace.operators.relational import union_all
 from millrace.plans import extracts as X
-from millrace.plans.events import EventInputs, segment_links, thread_links, work_order_links
+from millrace.plans.events import EventInputs
 from millrace.plans.model import EDGE_SPECS, STATIC_EDGE_TYPES
 from millrace.plans.static_graph import StaticInputs
 from millrace.sources.tables import Sources
@@ -27,10 +28,6 @@ from millrace.sources.tables import Sources
 ARRIVAL_BUCKET_ROWS = 1_000_000
 
 
-def _union(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
 def duplicate_keys(keyed: dict[str, DataFrame]) -> DataFrame:
     """``label, keyValue, occurrences`` for stripped keys found in more than one row.
 
@@ -41,7 +38,7 @@ def duplicate_keys(keyed: dict[str, DataFrame]) -> DataFrame:
         for label, df in keyed.items()
     ]
     return (
-        _union(parts)
+        union_all(parts)
         .where(non_empty("keyValue"))
         .groupBy("label", "keyValue")
         .agg(F.count(F.lit(1)).alias("occurrences"))
@@ -85,34 +82,27 @@ def components_missing_links(graph: StaticInputs) -> DataFrame:
 
 def events_missing_links(events: EventInputs) -> DataFrame:
     """``eventId, missing`` for each required link an event lacks in all its rows."""
-    acc = events.accepted
-    ids = events.events.select("eventId")
-    required = {
-        "thread": thread_links(acc).select("eventId"),
-        "workOrder": work_order_links(acc).select("eventId"),
-        "segment": segment_links(acc).select("eventId"),
-    }
-    parts = [ids.join(linked.distinct(), "eventId", "left_anti").withColumn("missing", F.lit(name)) for name, linked in required.items()]
-    return _union(parts)
+    required = {"thread": "threadId", "workOrder": "workOrderId", "segment": "productSegmentId"}
+    linked = events.accepted.groupBy("eventId").agg(
+        *[F.bool_or(non_empty(column)).alias(name) for name, column in required.items()]
+    )
+    missing = F.array_compact(F.array(*[F.when(~F.col(name), F.lit(name)) for name in required]))
+    return linked.select("eventId", F.explode(missing).alias("missing"))
 
 
 def events_missing_successors(events: EventInputs) -> DataFrame:
     """Events whose type triggers a next step that never came or came as another type."""
-    allowed = events.triggers.select(F.col("fromType").alias("eventType"), F.col("toType").alias("_to")).distinct()
-    sources = allowed.select("eventType").distinct()
-    candidates = events.events.select("eventId", "eventType").join(F.broadcast(sources), "eventType", "left_semi")
-    nexts = events.next_typed.select(F.col("fromEventId").alias("eventId"), F.col("toType").alias("_to"))
-    typed = nexts.join(candidates, "eventId")
-    conforming = typed.join(F.broadcast(allowed), ["eventType", "_to"], "left_semi").select("eventId").distinct()
-    actual = nexts.groupBy("eventId").agg(F.array_sort(F.collect_set("_to")).alias("actualNextTypes"))
+    allowed = events.triggers.groupBy(F.col("fromType").alias("eventType")).agg(F.collect_set("toType").alias("_allowed"))
+    actual = events.next_typed.groupBy(F.col("fromEventId").alias("eventId")).agg(
+        F.array_sort(F.collect_set("toType")).alias("_actual")
+    )
     return (
-        candidates.join(conforming, "eventId", "left_anti")
+        events.events.select("eventId", "eventType")
+        .join(allowed, "eventType")
         .join(actual, "eventId", "left")
-        .select(
-            "eventId",
-            "eventType",
-            F.coalesce(F.col("actualNextTypes"), F.array().cast("array<string>")).alias("actualNextTypes"),
-        )
+        .withColumn("actualNextTypes", F.coalesce("_actual", F.array().cast("array<string>")))
+        .where(~F.arrays_overlap("actualNextTypes", "_allowed"))
+        .select("eventId", "eventType", "actualNextTypes")
     )
 
 
@@ -184,12 +174,13 @@ def event_row_problems(event_log: DataFrame, types: DataFrame) -> DataFrame:
 
 def dropped_edges(graph: StaticInputs, keys: tuple[str, ...] = STATIC_EDGE_TYPES) -> DataFrame:
     """Per edge type: distinct offered pairs, pairs kept and pairs dropped for a missing node."""
-    parts = []
-    for key in keys:
-        etype = F.lit(EDGE_SPECS[key].type).alias("edgeType")
-        parts.append(graph.offered(key).agg(F.count(F.lit(1)).alias("offered")).select(etype, "offered", F.lit(0).cast("bigint").alias("kept")))
-        parts.append(graph.edges(key).agg(F.count(F.lit(1)).alias("kept")).select(etype, F.lit(0).cast("bigint").alias("offered"), "kept"))
-    counts = _union(parts).groupBy("edgeType").agg(F.sum("offered").alias("offered"), F.sum("kept").alias("kept"))
+    parts = [
+        graph.checked_offers(key).agg(F.count(F.lit(1)).alias("offered"), F.count_if("loadable").alias("kept")).select(
+            F.lit(EDGE_SPECS[key].type).alias("edgeType"), "offered", "kept"
+        )
+        for key in keys
+    ]
+    counts = union_all(parts).groupBy("edgeType").agg(F.sum("offered").alias("offered"), F.sum("kept").alias("kept"))
     return counts.withColumn("dropped", F.col("offered") - F.col("kept"))
 
 

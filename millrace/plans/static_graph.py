@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parse import to_date, to_float, to_instant, to_integer
 from millrace.functions.text import strip_ws
-from millrace.operators.relational import require_keys, resolve_aliases, with_endpoints
+from millrace.operators.relational import flag_match, require_keys, resolve_aliases, with_endpoints
 from millrace.operators.upsert import Supplied, insert_if_absent, upsert_columns
 from millrace.plans import extracts as X
 from millrace.plans.events import EventInputs, segment_links, work_order_links
@@ -279,6 +279,14 @@ class StaticInputs:
         rows, _ = self.edge_rows(key)
         return offered_edges(rows, EDGE_SPECS[key]).select("srcId", "dstId").distinct()
 
+    def checked_offers(self, key: str) -> DataFrame:
+        """Offered pairs of ``key`` with ``loadable``: whether both endpoint nodes exist."""
+        spec, offers = EDGE_SPECS[key], self.offered(key)
+        for end, label in (("srcId", spec.src_label), ("dstId", spec.dst_label)):
+            keys = node_keys(self.nodes(label), NODE_SPECS[label]).withColumnRenamed("nodeId", end)
+            offers = flag_match(offers, keys, [end], f"{end}_found")
+        return offers.select("srcId", "dstId", (F.col("srcId_found") & F.col("dstId_found")).alias("loadable"))
+
 
 STATIC_NODE_LABELS = (
     "Part",

@@ -66,11 +66,17 @@ EVENT_LOG_SCHEMA = StructType(
     ]
 )
 
+
+def agent_rows(accepted: DataFrame) -> DataFrame:
+    """What each row says of its agent. The first row of all batches decides the role, so that is left to the reader."""
+    return accepted.where(non_empty("agentId")).select("eventId", "agentId", "agentRole", "ingest_seq")
+
+
 _LINKS = {
     "threads": thread_links,
     "work_orders": work_order_links,
     "segments": segment_links,
-    "agents": agent_links,
+    "agents": agent_rows,
     "systems": system_links,
     "receipts": receipt_links,
 }
@@ -210,7 +216,8 @@ class EventStreamStore:
         return self._latest_events().select("eventId", "eventType", F.col("instant").alias("occurredAt"), "threadId")
 
     def links(self, name: str) -> DataFrame:
-        return self._read(f"links/{name}").drop("batch_id").distinct()
+        stored = self._read(f"links/{name}").drop("batch_id")
+        return agent_links(stored) if name == "agents" else stored.distinct()
 
     def attributes(self) -> DataFrame:
         return merge_maps(None, self._read("attrs"), "eventId", "attrs", "ingest_seq")

@@ -1,7 +1,8 @@
 """The event stream resumes from its checkpoint and ends where the batch job ends.
 
 The delivery files are made up for the test: a first delivery, then a second
-one with a resend, a conflicting resend, a late event and a rejected row.
+one with a resend, a conflicting resend, a late event and a rejected row. One
+agent acts throughout, named with another role in the second delivery.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from millrace.streaming import EVENT_LOG_SCHEMA, run_event_stream
 
 def rows(spark, data):
     full = [
-        (e, t, at, th, None, wo, seg, None, None, None, None, attrs, batch, seq)
+        (e, t, at, th, None, wo, seg, "U1", "ERPSystem" if batch else "Operator", None, None, attrs, batch, seq)
         for (e, t, at, th, wo, seg, attrs, batch, seq) in data
     ]
     return spark.createDataFrame(full, EVENT_LOG_SCHEMA)
@@ -64,4 +65,5 @@ def test_stream_resumes_and_matches_batch(spark):
     expected = as_set(batch_events.groupBy(F.date_trunc("hour", "occurredAt"), "eventType").count())
     assert hourly == expected
     assert store.quarantine().count() == 1
+    assert as_set(store.links("agents")) == {(e, "U1", "Operator") for e in ("E1", "E2", "E3", "E4")}
     assert as_set(store.attributes()) == as_set(ev.event_attributes(None, acc))
