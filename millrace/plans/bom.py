@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import levels_by_closure, path_sums, reachable, shortest_paths
+from millrace.operators.graph import levels_by_closure, path_sums, shortest_paths
 from millrace.plans.static_graph import StaticInputs
 
 
@@ -39,12 +39,6 @@ def reach(graph: StaticInputs) -> DataFrame:
     return found.select(F.col("root").alias("rootPartId"), F.col("node").alias("partId"), "depth")
 
 
-def reach_from(graph: StaticInputs, seeds: DataFrame) -> DataFrame:
-    """Reach from a chosen set of parts only, breadth first from those seeds."""
-    found = reachable(part_dependencies(graph), seeds, include_self=True)
-    return found.select(F.col("root").alias("rootPartId"), F.col("node").alias("partId"), "depth")
-
-
 def where_used(graph: StaticInputs) -> DataFrame:
     """For every used part, each assembly needing it directly or not, with the fewest steps."""
     deps = part_dependencies(graph)
