@@ -11,6 +11,7 @@ write itself.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,23 @@ from millrace.functions.parse import to_decimal6, to_unsigned
 from millrace.functions.text import blank_to_null, trim_spaces
 from millrace.operators.relational import (
     distinct_rows,
+    drop_columns,
     first_per_key,
     having_children,
     in_window,
     restrict_to_keys,
+    select_columns,
     with_constants,
     with_parent,
 )
 from millrace.sources.interchange import write_interchange
 from millrace.sources.keys import key_set, require_non_empty
-from millrace.sources.storage import new_run_dir
+from millrace.sources.sql_extract import sql_extract
+from millrace.sources.storage import materialize, new_run_dir
 from millrace.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 # Configured due-date windows of the order and item extracts, [start, end).
 ORDER_WINDOW = (dt.date(2025, 10, 1), dt.date(2026, 12, 1))
 ITEM_WINDOW = (dt.date(2025, 10, 1), dt.date(2025, 12, 1))
@@ -43,6 +49,22 @@ ORDER_CURRENCY = "TWD"
 ORDER_STATUS = "confirmed"
 # Default unit of measure when a source gives none.
 DEFAULT_UOM = "EA"
+# Kanbans of given work orders: an extract stated as SQL, with the columns its file holds.
+KANBAN_COLUMNS = (
+    "productionKanbanId",
+    "isControl",
+    "isTaktPoint",
+    "isMarkAsDelete",
+    "expectStartDatetime",
+    "expectEndDatetime",
+    "quantityPlanned",
+    "quantityCompleted",
+)
+KANBAN_SQL = f"""
+SELECT workOrderId, {", ".join(KANBAN_COLUMNS)}
+FROM kanban_feed LEFT SEMI JOIN work_order_keys USING (workOrderId)
+WHERE isMarkAsDelete = :no_deleted
+"""
 
 
 def sales_orders(salesorder: DataFrame, start=ORDER_WINDOW[0], end=ORDER_WINDOW[1]) -> DataFrame:
@@ -237,16 +259,43 @@ def extract_work_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return work_order_rows(src.kanban_produceinstruction, item_keys(sales_order_items(src.salesorder)))
 
 
+def write_extract(df: DataFrame, job: str, order: tuple[str, ...] = ()) -> DataFrame:
+    """Write an extract's interchange file to a fresh folder and log its row count; returns the rows.
+
+    The extract runs once: the file is written from its stored result, sorted by ``order``.
+    """
+    stored = materialize(df, job=job)
+    stored = stored.orderBy(*order) if order else stored
+    path = new_run_dir(df.sparkSession, f"{job}-csv")
+    log.info("%s: %d rows written to %s", job, write_interchange(stored, path), path)
+    return stored
+
+
 def extract_work_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The work-order job: fails when no item keys exist, else one row per work order."""
+    """The work-order job: fails when no item keys exist, else writes one row per work order, by number."""
     src = Sources(spark, folder)
     keys = require_non_empty(item_keys(sales_order_items(src.salesorder)), "item key set")
-    return work_orders(src.kanban_produceinstruction, keys)
+    return write_extract(work_orders(src.kanban_produceinstruction, keys), "work-orders", ("workOrderNo",))
+
+
+def shaped(rows: DataFrame, distinct: bool = False, drop: tuple[str, ...] = (), select: tuple[str, ...] = ()) -> DataFrame:
+    """An extract's column options, in this order: drop repeated rows, drop columns, select columns."""
+    rows = drop_columns(distinct_rows(rows) if distinct else rows, drop)
+    return select_columns(rows, select) if select else rows
 
 
-def write_work_orders(spark: SparkSession, folder: str, path: str) -> int:
-    """Write the work-order interchange file, ordered by number; returns rows written."""
-    return write_interchange(extract_work_orders(spark, folder).coalesce(1), path)
+def extract_production_kanbans(spark: SparkSession, folder: str) -> DataFrame:
+    """The kanbans of the extracted work orders, by an extract stated as SQL, written as a file."""
+    src = Sources(spark, folder)
+    orders = work_orders(src.kanban_produceinstruction, item_keys(sales_order_items(src.salesorder)))
+    rows = sql_extract(
+        spark,
+        KANBAN_SQL,
+        {"no_deleted": NOT_DELETED},
+        {"kanban_feed": src.production_kanban},
+        {"work_order_keys": key_set(orders, "workOrderId")},
+    )
+    return write_extract(shaped(rows, distinct=True, drop=("workOrderId",), select=KANBAN_COLUMNS), "kanbans")
 
 
 def extract_parts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,50 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from millrace.plans import analytics, bom, events, extracts, quality, reports, static_graph
+from millrace.plans import analytics, events, extracts, quality, reports, static_graph
 from millrace.plans.sql import reference_sql
 from tests.helpers import diff, duckdb_rows, rows_of_spark
 
 QUERIES = {
-    "extract_sales_orders": extracts.extract_sales_orders,
-    "extract_sales_order_items": extracts.extract_sales_order_items,
-    "item_key_set": extracts.item_key_set,
     "union_key_sets": extracts.union_key_sets_of_lines_and_instructions,
-    "extract_work_order_rows": extracts.extract_work_order_rows,
-    "extract_parts": extracts.extract_parts,
-    "extract_boms": extracts.extract_boms,
-    "extract_bom_components": extracts.extract_bom_components,
-    "extract_processes": extracts.extract_processes,
-    "extract_work_centers": extracts.extract_work_centers,
-    "extract_part_bom_edges": extracts.extract_part_bom_edges,
-    "extract_bom_component_edges": extracts.extract_bom_component_edges,
-    "extract_component_part_edges": extracts.extract_component_part_edges,
-    "configured_extraction_run": extracts.configured_extraction_run,
-    "empty_output_check": extracts.empty_output_check,
-    "load_bom_nodes": static_graph.load_bom_nodes,
-    "load_bom_component_nodes": static_graph.load_bom_component_nodes,
     "load_product_segment_nodes": static_graph.load_product_segment_nodes,
     "load_production_routing_nodes": static_graph.load_production_routing_nodes,
     "load_process_nodes": static_graph.load_process_nodes,
-    "load_sales_order_nodes": static_graph.load_sales_order_nodes,
     "load_work_center_nodes": static_graph.load_work_center_nodes,
     "load_production_report_nodes": static_graph.load_production_report_nodes,
     "load_key_only_nodes": static_graph.load_key_only_nodes,
-    "load_bom_structure_edges": static_graph.load_bom_structure_edges,
     "load_routing_segment_edges": static_graph.load_routing_segment_edges,
     "load_segment_process_edges": static_graph.load_segment_process_edges,
     "load_part_routing_edges": static_graph.load_part_routing_edges,
-    "load_order_item_edges": static_graph.load_order_item_edges,
-    "load_item_work_order_edges": static_graph.load_item_work_order_edges,
-    "load_item_part_edges": static_graph.load_item_part_edges,
-    "load_kanban_edges": static_graph.load_kanban_edges,
     "load_report_edges": static_graph.load_report_edges,
-    "incomplete_components": quality.incomplete_components,
-    "dangling_edge_audit": quality.dangling_edge_audit,
-    "duplicate_key_audit": quality.duplicate_key_audit,
-    "reported_quantity": reports.reported_quantity,
-    "unreported_steps": reports.unreported_steps,
-    "work_center_output": reports.work_center_output,
     "load_event_types": events.load_event_types,
     "load_triggers": events.load_triggers,
     "load_events": events.load_events,
@@ -72,11 +44,7 @@ QUERIES = {
     "time_regressions": quality.time_regressions,
     "invalid_event_rows": quality.invalid_event_rows,
     "event_context": reports.event_context,
-    "bom_reachable_parts": bom.bom_reachable_parts,
-    "bom_where_used": bom.bom_where_used,
     "process_variants": analytics.process_variants,
-    "kanban_quantity_variance": reports.kanban_quantity_variance,
-    "work_order_genealogy": reports.work_order_genealogy,
     "rework_loops": reports.rework_loops,
 }
 
@@ -84,7 +52,7 @@ SQL = reference_sql()
 
 
 def test_every_reference_sql_has_a_query():
-    assert set(SQL) <= set(QUERIES)
+    assert set(SQL) == set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
