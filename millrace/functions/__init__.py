@@ -16,7 +16,6 @@ from millrace.functions.parse import (
     to_unsigned,
     utc_date,
     utc_hour,
-    zero_date_to_null,
 )
 from millrace.functions.text import blank_to_null, empty_to_null, is_padded, non_empty, strip_ws, trim_spaces
 
@@ -44,5 +43,4 @@ __all__ = [
     "trim_spaces",
     "utc_date",
     "utc_hour",
-    "zero_date_to_null",
 ]

@@ -92,11 +92,6 @@ def to_date(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast("date")
 
 
-def zero_date_to_null(c: Column | str) -> Column:
-    """Remove the all-zero datetime sentinel, comparing as text."""
-    return F.nullif(_col(c), F.lit(ZERO_DATETIME))
-
-
 def json_object_to_map(c: Column | str) -> Column:
     """Strict JSON object text to map<string,string>; malformed gives NULL.
 

@@ -87,28 +87,3 @@ def ordered_chain(
         successor[instant].alias("next_instant"),
         *[successor[c].alias(f"next_{c}") for c in carry],
     )
-
-
-def successor_pairs(
-    members: DataFrame,
-    group: str,
-    item: str,
-    instant: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Each member paired with the next one of its group: n members give n-1 pairs."""
-    chain = ordered_chain(members, group, item, instant, bucket_seconds)
-    return chain.where(F.col("next_item").isNotNull()).select(
-        F.col(group), F.col(item).alias("from_item"), F.col("next_item").alias("to_item")
-    )
-
-
-def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
-    """The greatest row per key by ``order`` (ties broken by later order columns).
-
-    A ``max_by`` aggregate, partially combined on the map side, rather than a
-    per-key window sort.
-    """
-    ordering = F.struct(*[F.col(c) for c in order])
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in payload]), ordering).alias("_row"))
-    return picked.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in payload])

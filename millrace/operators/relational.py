@@ -66,15 +66,6 @@ def in_window(df: DataFrame, col: str, start: Any, end: Any) -> DataFrame:
     return df.where((c >= F.lit(start)) & (c < F.lit(end)))
 
 
-def where_equal(df: DataFrame, **values: Any) -> DataFrame:
-    """Rows whose columns equal the given values exactly."""
-    cond = None
-    for name, value in values.items():
-        term = F.col(name) == F.lit(value)
-        cond = term if cond is None else cond & term
-    return df.where(cond) if cond is not None else df
-
-
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Drop columns; unknown names are ignored."""
     return df.drop(*[c for c in cols if c in df.columns])
@@ -136,11 +127,6 @@ def with_endpoints(edges: DataFrame, src_col: str, dst_col: str, src_nodes: Data
     return kept.join(dst_keys, F.col(dst_col) == F.col("_dst_key"), "left_semi")
 
 
-def without_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` with no match in ``other`` (NOT EXISTS as an anti-join)."""
-    return df.join(other, on, "left_anti")
-
-
 def flag_match(df: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the row has a match in ``other``; never multiplies rows."""
     marks = other.select(*on).distinct().withColumn(flag, F.lit(True))
@@ -163,29 +149,6 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colum
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def group_min(df: DataFrame, key: str | Sequence[str], cols: Mapping[str, str]) -> DataFrame:
-    """Independent minimum of each column per key: ``{output: input}``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(*[F.min(src).alias(out) for out, src in cols.items()])
-
-
-def group_sum(df: DataFrame, key: str | Sequence[str], col: str, alias: str) -> DataFrame:
-    """Sum per key; a group with no non-null values gives 0 rather than NULL."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.coalesce(F.sum(col), F.lit(0.0)).alias(alias))
-
-
-def group_collect(df: DataFrame, key: str | Sequence[str], col: str, alias: str) -> DataFrame:
-    """Distinct values per key as a sorted list."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_set(col)).alias(alias))
-
-
-def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def sort_nulls_last(df: DataFrame, keys: Sequence[str | tuple[str, bool]]) -> DataFrame:
     """Multi-key sort; ascending keys put NULL last, descending keys put it first.
 

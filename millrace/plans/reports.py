@@ -19,7 +19,15 @@ from millrace.functions.parse import look_back
 from millrace.functions.text import strip_ws
 from millrace.operators.relational import expand_optional, top_n
 from millrace.operators.upsert import upsert_columns
-from millrace.plans.events import EventInputs, agent_links, receipt_links, segment_links, system_links, thread_chain, work_order_links
+from millrace.plans.events import (
+    PRODUCES_RECEIPT,
+    USES_RECEIPT,
+    EventInputs,
+    receipt_links,
+    segment_links,
+    thread_chain,
+    work_order_links,
+)
 from millrace.plans.static_graph import StaticInputs, typed_value
 
 # Look-back of the unreported-steps check.
@@ -80,7 +88,11 @@ def unreported_kanban_steps(
     days: int = DEFAULT_LOOK_BACK_DAYS,
     limit: int = DEFAULT_STEP_LIMIT,
 ) -> DataFrame:
-    """Kanban steps without a report at or after ``as_of - days``, first ``limit`` by step."""
+    """Kanban steps without a report at or after ``as_of - days``, first ``limit`` by step.
+
+    Every step gives at least one row and rows sort by step first, so only the first
+    ``limit`` steps are joined to their work orders and segments.
+    """
     since = look_back(F.lit(as_of).cast("timestamp"), days)
     steps = graph.nodes("ProductionKanban").select(F.col("productionKanbanId").alias("stepId"))
     relates = _edge(graph, "ProductionReport-RELATES_TO-ProductionKanban", "reportId", "stepId")
@@ -88,7 +100,7 @@ def unreported_kanban_steps(
         F.col("productionReportId").alias("reportId")
     )
     reported = relates.join(recent, "reportId", "left_semi").select("stepId")
-    unreported = steps.join(reported, "stepId", "left_anti")
+    unreported = top_n(steps.join(reported, "stepId", "left_anti"), limit, ["stepId"])
     rows = expand_optional(unreported, graph.edges("BELONGS_TO_WORK_ORDER"), "stepId", "workOrderId").join(
         graph.nodes("WorkOrder").select("workOrderId", "workOrderNo"), "workOrderId", "left"
     )
@@ -121,25 +133,27 @@ def timeline(events: EventInputs, thread_id: str | None = None) -> DataFrame:
 
 
 def context_of_events(events: EventInputs, event_id: str | None = None) -> DataFrame:
-    """Per event, every combination of its agent, system, work order, segment and receipts."""
-    acc = events.accepted
-    base = events.events.select("eventId")
+    """Per event, every combination of its agent, system, work order, segment and receipts.
+
+    One aggregate collects an event's distinct links; an event has only its resends, so they are few.
+    """
+    accepted = events.accepted
     if event_id is not None:
-        base = base.where(F.col("eventId") == event_id)
-        acc = acc.where(F.col("eventId") == event_id)
-    receipts = receipt_links(acc)
-    links = [
-        agent_links(acc).select("eventId", "agentId"),
-        system_links(acc),
-        work_order_links(acc),
-        segment_links(acc),
-        receipts.where(F.col("relation") == "PRODUCES").select("eventId", F.col("docId").alias("producedReceiptId")),
-        receipts.where(F.col("relation") == "USES").select("eventId", F.col("docId").alias("usedReceiptId")),
-    ]
-    out = base
-    for link in links:
-        out = out.join(link, "eventId", "left")
-    return out.select("eventId", "agentId", "systemName", "workOrderId", "segmentId", "producedReceiptId", "usedReceiptId")
+        accepted = accepted.where(F.col("eventId") == event_id)
+    links = {
+        "agentId": F.col("agentId"),
+        "systemName": F.col("sourceSystem"),
+        "workOrderId": F.col("workOrderId"),
+        "segmentId": F.col("productSegmentId"),
+        "producedReceiptId": F.when(F.col("eventType") == PRODUCES_RECEIPT, F.col("docId")),
+        "usedReceiptId": F.when(F.col("eventType") == USES_RECEIPT, F.col("docId")),
+    }
+    found = accepted.groupBy("eventId").agg(
+        *[F.collect_set(F.nullif(value, F.lit(""))).alias(name) for name, value in links.items()]
+    )
+    for name in links:
+        found = found.withColumn(name, F.explode_outer(name))
+    return found
 
 
 def next_expected(events: EventInputs, thread_id: str | None = None) -> DataFrame:

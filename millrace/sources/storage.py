@@ -23,17 +23,14 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write to.
 
     ``spark.checkpoint.dir`` when the session names it, else the context's
-    checkpoint folder, else a folder under the session's warehouse
-    directory, which a cluster places on shared storage as well.
+    checkpoint folder. Only a local session may name neither: it writes below
+    its warehouse directory, which on a cluster can be a folder of one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = f"{warehouse.rstrip('/')}/millrace-work"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/millrace-work"
     return root.rstrip("/")
 
 
