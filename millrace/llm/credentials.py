@@ -85,11 +85,12 @@ def _hex_starts(data: np.ndarray, raw: bytes, offsets: np.ndarray) -> list[tuple
     found, end = [], 0
     for i in at.tolist():
         if i >= end:
-            low = int(offsets[np.searchsorted(offsets, i, side="right") - 1])
+            text = np.searchsorted(offsets, i, side="right") - 1
+            low, high = int(offsets[text]), int(offsets[text + 1])
             while i > low and digit[raw[i - 1]]:
                 i -= 1
             found.append((i, "hex"))
-            end = HEX.match(raw, i).end()
+            end = HEX.match(raw, i, high).end()
     return found
 
 
