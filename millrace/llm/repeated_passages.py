@@ -1,8 +1,10 @@
 """Remove passages that repeat across a corpus, by sliding spans of sentences.
 
-A sentence ends after ``.``, ``!``, ``?`` or a line break. Those that run on are also cut after
-one word in ``CUT``, chosen by its hash, so that a passage has several and an edit moves no cut behind it. Every run of ``RUN`` consecutive sentences is
-hashed and joined across the corpus. Of equal runs the first stays: that of the smallest
+A sentence ends after ``.``, ``!``, ``?`` or a line break. Those that run on are also cut: of any
+``WINDOW`` words without the start of a sentence, the one with the least hash starts a new one. So
+copies of a passage are cut alike, but for ``WINDOW`` words at either end, whatever surrounds them, and
+any 50 shared words hold ``RUN`` or more whole sentences that make up ``LEAST`` words. Every run of
+``RUN`` consecutive sentences is hashed and joined across the corpus. Of equal runs the first stays: that of the smallest
 key, then the earliest in the text. Sentences that any other one covers go, where they
 make a stretch of at least ``LEAST`` words, so that stock phrases and short lines stay.
 
@@ -17,9 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.text_arrays import lower_ascii, mix64, slice_hashes, text_blocks, words
-from millrace.sources.storage import new_run_dir
 
-RUN, CUT, LEAST = 3, 16, 30
+RUN, WINDOW, LEAST = 3, 10, 30
+
+
+def _least(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The word of least hash, the last of equals, in each window of words none of which is marked in ``first``."""
+    marked = np.concatenate([[0], np.cumsum(first)])
+    start = np.flatnonzero(marked[WINDOW:] == marked[:-WINDOW])
+    at, least = start.copy(), hashes[start]
+    for i in range(1, WINDOW):
+        other = hashes[start + i]
+        at = np.where(other <= least, start + i, at)
+        least = np.minimum(other, least)
+    return at
 
 
 class Sentences:
@@ -37,8 +50,9 @@ class Sentences:
             first[1:-1] = closes[:-1] | (breaks[self.starts[1:]] > breaks[self.ends[:-1]])
             first[texts[texts < count]] = True
         hashes = slice_hashes(lower, self.starts, self.ends)
-        first[1:] |= hashes % np.uint64(CUT) == 0
-        self.first = np.flatnonzero(first[:count])
+        first = first[:count]
+        first[_least(hashes, first)] = True
+        self.first = np.flatnonzero(first)
         self.bounds = np.searchsorted(self.first, texts)
         self.counts = np.diff(np.append(self.first, count))
         place = np.arange(count) - np.repeat(self.first, self.counts)
@@ -61,7 +75,6 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Spans are pairs of code points of the former text, the end exclusive.
     """
-    spark = documents.sparkSession
     kind = documents.schema[key].dataType.simpleString()
     source = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
@@ -75,11 +88,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     names=["run", "key", "text_hash", "at"],
                 )
 
-    path = f"{new_run_dir(spark, 'passages')}/runs"
-    source.mapInArrow(hashed, f"run bigint, key {kind}, text_hash bigint, at bigint").write.parquet(path)
-    runs = spark.read.parquet(path)
+    # Hashing twice is cheaper than keeping the runs, which take more room than the texts.
+    runs = source.mapInArrow(hashed, f"run bigint, key {kind}, text_hash bigint, at bigint")
     place = F.struct("key", "text_hash", "at")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
     later = runs.join(firsts.select("run", "first"), "run").where(place != F.col("first"))
     later = later.groupBy("key", "text_hash").agg(F.collect_set("at").alias("runs"))
     later = later.select(F.col("key").alias("own_key"), F.col("text_hash").alias("own_hash"), "runs")
