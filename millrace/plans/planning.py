@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +9,15 @@ from millrace.functions.parse import to_instant, utc_date
 from millrace.functions.text import non_empty, strip_ws
 from millrace.operators.upsert import Supplied, upsert_columns
 from millrace.plans.bom import explosion
+from millrace.plans.events import EventInputs
 from millrace.plans.master_feeds import box_edges
+from millrace.plans.reports import cycle_times
 from millrace.plans.static_graph import StaticInputs, typed_value
+from millrace.plans.tracing import line_progress
 from millrace.sources.storage import materialize
 from millrace.sources.tables import read_source
 
 DAY = 86_400
-# Lines due from this date on count as open in the material requirements.
-OPEN_FROM = dt.date(2026, 3, 1)
 
 
 def _last_values(feed: DataFrame, key: str, values: dict[str, Supplied]) -> DataFrame:
@@ -128,25 +127,25 @@ def value_streams(
     )
 
 
-def requirements(salesorder: DataFrame, needs: DataFrame, open_from: dt.date = OPEN_FROM) -> DataFrame:
+def requirements(salesorder: DataFrame, needs: DataFrame, progress: DataFrame) -> DataFrame:
     """Quantity of every part that the open order lines need, per week in which they are due.
 
-    Lines due from ``open_from`` on are open, and so are those without a due date, which
-    make up the NULL week. A repeated line counts as last created. ``needs`` holds the least
-    and greatest quantity of each part in one unit of an assembly, as :func:`explosion` gives
-    them. ``ordered`` is the quantity sold as such; the two requirements include it.
-    ``complete`` is false where an ordered or a BOM quantity is unknown and so not in the sums; a sum
-    of unknown quantities alone is NULL.
+    A line is open until all its work orders are complete, overdue or not, and so is one without
+    work orders; ``progress`` holds ``oid, done`` of those that have some. An open line counts
+    with its whole quantity. Lines without a due date make up the NULL week. A repeated line
+    counts as last created. ``needs`` holds the least and greatest quantity of each part in one
+    unit of an assembly, as :func:`explosion` gives them. ``ordered`` is the
+    quantity sold as such; the two requirements include it. ``complete`` is false where an ordered
+    or a BOM quantity is unknown and so not in the sums; a sum of unknown quantities alone is NULL.
     """
     newest = F.max_by(
         F.struct(strip_ws("productNo").alias("partId"), "orderQty", "orderDueDate"),
         F.struct("createDatetime", "orderDueDate", "orderQty", "productNo"),
     )
-    lines = salesorder.groupBy("oid").agg(newest.alias("line")).select("line.*").where(non_empty("partId"))
-    still_open = F.col("orderDueDate").isNull() | (F.col("orderDueDate") >= F.lit(open_from))
+    lines = salesorder.withColumn("oid", strip_ws("oid")).groupBy("oid").agg(newest.alias("line"))
+    still_open = lines.join(progress.where("done"), "oid", "left_anti").select("line.*").where(non_empty("partId"))
     demand = (
-        lines.where(still_open)
-        .groupBy("partId", F.trunc("orderDueDate", "week").alias("dueWeek"))
+        still_open.groupBy("partId", F.trunc("orderDueDate", "week").alias("dueWeek"))
         .agg(
             F.coalesce(F.sum("orderQty"), F.lit(0.0)).alias("ordered"),
             F.min(F.col("orderQty").isNotNull()).alias("known"),
@@ -211,4 +210,6 @@ def value_stream_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def material_requirements(spark: SparkSession, folder: str) -> DataFrame:
     graph = StaticInputs(spark, folder)
-    return requirements(graph.src.salesorder, materialize(explosion(graph), spark, "bom-needs"))
+    completions = cycle_times(EventInputs(spark, folder)).select("workOrderId", "completedAt")
+    progress = line_progress(graph.src.kanban_produceinstruction, completions)
+    return requirements(graph.src.salesorder, materialize(explosion(graph), spark, "bom-needs"), progress)

@@ -80,6 +80,18 @@ def lots_to_orders(events: EventInputs, salesorder: DataFrame, instructions: Dat
     return seen.join(orders, "workOrderId", "left").select("lotId", "workOrderId", "orderNo", "customerId", "firstSeen")
 
 
+def line_progress(instructions: DataFrame, completions: DataFrame) -> DataFrame:
+    """Per planned order line: its work orders, whether all are complete, and the UTC date of the last completion.
+
+    ``completions`` holds ``workOrderId, completedAt``.
+    """
+    return line_work_orders(instructions).join(completions, "workOrderId", "left").groupBy("oid").agg(
+        F.count(F.lit(1)).alias("planned"),
+        (F.count(F.lit(1)) == F.count("completedAt")).alias("done"),
+        utc_date(F.max("completedAt")).alias("doneOn"),
+    )
+
+
 def deliveries_on_time(salesorder: DataFrame, instructions: DataFrame, completions: DataFrame) -> DataFrame:
     """Per customer and due month: order lines completed on time or late, still open, or never planned.
 
@@ -89,15 +101,10 @@ def deliveries_on_time(salesorder: DataFrame, instructions: DataFrame, completio
     lines = salesorder.withColumn("oid", strip_ws("oid")).where(non_empty("oid")).groupBy("oid").agg(
         F.min("orderDueDate").alias("dueDate"), F.min("customer").alias("customer")
     )
-    work = line_work_orders(instructions).join(completions, "workOrderId", "left").groupBy("oid").agg(
-        F.count(F.lit(1)).alias("planned"),
-        F.count("completedAt").alias("completed"),
-        utc_date(F.max("completedAt")).alias("doneOn"),
-    )
-    done = F.col("planned") == F.col("completed")
+    done = F.col("done")
     return (
         lines.where(F.col("dueDate").isNotNull())
-        .join(work, "oid", "left")
+        .join(line_progress(instructions, completions), "oid", "left")
         .groupBy("customer", F.trunc("dueDate", "month").alias("dueMonth"))
         .agg(
             F.count(F.lit(1)).alias("lines"),

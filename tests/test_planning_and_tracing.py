@@ -106,16 +106,25 @@ def test_requirements_explode_open_lines_by_week(spark):
         ("2", "S", "B", 1.0, sunday, at, None),
         ("3", "S", "A", 5.0, dt.date(2026, 2, 28), at, None),
         ("4", "S", "B", None, None, at, None),
+        (" 5", "S", "A", 7.0, thursday, at, None),
+        ("6", "S", "B", 4.0, dt.date(2026, 2, 28), at, None),
     ]
+    # Line 5 is complete before it is due; of line 3's two work orders one is, of line 6's only one it is not.
+    work = [("W1", "5", 2, "N"), ("W1", "3", 2, "N"), ("W2", "3", 2, "N"), ("W2", "6", 2, "N")]
+    completions = spark.createDataFrame([("W1", at), ("W2", None)], "workOrderId string, completedAt timestamp")
+    progress = tracing.line_progress(spark.createDataFrame(work, WORK), completions)
     needs = spark.createDataFrame(
         [("A", "B", 3.0, 4.0, True), ("A", "C", None, None, False)],
         "assemblyPartId string, partId string, leastQuantity double, mostQuantity double, complete boolean",
     )
-    week = dt.date(2026, 3, 2)
-    assert found(planning.requirements(spark.createDataFrame(lines, LINE), needs)) == [
+    overdue, week = dt.date(2026, 2, 23), dt.date(2026, 3, 2)
+    assert found(planning.requirements(spark.createDataFrame(lines, LINE), needs, progress)) == [
+        ("A", overdue, 5.0, 5.0, 5.0, True),
         ("A", week, 2.0, 2.0, 2.0, True),
         ("B", None, 0.0, 0.0, 0.0, False),
+        ("B", overdue, 4.0, 19.0, 24.0, True),
         ("B", week, 1.0, 7.0, 9.0, True),
+        ("C", overdue, 0.0, None, None, False),
         ("C", week, 0.0, None, None, False),
     ]
 
