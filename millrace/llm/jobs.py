@@ -12,19 +12,22 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import RankMerger, codec, decoder, read_vocabulary
 from millrace.llm.chat import conversation_digests, format_conversations
+from millrace.llm.credentials import KINDS, scan_secrets
 from millrace.llm.exact_dedup import copy_groups
+from millrace.llm.hard_negatives import mine_negatives
+from millrace.llm.mixing import mix_shares
 from millrace.llm.near_dedup import near_groups
 from millrace.llm.packing import pack_documents
 from millrace.llm.quality import judge_documents
 from millrace.llm.repeated_passages import remove_repeats
-from millrace.llm.credentials import KINDS, scan_secrets
 from millrace.llm.token_files import read_token_files, write_token_files
 from millrace.llm.top_k import top_products, whole_vectors
+from millrace.llm.whitening import whiten
 from millrace.sources.storage import new_run_dir
 from millrace.sources.tables import table_path
 
@@ -140,3 +143,22 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_texts(turns: DataFrame) -> DataFrame:
     """Format conversations and read turns, masked text and lengths back from the result."""
     return conversation_digests(format_conversations(turns))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times all words takes of each document; sources weigh 3, 1, 2 in turn."""
+    documents = read_corpus(spark, folder)
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weight = F.element_at(F.array(*map(F.lit, (2, 3, 1))), place % 3 + 1)
+    weights = documents.select("source").distinct().select("source", weight.alias("weight"))
+    return mix_shares(documents, weights, share=1.5, most=2)
+
+
+def negatives_of_hundredths(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five nearest of the same label."""
+    return mine_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four strongest directions, with the figures that tell how good the fit is."""
+    return whiten(read_corpus(spark, folder, "embeddings"))
