@@ -26,7 +26,7 @@ import pyarrow as pa
 from millrace.llm.pretokenize import piece_offsets
 from millrace.llm.text_arrays import slices_of, text_blocks
 
-CACHED_PIECES = 500_000
+CACHED_PIECES, CACHED_BYTES = 500_000, 32_000_000
 BLOCK = 3_000_000
 #: Longer pieces are merged one by one with a heap, in n log n time.
 SHORT_PIECE = 32
@@ -180,15 +180,17 @@ class Codec:
         self.encoder = encoder
         self.decimals = pa.array([b"%d," % i for i in range(encoder.size)], pa.large_binary()) if decimals else None
         self.cache: dict[bytes, bytes] = {}
+        self.cached_bytes = 0
 
     def _fill(self, pieces: list[bytes]) -> None:
         new = [p for p in pieces if p not in self.cache]
-        if len(self.cache) + len(new) > CACHED_PIECES:
+        if len(self.cache) + len(new) > CACHED_PIECES or self.cached_bytes > CACHED_BYTES:
             self.cache.clear()
-            new = pieces
+            self.cached_bytes, new = 0, pieces
         if new:
             ids, ends = self.encoder.encode_pieces(new)
             raw = ids.astype("<u4").tobytes()
+            self.cached_bytes += len(raw) + sum(map(len, new))
             self.cache.update(zip(new, (raw[a:b] for a, b in pairwise([0, *(4 * ends).tolist()])), strict=True))
 
     def encode(self, column: pa.Array) -> Iterator[Encoded]:

@@ -5,9 +5,9 @@ strings inside roles and texts get a backslash after their first character, on t
 of any that stand there, so taking one away restores the text. Roles also have
 their backslashes and line breaks escaped.
 
-Turns are sorted by (turn, role, text). The rows of a conversation that meet in
-one Arrow batch become one part; parts are numbered, and a conversation is its
-parts one after another, so no task holds a whole long conversation. Null roles
+Turns are range-sorted by (conversation, turn, role, text), so many tasks share a long
+conversation. Its rows that meet in one Arrow batch become one part. Part numbers rise along a
+conversation, which is its parts one after another, however they are stored. Null roles
 and texts are empty; rows without a conversation id form one conversation.
 """
 
@@ -18,6 +18,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from millrace.llm.text_arrays import text_blocks
@@ -75,12 +76,14 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def format_conversations(
     turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """Parts of conversations: key, ``part`` (from 0), ``formatted`` and ``loss``, the byte spans of assistant texts."""
+    """Parts of conversations: key, ``part``, ``formatted`` and ``loss``, the byte spans of assistant texts."""
     kind = turns.schema[key].dataType.simpleString()
-    rows = turns.select(key, turn, role, text).repartition(key).sortWithinPartitions(key, turn, role, text)
+    parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = turns.select(key, turn, role, text).repartitionByRange(parts, key, turn, role, text)
+    rows = rows.sortWithinPartitions(key, turn, role, text)
 
     def build(batches):
-        last, part = (), 0
+        part = TaskContext.get().partitionId() << 36  # ranges are numbered in their order
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -91,10 +94,8 @@ def format_conversations(
             learned = np.array([r == "assistant" for r in roles.to_pylist()], bool)
             parts, loss = [], []
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                now = (keys[a].as_py(),)
-                part = part + 1 if now == last else 0
-                last = now
                 parts.append(part)
+                part += 1
                 mine = np.flatnonzero(learned[a:b]) + a
                 spans = np.stack([ends[3 * mine + 1], ends[3 * mine + 2]], 1) - ends[3 * a]
                 loss.append([{"start": s, "end": e} for s, e in spans.tolist()])
@@ -114,9 +115,10 @@ def format_conversations(
 def conversation_digests(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
     """Read formatted parts back: turns, masked characters and digests per conversation.
 
-    Reads the parts as :func:`format_conversations` leaves them, those of a conversation together and in order.
+    A digest reads a conversation from its start to its end, so one task reads all parts of a conversation, one by one.
     """
     kind = formatted.schema[key].dataType.simpleString()
+    ordered = formatted.select(key, "part", "formatted", "loss").repartition(key).sortWithinPartitions(key, "part")
     names = ["key", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def read(batches):
@@ -127,8 +129,8 @@ def conversation_digests(formatted: DataFrame, key: str = "conv_id") -> DataFram
 
         for batch in batches:
             rows = []
-            for conv, part, text, loss in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if part == 0:
+            for conv, _, text, loss in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if not state or conv != state[0]:
                     if state:
                         rows.append(closed(state))
                     state = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
@@ -149,7 +151,7 @@ def conversation_digests(formatted: DataFrame, key: str = "conv_id") -> DataFram
     shape = (
         f"key {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
-    return formatted.select(key, "part", "formatted", "loss").mapInArrow(read, shape).withColumnRenamed("key", key)
+    return ordered.mapInArrow(read, shape).withColumnRenamed("key", key)
 
 
 def _digest_batch(rows: list[list], key_type: pa.DataType, names: list[str]) -> pa.RecordBatch:

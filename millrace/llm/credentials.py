@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.llm.text_arrays import lower_ascii, text_blocks
+from millrace.llm.text_arrays import characters_before, lower_ascii, text_blocks
 
 ASSIGN = re.compile(
     rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE
@@ -122,8 +122,10 @@ def scan_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text")
         for batch in batches:
             rows: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for first, _, data, offsets in text_blocks(batch.column(1)):
-                for i, start, name, end in find_secrets(data, offsets):
-                    before = len(data[offsets[i] : start].tobytes().decode())
+                secrets = find_secrets(data, offsets)
+                count = characters_before(data) if secrets else offsets
+                for i, start, name, end in secrets:
+                    before = int(count[start] - count[offsets[i]])
                     rows[first + i].append({"kind": name, "start": before, "end": before + end - start})
             secrets = pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), secrets], names=["key", "secrets"])

@@ -131,7 +131,8 @@ def drop_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     """The documents without the copies that :func:`copy_groups` drops, all columns as they were."""
     filter_bits = repeated_bits(documents, text)
     columns = documents.columns
-    at, sha = columns.index(text), "_" + max(columns, key=len)  # a name that no column has
+    at, sha = columns.index(text), "_" + max(columns, key=len)  # names that no column has
+    best_sha, best_key = f"_{sha}", f"__{sha}"
 
     def look_up(batches):
         for batch in batches:
@@ -144,8 +145,8 @@ def drop_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     rows = documents.mapInArrow(look_up, shape)
     alone = rows.where(F.col(sha).isNull())
     candidates = rows.where(F.col(sha).isNotNull())
-    best = candidates.groupBy(F.col(sha).alias("best_sha")).agg(F.max(key).alias("best_key"))
+    best = candidates.groupBy(F.col(sha).alias(best_sha)).agg(F.max(key).alias(best_key))
     stay = candidates.join(
-        best, (F.col(sha) == F.col("best_sha")) & F.col(key).eqNullSafe(F.col("best_key")), "left_semi"
+        best, (F.col(sha) == F.col(best_sha)) & F.col(key).eqNullSafe(F.col(best_key)), "left_semi"
     ).dropDuplicates([key, sha])
     return alone.unionByName(stay).drop(sha)

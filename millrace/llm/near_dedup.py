@@ -248,7 +248,9 @@ def drop_near_copies(
     documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The documents whose key is the smallest of their group, all columns as they were."""
+    gone_key = "_" + max(documents.columns, key=len)  # names that no column has
+    gone_hash = "_" + gone_key
     gone = near_groups(documents, words, percent, key, text).where("NOT kept")
-    gone = gone.select(F.col(key).alias("gone_key"), F.col("text_hash").alias("gone_hash"))
-    same = F.xxhash64(documents[text]).eqNullSafe(F.col("gone_hash")) & documents[key].eqNullSafe(F.col("gone_key"))
+    gone = gone.select(F.col(key).alias(gone_key), F.col("text_hash").alias(gone_hash))
+    same = F.xxhash64(documents[text]).eqNullSafe(F.col(gone_hash)) & documents[key].eqNullSafe(F.col(gone_key))
     return documents.join(gone, same, "left_anti")

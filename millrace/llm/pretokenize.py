@@ -13,9 +13,9 @@ matrix advance together.
 from __future__ import annotations
 
 import functools
-import unicodedata
 
 import numpy as np
+import tiktoken
 
 # Code-point classes, and the symbols that refine them by what follows.
 LETTER, NUMBER, OTHER, WHITE, PREFIX_SPACE, LONE_WHITE, SHORT_SUFFIX, LONG_SUFFIX = range(8)
@@ -47,8 +47,17 @@ def _step(state: int, symbol: int) -> tuple[int, bool]:
 
 @functools.cache
 def _classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8)
+    """The class of every code point.
+
+    Letters and numbers are those that the tokenizer library finds, whose Unicode version can be newer than Python's.
+    """
+    table = np.full(0x110000, OTHER, np.uint8)
+    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))  # all but surrogates
+    single_bytes = {bytes([b]): b for b in range(256)}
+    for category, kind in (("L", LETTER), ("N", NUMBER)):
+        finder = tiktoken.Encoding(category, pat_str=rf"\p{{{category}}}+", mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(finder.encode_ordinary(everything)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     table[list(WHITE_SPACE)] = WHITE
     return table
 

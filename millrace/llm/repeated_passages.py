@@ -3,10 +3,10 @@
 A sentence ends after ``.``, ``!``, ``?`` or a line break. Those that run on are also cut: of any
 ``WINDOW`` words without the start of a sentence, the one with the least hash starts a new one. So
 copies of a passage are cut alike, but for ``WINDOW`` words at either end, whatever surrounds them, and
-any 50 shared words hold ``RUN`` or more whole sentences that make up ``LEAST`` words. Every run of
+any 50 shared words hold ``RUN`` or more whole sentences that make up 30 words. Every run of
 ``RUN`` consecutive sentences is hashed and joined across the corpus. Of equal runs the first stays: that of the smallest
-key, then the earliest in the text. Sentences that any other one covers go, where they
-make a stretch of at least ``LEAST`` words, so that stock phrases and short lines stay.
+key, then the earliest in the text. Sentences that any other one covers go. A caller that wants stock
+phrases and short lines to stay can ask for a least number of words.
 
 Null and empty texts stay as they are. Rows that repeat key and text are treated alike.
 """
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.text_arrays import lower_ascii, mix64, slice_hashes, text_blocks, words
+from millrace.llm.text_arrays import characters_before, lower_ascii, mix64, slice_hashes, text_blocks, words
 
-RUN, WINDOW, LEAST = 3, 10, 30
+RUN, WINDOW = 3, 10
 
 
 def _least(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -70,10 +70,11 @@ class Sentences:
         return found[inside].view(np.int64), text[inside], (np.arange(total) - self.bounds[text])[inside]
 
 
-def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = 0) -> DataFrame:
     """One row per document: key, ``text`` without repeated passages, ``removed_words`` and ``removed_spans``.
 
-    Spans are pairs of code points of the former text, the end exclusive.
+    Covered stretches of fewer than ``least`` words stay. Spans are pairs of code points of the former text, the
+    end exclusive.
     """
     kind = documents.schema[key].dataType.simpleString()
     source = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -103,7 +104,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             lost, spans = [0] * len(texts), [[] for _ in texts]
             for row, runs in enumerate(marked):
                 if runs:
-                    texts[row], lost[row], spans[row] = _without(texts[row].encode(), runs)
+                    texts[row], lost[row], spans[row] = _without(texts[row].encode(), runs, least)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(lost, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64())))],
                 names=["key", "text", "removed_words", "removed_spans"],
@@ -113,20 +114,19 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     return source.join(later, same, "left").select("key", "text", "runs").mapInArrow(clean, shape).withColumnRenamed("key", key)
 
 
-def _without(raw: bytes, runs: list[int]) -> tuple[str, int, list[list[int]]]:
-    """A text without the long stretches that repeated runs cover, the words lost, and their spans."""
+def _without(raw: bytes, runs: list[int], least: int) -> tuple[str, int, list[list[int]]]:
+    """A text without the stretches of ``least`` words that repeated runs cover, the words lost, and their spans."""
     data = np.frombuffer(raw, np.uint8)
     parts = Sentences(data, np.array([0, len(data)]))
-    gone = np.zeros(len(parts.first) + 2, np.int8)
+    covered = np.zeros(len(parts.first) + 2, np.int8)
     for i in range(RUN):
-        gone[np.asarray(runs) + i + 1] = 1
-    edges = np.flatnonzero(np.diff(gone)).reshape(-1, 2)
+        covered[np.asarray(runs) + i + 1] = 1
+    edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2)
     kept, at, lost, spans = [], 0, 0, []
-    starts = np.append(parts.starts[parts.first], len(data))
+    starts, count = np.append(parts.starts[parts.first], len(data)), characters_before(data)
     for a, b in edges.tolist():
-        if (count := int(parts.counts[a:b].sum())) >= LEAST:
-            begin = len(raw[: starts[a]].decode())
-            spans.append([begin, begin + len(raw[starts[a] : starts[b]].decode())])
+        if (gone := int(parts.counts[a:b].sum())) >= least:
+            spans.append([int(count[starts[a]]), int(count[starts[b]])])
             kept.append(raw[at : starts[a]])
-            at, lost = int(starts[b]), lost + count
+            at, lost = int(starts[b]), lost + gone
     return b"".join([*kept, raw[at:]]).decode(), lost, spans

@@ -39,6 +39,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().lower(), np.uint8)
 
 
+def characters_before(data: np.ndarray) -> np.ndarray:
+    """The number of characters that start before each byte of UTF-8 data, and of all of them."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+
+
 def slices_of(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """An Arrow array whose items are the consecutive slices between ``offsets`` of ``data``, without copying."""
     offsets = np.ascontiguousarray(offsets, np.int64)

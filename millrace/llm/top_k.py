@@ -9,8 +9,8 @@ every annulus whose bound is lower, and the rest are searched, so the result is
 
 Pivots are a fixed number of vectors, chosen by hash. Annuli grow with the table so that
 their directory stays within about 10,000 entries, which each task receives. Null vectors and those
-that hold null or non-finite components take no part. Rows that repeat an id count once, with
-the smallest vector. Equal scores go to the smaller id.
+that hold null or non-finite components take no part; shorter vectors are filled up with zeros. Rows that repeat an id
+count once, with the smallest vector. Equal scores go to the smaller id.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.llm.vectors import filled, width_of
 from millrace.sources.storage import new_run_dir
 
 PIVOTS, ANNULUS, MOST_ANNULI = 64, 2048, 10_000
@@ -51,7 +52,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "top-k")
     vectors.write.parquet(f"{folder}/vectors")
-    vectors = spark.read.parquet(f"{folder}/vectors")
+    queries.select("id", "v").write.parquet(f"{folder}/queries")
+    vectors, queries = spark.read.parquet(f"{folder}/vectors"), spark.read.parquet(f"{folder}/queries")
+    width = max(width_of(vectors, "v"), width_of(queries, "v"))
+    vectors, queries = filled(vectors, "v", width), filled(queries, "v", width)
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = np.array([r.v for r in chosen]) if chosen else np.zeros((1, 1))
     annulus = max(ANNULUS, vectors.count() // (MOST_ANNULI - PIVOTS))

@@ -21,14 +21,22 @@ def scaled(vector: str, scale: int) -> Column:
     return F.transform(F.col(vector).cast("array<double>"), lambda x: F.floor(x * scale))
 
 
+def width_of(rows: DataFrame, vector: str) -> int:
+    """The length of the longest vector."""
+    return rows.agg(F.max(F.size(vector))).first()[0] or 0
+
+
+def filled(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    """Vectors shorter than ``width`` with zeros at their end."""
+    zeros = F.array_repeat(F.lit(0), F.lit(width) - F.size(vector)).cast(rows.schema[vector].dataType)
+    return rows.withColumn(vector, F.when(F.size(vector) < width, F.concat(vector, zeros)).otherwise(F.col(vector)))
+
+
 def level_widths(rows: DataFrame, vector: str, job: str) -> tuple[DataFrame, int]:
-    """The rows as a written table with vectors of one length, shorter ones filled up with zeros, and that length."""
+    """The rows as a written table with vectors of one length, shorter ones filled up, and that length."""
     rows = materialize(rows, job=job)
-    shortest, width = rows.agg(F.min(F.size(vector)), F.max(F.size(vector))).first()
-    if width is not None and shortest < width:
-        zeros = F.array_repeat(F.lit(0).cast("bigint"), F.lit(width) - F.size(vector))
-        rows = rows.withColumn(vector, F.concat(vector, zeros))
-    return rows, width or 0
+    width = width_of(rows, vector)
+    return filled(rows, vector, width), width
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -25,6 +25,13 @@ def test_search_equals_brute_force_with_ties(spark):
     assert top_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_shorter_vectors_count_as_filled_up_with_zeros(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [0.0, 5.0, 9.0])]
+    table = whole_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), scale=1)
+    found = top_products(table, table.where("id = 0"))
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(2, 10), (1, 3)]
+
+
 def test_conversations_read_back_exactly(spark):
     # Invented turns that hold the template's own control strings and escapes.
     turns = [
@@ -46,3 +53,17 @@ def test_conversations_read_back_exactly(spark):
         assert found[key].turns_sha256 == digest("".join(f"{t[2] or ''}\n{t[3] or ''}\n" for t in own))
         assert (found[key].n_turns, found[key].loss_chars, found[key].loss_sha256) == (len(own), len(learned), digest(learned))
     assert conversation_digests(format_conversations(table.limit(0))).count() == 0
+
+
+def test_stored_conversations_read_back_in_any_order(spark, tmp_path):
+    # Made-up turns; one conversation holds nearly all of them and spans many parts.
+    turns = [(i // 900, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(1000)]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").repartition(9)
+    formatted = format_conversations(table)
+    formatted.repartition(11, "formatted").write.parquet(str(tmp_path / "parts"))
+    stored = spark.read.parquet(str(tmp_path / "parts"))
+    assert stored.where("conv_id = 0").count() > 1
+    found = {r.conv_id: r for r in conversation_digests(stored).collect()}
+    for key in (0, 1):
+        own = "".join(f"{role}\n{text}\n" for conv, _, role, text in turns if conv == key)
+        assert found[key].turns_sha256 == hashlib.sha256(own.encode()).hexdigest()
