@@ -25,6 +25,9 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # The all-zero datetime some ERP tables use for "not set".
 ZERO_DATETIME = "0000-00-00 00:00:00"
 
+# The next number outside strings, after whatever stands before it.
+JSON_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
 # Options that make Spark's JSON reader reject what strict JSON rejects.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -88,8 +91,9 @@ def to_decimal6(c: Column | str) -> Column:
 
 
 def to_date(c: Column | str) -> Column:
-    """ISO date text to a date; a trailing time of day is ignored."""
-    return F.trim(_col(c)).try_cast("date")
+    """Full ISO date text (year, month and day) to a date; a trailing time of day is ignored."""
+    s = F.trim(_col(c).cast("string"))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}([T ]|$)"), s.try_cast("date"))
 
 
 def json_object_to_map(c: Column | str) -> Column:
@@ -98,9 +102,20 @@ def json_object_to_map(c: Column | str) -> Column:
     Values become text: strings unquoted, numbers and booleans as written,
     nested values as JSON text, and JSON null as a NULL map value.
     """
-    # as the only item of an array, so that text after the object makes it malformed
-    parsed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.size(parsed) == 1, parsed[0])
+
+
+    def parse(text: Column) -> Column:
+        # as the only item of an array, so that text after the object makes it malformed
+        parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+        return F.when(F.size(parsed) == 1, parsed[0])
+
+    # The parser writes fractions anew (1.50 as 1.5), so a second parse sees all numbers as strings. Nested values,
+    # whose numbers stand in their text, come from the first.
+    text, plain = _col(c), parse(_col(c))
+    quoted = parse(F.regexp_replace(text, JSON_NUMBER, '$1"$2"'))
+    nested = plain.isNull() | F.exists(F.map_values(plain), lambda v: v.rlike(r"^[\[{]"))
+    mixed = F.map_zip_with(plain, quoted, lambda _, a, b: F.when(a.rlike(r"^[\[{]"), a).otherwise(b))
+    return F.when(~text.rlike(r"[0-9][.eE]|-0"), plain).when(nested, mixed).otherwise(quoted)
 
 
 def look_back(as_of: Column, days: int | Column) -> Column:

@@ -27,7 +27,6 @@ def reachable(
     src: str = "src",
     dst: str = "dst",
     include_self: bool = True,
-    max_rounds: int | None = None,
 ) -> DataFrame:
     """For every seed, the nodes it reaches and the fewest steps: ``root, node, depth``.
 
@@ -57,7 +56,7 @@ def reachable(
     frontier = frontier.checkpoint()
     levels = [frontier]
     depth = 0 if include_self else 1
-    while max_rounds is None or len(levels) <= max_rounds:
+    while True:
         step = (
             frontier.join(e, F.col("node") == F.col("_s"))
             .select("root", F.col("_d").alias("node"))
@@ -139,19 +138,25 @@ def shortest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     rounds. A node on a cycle reaches itself at the cycle's length.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    closure = _pairs(edges, src, dst).withColumn("depth", F.lit(1).cast("bigint")).checkpoint()
-    before = _signature(closure, "depth")
-    while True:
-        a = closure.select("root", F.col("node").alias("_mid"), F.col("depth").alias("_d1"))
-        b = closure.select(F.col("root").alias("_mid"), "node", F.col("depth").alias("_d2"))
-        longer = a.join(b, "_mid").select("root", "node", (F.col("_d1") + F.col("_d2")).alias("depth"))
-        closure = (
-            closure.unionByName(longer).groupBy("root", "node").agg(F.min("depth").alias("depth")).checkpoint()
+    closure = _pairs(edges, src, dst).select("root", "node", F.lit(1).cast("bigint").alias("depth"), F.lit(True).alias("fresh"))
+    closure = closure.checkpoint()
+    while not closure.where("fresh").isEmpty():
+        a = closure.select("root", F.col("node").alias("_mid"), F.col("depth").alias("_d1"), "fresh")
+        b = closure.select(F.col("root").alias("_mid"), "node", F.col("depth").alias("_d2"), "fresh")
+        # two halves that were both known before the last round have met already
+        meetings = [(a.where("fresh"), b), (a.where("NOT fresh"), b.where("fresh"))]
+        longer = _union(
+            [
+                x.drop("fresh").join(y.drop("fresh"), "_mid").select("root", "node", (F.col("_d1") + F.col("_d2")).alias("depth"))
+                for x, y in meetings
+            ]
         )
-        after = _signature(closure, "depth")
-        if after == before:
-            return closure
-        before = after
+        known = closure.select("root", "node", "depth", F.col("depth").alias("before"))
+        found = known.unionByName(longer.withColumn("before", F.lit(None).cast("bigint")))
+        best = found.groupBy("root", "node").agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
+        fresh = F.col("before").isNull() | (F.col("depth") < F.col("before"))
+        closure = best.select("root", "node", "depth", fresh.alias("fresh")).checkpoint()
+    return closure.drop("fresh")
 
 
 def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -244,3 +249,51 @@ def path_sums(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
         step *= 2
         if power.isEmpty():
             return total
+
+
+def cyclic_core(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """The edges without most of those that lie on no cycle, as ``root, node``.
+
+    An edge on a cycle starts at a node that something leads to and ends at one that leads on.
+    Rounds drop all others as long as a round takes a good share of what is left; chains that hang on would go one link a round.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    core = _pairs(edges, src, dst).checkpoint()
+    before, left = 0, core.count()
+    while left and (not before or before - left > before // 8):
+        entered = core.select(F.col("node").alias("root"))
+        left_again = core.select(F.col("root").alias("node"))
+        core = core.join(entered, "root", "left_semi").join(left_again, "node", "left_semi").checkpoint()
+        before, left = left, core.count()
+    return core.select("root", "node")
+
+
+def cycle_groups(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Strongly connected nodes that lie on a cycle: ``node``, ``cycle`` (the group's least node) and ``nodes``.
+
+    Two nodes belong together when each reaches the other; a node with an edge to itself is a group even alone.
+    """
+    reach = shortest_paths(cyclic_core(edges, src, dst), "root", "node").select("root", "node")
+    back = reach.select(F.col("node").alias("root"), F.col("root").alias("node"))
+    mutual = reach.join(back, ["root", "node"], "left_semi")
+    return mutual.groupBy(F.col("root").alias("node")).agg(F.min("node").alias("cycle"), F.count(F.lit(1)).alias("nodes"))
+
+
+def led_on(pairs: DataFrame, step: DataFrame) -> DataFrame:
+    """``root, node``: the given pairs, led on from their node by any number of steps, none included.
+
+    Round k adds what lies exactly 2^k steps behind the pairs found so far, so a chain of length L
+    needs about log2(L) rounds. No more is kept than the result and the pairs 2^k steps apart. Once such a round adds nothing, nothing lies
+    further on.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+    found, power = pairs.select("root", "node").distinct().checkpoint(), _pairs(step, "root", "node").checkpoint()
+    count = found.count()
+    while True:
+        jump = power.select(F.col("root").alias("_via"), F.col("node").alias("_end"))
+        further = found.join(jump, F.col("node") == F.col("_via")).select("root", F.col("_end").alias("node"))
+        found = found.unionByName(further).distinct().checkpoint()
+        before, count = count, found.count()
+        if count == before:
+            return found
+        power = power.join(jump, F.col("node") == F.col("_via")).select("root", F.col("_end").alias("node")).distinct().checkpoint()

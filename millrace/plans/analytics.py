@@ -5,8 +5,7 @@
   aggregation, so no thread's event list is ever gathered to compare threads.
   Only one representative thread per variant is then spelled out as a list.
 * Step durations: approximate quantiles per type pair with ``percentile_approx``.
-* Active threads per day: ``approx_count_distinct`` per day, replaced by the
-  exact count on days whose estimate is small enough that it must be exact.
+* Active threads per day: distinct (day, thread) pairs, counted per day.
 """
 
 from __future__ import annotations

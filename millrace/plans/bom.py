@@ -3,7 +3,7 @@
 The part graph has an edge A -> B when part A has a BOM that includes a
 component consuming part B. On it: reach (everything an assembly needs),
 where-used (every assembly that needs a part), low-level codes (dependency
-depth) and the quantity explosion. Every part is a seed, so each is an
+depth), cycle groups and the quantity explosion. Every part is a seed, so each is an
 all-pairs computation by repeated squaring: the number of rounds grows with
 the logarithm of the longest chain, not with its length or with the number of
 parts.
@@ -14,16 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import levels_by_closure, path_sums, shortest_paths
+from millrace.operators.graph import cycle_groups, levels_by_closure, path_sums, shortest_paths
 from millrace.plans.static_graph import StaticInputs
+from millrace.sources.storage import materialize
 
 
-def part_dependencies(graph: StaticInputs) -> DataFrame:
-    """Distinct ``src, dst``: part src needs part dst through one BOM level."""
+def component_lines(graph: StaticInputs) -> DataFrame:
+    """``src, compId, dst``: part src needs part dst through the component compId of one of its BOMs."""
     has_bom = graph.edges("HAS_BOM").select(F.col("srcId").alias("src"), F.col("dstId").alias("bomId"))
     includes = graph.edges("INCLUDES_COMPONENT").select(F.col("srcId").alias("bomId"), F.col("dstId").alias("compId"))
     consumes = graph.edges("CONSUMES_CHILD_PART").select(F.col("srcId").alias("compId"), F.col("dstId").alias("dst"))
-    return has_bom.join(includes, "bomId").join(consumes, "compId").select("src", "dst").distinct()
+    return has_bom.join(includes, "bomId").join(consumes, "compId").select("src", "compId", "dst")
+
+
+def part_dependencies(graph: StaticInputs) -> DataFrame:
+    """Distinct ``src, dst``: part src needs part dst through one BOM level."""
+    return component_lines(graph).select("src", "dst").distinct()
 
 
 def reach(graph: StaticInputs) -> DataFrame:
@@ -54,6 +60,20 @@ def low_level_codes(graph: StaticInputs) -> DataFrame:
     return levels.select(F.col("node").alias("partId"), "level")
 
 
+def cycles(graph: StaticInputs) -> DataFrame:
+    """Every part that needs itself, with its cycle group and the components that lead back into the group.
+
+    Parts form a group when each needs the other. Without the components listed the BOM has no cycle.
+    """
+    lines = materialize(component_lines(graph), graph.spark, "bom-lines")
+    groups = materialize(cycle_groups(lines), graph.spark, "bom-cycles")
+    inside = lines.join(groups.select(F.col("node").alias("src"), "cycle", "nodes"), "src")
+    inside = inside.join(groups.select(F.col("node").alias("dst"), "cycle"), ["dst", "cycle"], "left_semi")
+    return inside.groupBy(F.col("src").alias("partId"), F.col("cycle").alias("cycleId"), F.col("nodes").alias("parts")).agg(
+        F.array_sort(F.collect_set("compId")).alias("componentIds")
+    )
+
+
 def bom_lines(graph: StaticInputs) -> DataFrame:
     """``src, dst`` with the ``least`` and ``most`` of dst that one unit of src takes, over all BOMs of src.
 
@@ -128,3 +148,7 @@ def bom_dependency_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def bom_explosion_quantities(spark: SparkSession, folder: str) -> DataFrame:
     return explosion(StaticInputs(spark, folder))
+
+
+def bom_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return cycles(StaticInputs(spark, folder))

@@ -409,14 +409,16 @@ def transition_conformance_counts(spark: SparkSession, folder: str) -> DataFrame
 # The whole event job, written as graph tables
 # ---------------------------------------------------------------------------
 
-EVENT_NODE_TABLES = ("EventType", "Event", "Thread", "Agent", "System", "OutsourcedGoodsReceipt")
+EVENT_NODE_TABLES = (
+    "EventType", "Event", "Thread", "WorkOrder", "ProductSegment", "Agent", "System", "OutsourcedGoodsReceipt",
+)
 EVENT_EDGE_TABLES = ("TRIGGERS", "IN_THREAD", "RELATES_TO", "AT_SEGMENT", "PERFORMED_BY", "RECORDED_IN", "PRODUCES", "USES", "NEXT")
 
 
 def event_graph_tables(inputs: EventInputs, existing: dict[str, DataFrame] | None = None) -> dict[tuple[str, str], DataFrame]:
     """All node and edge tables of the event job, merged over ``existing`` tables.
 
-    Links and stub nodes only ever grow; events keep their first row; types,
+    Links and stub nodes (work orders, segments, systems and receipts that events name) only ever grow; events keep their first row; types,
     triggers and attributes follow their merge rules; NEXT is rebuilt from the
     merged events and threads, never appended.
     """
@@ -438,6 +440,8 @@ def event_graph_tables(inputs: EventInputs, existing: dict[str, DataFrame] | Non
         agents = old["Agent"].unionByName(agents.join(old["Agent"].select("agentId"), "agentId", "left_anti"))
     receipts = receipt_links(acc)
     typed_next = classify(next_edges_with_types(core, threads), triggers)
+    orders = grow("RELATES_TO", work_order_links(acc))
+    segments = grow("AT_SEGMENT", segment_links(acc))
     performed = grow("PERFORMED_BY", acc.where(non_empty("agentId")).select("eventId", "agentId").distinct())
     recorded = grow("RECORDED_IN", system_links(acc))
     produces = grow("PRODUCES", receipts.where(F.col("relation") == "PRODUCES").select("eventId", "docId"))
@@ -446,13 +450,15 @@ def event_graph_tables(inputs: EventInputs, existing: dict[str, DataFrame] | Non
         ("node", "EventType"): types,
         ("node", "Event"): core.join(attrs, "eventId", "left"),
         ("node", "Thread"): threads.select("threadId").distinct(),
+        ("node", "WorkOrder"): orders.select("workOrderId").distinct(),
+        ("node", "ProductSegment"): segments.select("segmentId").distinct(),
         ("node", "Agent"): agents,
         ("node", "System"): recorded.select(F.col("systemName").alias("name")).distinct(),
         ("node", "OutsourcedGoodsReceipt"): produces.unionByName(uses).select(F.col("docId").alias("ogrId")).distinct(),
         ("edge", "TRIGGERS"): triggers,
         ("edge", "IN_THREAD"): threads,
-        ("edge", "RELATES_TO"): grow("RELATES_TO", work_order_links(acc)),
-        ("edge", "AT_SEGMENT"): grow("AT_SEGMENT", segment_links(acc)),
+        ("edge", "RELATES_TO"): orders,
+        ("edge", "AT_SEGMENT"): segments,
         ("edge", "PERFORMED_BY"): performed,
         ("edge", "RECORDED_IN"): recorded,
         ("edge", "PRODUCES"): produces,

@@ -133,7 +133,7 @@ def requirements(salesorder: DataFrame, needs: DataFrame, progress: DataFrame) -
     A line is open until all its work orders are complete, overdue or not, and so is one without
     work orders; ``progress`` holds ``oid, done`` of those that have some. An open line counts
     with its whole quantity. Lines without a due date make up the NULL week. A repeated line
-    counts as last created. ``needs`` holds the least and greatest quantity of each part in one
+    counts as last created; lines without an id can't repeat one another and all count. ``needs`` holds the least and greatest quantity of each part in one
     unit of an assembly, as :func:`explosion` gives them. ``ordered`` is the
     quantity sold as such; the two requirements include it. ``complete`` is false where an ordered
     or a BOM quantity is unknown and so not in the sums; a sum of unknown quantities alone is NULL.
@@ -142,7 +142,9 @@ def requirements(salesorder: DataFrame, needs: DataFrame, progress: DataFrame) -
         F.struct(strip_ws("productNo").alias("partId"), "orderQty", "orderDueDate"),
         F.struct("createDatetime", "orderDueDate", "orderQty", "productNo"),
     )
-    lines = salesorder.withColumn("oid", strip_ws("oid")).groupBy("oid").agg(newest.alias("line"))
+    single = F.when(non_empty(strip_ws("oid")), F.lit(0)).otherwise(F.monotonically_increasing_id())
+    lines = salesorder.select("*", single.alias("single")).withColumn("oid", strip_ws("oid"))
+    lines = lines.groupBy("oid", "single").agg(newest.alias("line"))
     still_open = lines.join(progress.where("done"), "oid", "left_anti").select("line.*").where(non_empty("partId"))
     demand = (
         still_open.groupBy("partId", F.trunc("orderDueDate", "week").alias("dueWeek"))

@@ -18,6 +18,7 @@ from millrace.functions.parse import is_instant_text, json_object_to_map
 from millrace.functions.text import is_padded, non_empty, strip_ws
 from millrace.operators.chains import ordered_chain
 from millrace.operators.relational import union_all
+from millrace.operators.similar import close_pairs
 from millrace.plans import extracts as X
 from millrace.plans.events import EventInputs
 from millrace.plans.model import EDGE_SPECS, STATIC_EDGE_TYPES
@@ -184,6 +185,18 @@ def dropped_edges(graph: StaticInputs, keys: tuple[str, ...] = STATIC_EDGE_TYPES
     return counts.withColumn("dropped", F.col("offered") - F.col("kept"))
 
 
+def near_equal_names(parts: DataFrame) -> DataFrame:
+    """Part names one or two characters apart, with the number of parts that bear each.
+
+    ``parts`` holds ``partId, partName``, as the part extract gives them.
+    """
+    named = parts.where(F.col("partName").isNotNull()).groupBy("partName").agg(F.count_distinct("partId").alias("parts"))
+    pairs = close_pairs(named, "partName").withColumnsRenamed({"a": "nameA", "b": "nameB"})
+    for side in ("A", "B"):
+        pairs = pairs.join(named.withColumnsRenamed({"partName": f"name{side}", "parts": f"parts{side}"}), f"name{side}")
+    return pairs.select("nameA", "nameB", "distance", "partsA", "partsB")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 # ---------------------------------------------------------------------------
@@ -220,3 +233,8 @@ def invalid_event_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_edge_audit(spark: SparkSession, folder: str) -> DataFrame:
     return dropped_edges(StaticInputs(spark, folder))
+
+
+def near_equal_part_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Part names that look like the same name entered twice."""
+    return near_equal_names(X.parts(Sources(spark, folder).material))

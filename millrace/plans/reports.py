@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.parse import look_back
+from millrace.functions.parse import look_back, to_float, to_instant, utc_date
 from millrace.functions.text import strip_ws
+from millrace.operators.as_of import as_of_join
 from millrace.operators.relational import expand_optional, top_n
 from millrace.operators.upsert import upsert_columns
 from millrace.plans.events import (
@@ -29,6 +30,7 @@ from millrace.plans.events import (
     work_order_links,
 )
 from millrace.plans.static_graph import StaticInputs, typed_value
+from millrace.sources.storage import materialize
 
 # Look-back of the unreported-steps check.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -48,6 +50,13 @@ def _edge(graph: StaticInputs, key: str, src: str, dst: str) -> DataFrame:
     return graph.edges(key).select(F.col("srcId").alias(src), F.col("dstId").alias(dst))
 
 
+def kanban_reports(graph: StaticInputs) -> DataFrame:
+    """``reportId, kanbanId, reportTime, qty``: every report of a kanban."""
+    relates = _edge(graph, "ProductionReport-RELATES_TO-ProductionKanban", "reportId", "kanbanId")
+    made = graph.nodes("ProductionReport").select(F.col("productionReportId").alias("reportId"), "reportTime", "qty")
+    return relates.join(made, "reportId", "left").select("reportId", "kanbanId", "reportTime", "qty")
+
+
 def report_quantity_per_kanban(graph: StaticInputs) -> DataFrame:
     """``kanbanId, qty, reports``: reported quantity and report count per kanban."""
     relates = _edge(graph, "ProductionReport-RELATES_TO-ProductionKanban", "reportId", "kanbanId")
@@ -122,6 +131,53 @@ def work_center_quantities(graph: StaticInputs) -> DataFrame:
     )
 
 
+def rolling_center_output(scheduled: DataFrame, reports: DataFrame, days: int = 7) -> DataFrame:
+    """Reported quantity per work center and UTC day, with the sum of the last ``days`` days.
+
+    ``scheduled`` holds ``kanbanId, workCenterId`` and ``reports`` ``kanbanId, reportTime, qty``, one row a report
+    and kanban. A day's sum is added to the days that look back on it, so each day with output in
+    its window has a row. Reports without a time are left out.
+    """
+    daily = reports.where(F.col("reportTime").isNotNull()).groupBy("kanbanId", utc_date("reportTime").alias("day"))
+    daily = daily.agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty")).join(scheduled, "kanbanId")
+    daily = materialize(daily.groupBy("workCenterId", "day").agg(F.sum("qty").alias("qty")), job="daily-output")
+    last = daily.agg(F.max("day")).first()[0]
+    seen = daily.select("workCenterId", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later"), "day", "qty")
+    seen = seen.select("workCenterId", F.date_add("day", F.col("later")).alias("day"), "later", "qty")
+    return seen.where(F.col("day") <= F.lit(last)).groupBy("workCenterId", "day").agg(
+        F.sum(F.when(F.col("later") == 0, F.col("qty")).otherwise(0.0)).alias("qty"), F.sum("qty").alias(f"qty{days}d")
+    )
+
+
+def planned_quantities(production_kanban: DataFrame) -> DataFrame:
+    """The plans of each kanban, ``kanbanId, plannedSince, plannedQuantity``, with their order in the feed.
+
+    A feed row makes two plans: the planned quantity from the expected start on, the completed one from the expected end on.
+    """
+    plans = F.array(
+        *[
+            F.struct(to_instant(strip_ws(since)).alias("plannedSince"), to_float(quantity).alias("plannedQuantity"), F.lit(i).alias("second"))
+            for i, (since, quantity) in enumerate((("expectStartDatetime", "quantityPlanned"), ("expectEndDatetime", "quantityCompleted")))
+        ]
+    )
+    rows = production_kanban.select(strip_ws("productionKanbanId").alias("kanbanId"), "ingest_seq", F.inline(plans))
+    return rows.where(F.col("plannedSince").isNotNull() & F.col("plannedQuantity").isNotNull())
+
+
+def reports_with_plans(reports: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each report and kanban with the plan that held for the kanban when the report was made."""
+    plans = plans.withColumn("at", F.col("plannedSince"))
+    found = as_of_join(reports.withColumn("at", F.col("reportTime")), plans, "kanbanId", "at", ["ingest_seq", "second"])
+    return found.select(
+        F.col("reportId").alias("productionReportId"),
+        F.col("kanbanId").alias("productionKanbanId"),
+        "reportTime",
+        "qty",
+        "plannedQuantity",
+        "plannedSince",
+    )
+
+
 def timeline(events: EventInputs, thread_id: str | None = None) -> DataFrame:
     """Each thread's members in time order with 1-based positions."""
     if thread_id is None:
@@ -437,3 +493,13 @@ def rework_loops(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_wait_times(spark: SparkSession, folder: str) -> DataFrame:
     return segment_waits(StaticInputs(spark, folder), EventInputs(spark, folder))
+
+
+def work_center_rolling_output(spark: SparkSession, folder: str) -> DataFrame:
+    graph = StaticInputs(spark, folder)
+    return rolling_center_output(_edge(graph, "SCHEDULED_AT_WORK_CENTER", "kanbanId", "workCenterId"), kanban_reports(graph))
+
+
+def report_plan_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    graph = StaticInputs(spark, folder)
+    return reports_with_plans(kanban_reports(graph), planned_quantities(graph.src.production_kanban))

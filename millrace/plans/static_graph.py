@@ -388,7 +388,7 @@ def build_graph(
 
     Extract-derived rows are written as interchange CSV and read back by
     header name as text, exactly as a separate extraction job would hand them
-    over. The accepted event rows that name stub nodes are parsed once and
+    over. Their order depends on how the job was split, so it decides nothing. The accepted event rows that name stub nodes are parsed once and
     written; node tables are written one per label, then every edge type is
     checked against the written nodes and all edge types are written in one
     job as one table partitioned by type. Returns ``kind, name, rows``.
@@ -404,12 +404,12 @@ def build_graph(
             df, _ = base.node_rows(label)
             path = f"{out_dir}/interchange/n_{label}"
             write_interchange(df, path)
-            rows[label] = (read_interchange(spark, path), "_ord")
+            rows[label] = (read_interchange(spark, path), None)
         for key in _INTERCHANGE_EDGES:
             df, _ = base.edge_rows(key)
             path = f"{out_dir}/interchange/r_{key}"
             write_interchange(df, path)
-            rows[key] = (read_interchange(spark, path), "_ord")
+            rows[key] = (read_interchange(spark, path), None)
     inputs = StaticInputs(spark, folder, events=events, rows=rows, existing=read_graph(spark, existing_dir))
     report = []
     graph_dir = f"{out_dir}/graph"
