@@ -8,6 +8,8 @@ from collections import Counter
 
 import duckdb
 
+from millrace.sources.tables import Sources
+
 SOURCE_TABLES = (
     "salesorder", "kanban_produceinstruction", "material", "bom", "processes", "workcenter",
     "routing_segment", "production_kanban", "production_report", "event_log", "event_type", "event_trigger",
@@ -54,3 +56,13 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in sql ({sum((b - a).values())}): {only_b}"
+
+
+def write_plant(spark, samples: str, folder: str, tables: dict[str, tuple[list[str], list[tuple]]]) -> str:
+    """Every source table in ``folder``, typed as the sample tables are; ``tables`` holds columns and rows, others are empty."""
+    for name in SOURCE_TABLES:
+        schema = Sources(spark, samples).table(name).schema
+        columns, rows = tables.get(name, ([], []))
+        whole = [tuple(dict(zip(columns, row)).get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(whole, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder

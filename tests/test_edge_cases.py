@@ -7,6 +7,7 @@ order, with the odd values the feeds are known to carry.
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from millrace.functions.codes import PART_TYPE_NAMES
 from millrace.operators import Supplied, insert_if_absent, merge_maps, upsert_columns
 from millrace.plans import events as ev
 from millrace.plans import extracts as X
+from millrace.plans import quality
 from millrace.sources import key_set, union_key_sets
 
 UTC = dt.timezone.utc
@@ -275,6 +277,10 @@ def test_guard_violation_and_trigger_cause(spark):
         [
             ("E1", "OperationCheckOut", "2025-01-01T00:00:00Z", "T", None, None, None, None, None, None, '{"isFinalSegment":false}'),
             ("E2", "ReceiveProductionToWarehouse", "2025-01-01T01:00:00Z", "T", None, None, None, None, None, None, None),
+            ("E3", "OperationCheckOut", "2025-01-01T02:00:00Z", "T", None, None, None, None, None, None, '{"isFinalSegment":true}'),
+            ("E4", "ReceiveProductionToWarehouse", "2025-01-01T03:00:00Z", "T", None, None, None, None, None, None, None),
+            ("E5", "OperationCheckOut", "2025-01-01T04:00:00Z", "T", None, None, None, None, None, None, '{"other":1}'),
+            ("E6", "ReceiveProductionToWarehouse", "2025-01-01T05:00:00Z", "T", None, None, None, None, None, None, None),
         ],
     )
     types = spark.createDataFrame(
@@ -282,14 +288,16 @@ def test_guard_violation_and_trigger_cause(spark):
         "eventType string, eventType_zh_tw string, description string, ingest_seq long",
     )
     triggers_rows = spark.createDataFrame(
-        [("OperationCheckOut", "ReceiveProductionToWarehouse", "isFinalSegment=true", None, None, 0)],
+        [("OperationCheckOut", "ReceiveProductionToWarehouse", " isFinalSegment = true", None, None, 0)],
         "fromType string, toType string, guard string, guard_zh string, notes string, ingest_seq long",
     )
     acc = ev.accepted_event_rows(log)
     t = ev.event_type_nodes(None, types)
     g = ev.trigger_edges(None, triggers_rows, t)
     classified = ev.classify(ev.next_edges_with_types(ev.event_nodes(None, acc), ev.thread_links(acc)), g)
-    assert values(classified.select("cause"), "cause") == ["triggers"]
+    assert sorted(values(classified.select("cause"), "cause")) == ["triggers"] * 3 + ["unspecified"] * 2
+    breaches = quality.guard_breaches(SimpleNamespace(triggers=g, classified=classified, attributes=ev.event_attributes(None, acc)))
+    assert sorted(values(breaches), key=str) == [("E1", "E2", " isFinalSegment = true", "false"), ("E5", "E6", " isFinalSegment = true", None)]
 
 
 def test_trigger_last_row_overwrites_guard_with_empty(spark):

@@ -108,6 +108,9 @@ def test_requirements_explode_open_lines_by_week(spark):
         ("4", "S", "B", None, None, at, None),
         (" 5", "S", "A", 7.0, thursday, at, None),
         ("6", "S", "B", 4.0, dt.date(2026, 2, 28), at, None),
+        # two lines without an id are two lines
+        (None, "S", "D", 1.0, thursday, at, None),
+        (None, "S", "D", 2.0, thursday, later, None),
     ]
     # Line 5 is complete before it is due; of line 3's two work orders one is, of line 6's only one it is not.
     work = [("W1", "5", 2, "N"), ("W1", "3", 2, "N"), ("W2", "3", 2, "N"), ("W2", "6", 2, "N")]
@@ -126,6 +129,7 @@ def test_requirements_explode_open_lines_by_week(spark):
         ("B", week, 1.0, 7.0, 9.0, True),
         ("C", overdue, 0.0, None, None, False),
         ("C", week, 0.0, None, None, False),
+        ("D", week, 3.0, 3.0, 3.0, True),
     ]
 
 

@@ -65,13 +65,19 @@ def test_event_job_rerun_changes_nothing(spark, odd):
 
 def test_static_graph_rerun_changes_nothing(spark, odd):
     root = tempfile.mkdtemp(prefix="graph-rerun-")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
     first = build_graph(spark, odd, os.path.join(root, "one"))
-    second = build_graph(spark, odd, os.path.join(root, "two"), existing_dir=os.path.join(root, "one", "graph"))
+    spark.conf.set("spark.sql.shuffle.partitions", "5")  # a rerun may split the work otherwise
+    try:
+        second = build_graph(spark, odd, os.path.join(root, "two"), existing_dir=os.path.join(root, "one", "graph"))
+        build_graph(spark, odd, os.path.join(root, "three"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert rows_of_spark(first) == rows_of_spark(second)
-    a = read_graph(spark, os.path.join(root, "one", "graph"))
-    b = read_graph(spark, os.path.join(root, "two", "graph"))
-    for key in ("WorkOrder", "ProductSegment", "HAS_ORDERED_SEGMENT", "BELONGS_TO_WORK_ORDER"):
-        assert rows_of_spark(a[key]) == rows_of_spark(b[key]), key
+    one, two, three = (read_graph(spark, os.path.join(root, n, "graph")) for n in ("one", "two", "three"))
+    for key in one:
+        rows = rows_of_spark(one[key])
+        assert rows == rows_of_spark(two[key]) == rows_of_spark(three[key]), key
 
 
 def test_no_edge_dangles(spark, odd):
@@ -130,7 +136,7 @@ def test_filters_and_projections_reach_the_scan(spark, odd):
 def test_event_graph_tables_cover_the_job(spark, odd):
     tables = event_graph_tables(EventInputs(spark, odd))
     assert {name for _, name in tables} == {
-        "EventType", "Event", "Thread", "Agent", "System", "OutsourcedGoodsReceipt",
+        "EventType", "Event", "Thread", "WorkOrder", "ProductSegment", "Agent", "System", "OutsourcedGoodsReceipt",
         "TRIGGERS", "IN_THREAD", "RELATES_TO", "AT_SEGMENT", "PERFORMED_BY", "RECORDED_IN", "PRODUCES", "USES", "NEXT",
     }
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from millrace.plans import extracts, quality, static_graph
-from millrace.sources.tables import SOURCE_TABLES, Sources
+from tests.helpers import write_plant
 
 OCT, NOV, DEC = dt.date(2025, 10, 1), dt.date(2025, 11, 30), dt.date(2025, 12, 1)
 AT = dt.datetime(2025, 9, 1, 8, 30)
@@ -64,15 +64,7 @@ ROWS = {
 
 @pytest.fixture(scope="module")
 def plant(spark, data_root, tmp_path_factory) -> str:
-    """A folder with every source table, typed as the sample tables are."""
-    folder = str(tmp_path_factory.mktemp("plant"))
-    samples = Sources(spark, f"{data_root}/odd")
-    for name in SOURCE_TABLES:
-        schema = samples.table(name).schema
-        columns, rows = ROWS.get(name, ([], []))
-        whole = [tuple(dict(zip(columns, row)).get(c) for c in schema.names) for row in rows]
-        spark.createDataFrame(whole, schema).write.parquet(f"{folder}/{name}.parquet")
-    return folder
+    return write_plant(spark, f"{data_root}/odd", str(tmp_path_factory.mktemp("plant")), ROWS)
 
 
 def found(df) -> list[tuple]:
