@@ -1,14 +1,14 @@
 """Exact search for the largest inner products with a pivot-distance index.
 
 Vectors are whole numbers. Each belongs to its nearest pivot's cell, and cells are sorted by
-distance to the pivot and cut into annuli: rows of the index table that hold up to a few
-thousand vectors. The triangle inequality bounds the distance between a query and an
+distance to the pivot and cut into annuli: rows of the index table that hold up to
+``ANNULUS`` vectors. The triangle inequality bounds the distance between a query and an
 annulus from below, and with the largest norm there its inner products from above. A query
-first searches the annulus with the best bound. Its twentieth score there then rules out
+first searches the annulus with the best bound on each page of the directory. Its twentieth score there then rules out
 every annulus whose bound is lower, and the rest are searched, so the result is exact.
 
-Pivots are a fixed number of vectors, chosen by hash. Annuli grow with the table so that
-their directory stays within about 10,000 entries, which each task receives. Null vectors and those
+Pivots are a fixed number of vectors, chosen by hash. The directory of annuli is a table of pages of about ``PAGE``
+entries, joined with blocks of queries. Null vectors and those
 that hold null or non-finite components take no part; shorter vectors are filled up with zeros. Rows that repeat an id
 count once, with the smallest vector. Equal scores go to the smaller id.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from millrace.llm.vectors import filled, width_of
 from millrace.sources.storage import new_run_dir
 
-PIVOTS, ANNULUS, MOST_ANNULI = 64, 2048, 10_000
+PIVOTS, ANNULUS, PAGE = 64, 2048, 8192
 QUERY_BLOCK = 1024
 
 
@@ -58,7 +58,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     vectors, queries = filled(vectors, "v", width), filled(queries, "v", width)
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = np.array([r.v for r in chosen]) if chosen else np.zeros((1, 1))
-    annulus = max(ANNULUS, vectors.count() // (MOST_ANNULI - PIVOTS))
 
     def place(batches):
         for batch in batches:
@@ -76,29 +75,39 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= 4 * annulus:
+            if sum(b.num_rows for b in held) >= 4 * ANNULUS:
                 table = pa.Table.from_batches(held)
                 last = int(np.searchsorted(table["cell"], table["cell"][-1].as_py()))
-                last = last or table.num_rows // annulus * annulus
-                yield from _annuli(table.slice(0, last), annulus)
+                last = last or table.num_rows // ANNULUS * ANNULUS
+                yield from _annuli(table.slice(0, last), ANNULUS)
                 held = table.slice(last).to_batches()
         if held:
-            yield from _annuli(pa.Table.from_batches(held), annulus)
+            yield from _annuli(pa.Table.from_batches(held), ANNULUS)
 
     shape = "cell bigint, nearest double, farthest double, norm double, ids binary, matrix binary"
     ordered.mapInArrow(cut, shape).withColumn("annulus", F.monotonically_increasing_id()).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    directory = index.select("annulus", "cell", "nearest", "farthest", "norm").collect()  # MOST_ANNULI rows and some
-    names, cells, near, far, norms = (np.array(x) for x in (zip(*directory, strict=True) if directory else [()] * 5))
+    pages = index.count() // PAGE + 1
+    entries = F.collect_list(F.struct("annulus", "cell", "nearest", "farthest", "norm")).alias("entries")
+    directory = index.groupBy(F.pmod(F.xxhash64("annulus"), F.lit(pages)).alias("page")).agg(entries)
+
+    def block(batches):
+        """Queries in blocks, a row each."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, QUERY_BLOCK):
+                part = batch.slice(at, QUERY_BLOCK)
+                found = [np.asarray(part.column(0)), _matrix(part.column(1)), np.asarray(part.column(2))]
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in found], names=["q_ids", "q", "bar"])
 
     def pack(first: bool):
-        """Blocks of queries for the annuli they must search: the best one, or all that can reach the bar."""
+        """Blocks of queries for the annuli of a page that they must search: the best one, or all that can reach the bar."""
 
         def run(batches):
             for batch in batches:
-                for at in range(0, batch.num_rows, QUERY_BLOCK):
-                    part = batch.slice(at, QUERY_BLOCK)
-                    ids, q, bar = np.asarray(part.column(0)), _matrix(part.column(1)), np.asarray(part.column(2))
+                for q_ids, q, bar, entries in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                    ids, bar = np.frombuffer(q_ids, np.int64), np.frombuffer(bar)
+                    q = np.frombuffer(q).reshape(len(ids), -1)
+                    names, cells, near, far, norms = (np.array([e[n] for e in entries]) for n in entries[0])
                     away = _distances(q, pivots)[:, cells]
                     gap = np.maximum(np.maximum(near - away, away - far), 0) * (1 - 1e-9)
                     bound = ((q * q).sum(1)[:, None] + norms**2 - gap**2) / 2 + 0.5
@@ -135,12 +144,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def searched(asked: DataFrame, first: bool) -> DataFrame:
-        packed = asked.mapInArrow(pack(first), "annulus bigint, q_ids binary, q binary, bar binary")
+        every_page = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(pages - 1).cast("bigint")))
+        blocks = asked.mapInArrow(block, "q_ids binary, q binary, bar binary").withColumn("page", every_page)
+        packed = blocks.join(directory, "page").select("q_ids", "q", "bar", "entries")
+        packed = packed.mapInArrow(pack(first), "annulus bigint, q_ids binary, q binary, bar binary")
         pairs = packed.join(index.select("annulus", "ids", "matrix"), "annulus").drop("annulus")
         found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-    if not directory:
+    if not width or index.isEmpty():
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     bars = searched(queries.select("id", "v", F.lit(float("-inf")).alias("bar")), True)
     bars = bars.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("bar"))
