@@ -87,3 +87,33 @@ def ordered_chain(
         successor[instant].alias("next_instant"),
         *[successor[c].alias(f"next_{c}") for c in carry],
     )
+
+
+def with_extremes(rows: DataFrame, group: str, order: str, value: str, bucket: Column) -> DataFrame:
+    """``rows`` with ``_before``, the greatest ``value`` before each row of its group, and ``_after``, the least behind it.
+
+    ``order`` is unique in a group and ``bucket`` a monotone function of it. As in :func:`ordered_chain`,
+    windows run per bucket and over one row a bucket, so a hot group spreads over many tasks.
+    """
+    cut = rows.withColumn("_bucket", bucket)
+    earlier = Window.unboundedPreceding, -1
+    inside = Window.partitionBy(group, "_bucket")
+    local = cut.select(
+        "*",
+        F.max(value).over(inside.orderBy(order).rowsBetween(*earlier)).alias("_low"),
+        F.min(value).over(inside.orderBy(F.desc(order)).rowsBetween(*earlier)).alias("_high"),
+    )
+    sums = cut.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_own")).agg(
+        F.max(value).alias("_most"), F.min(value).alias("_least")
+    )
+    across = Window.partitionBy("_group")
+    sums = sums.select(
+        "_group",
+        "_own",
+        F.max("_most").over(across.orderBy("_own").rowsBetween(*earlier)).alias("_most"),
+        F.min("_least").over(across.orderBy(F.desc("_own")).rowsBetween(*earlier)).alias("_least"),
+    )
+    joined = local.join(sums, (F.col(group) == F.col("_group")) & (F.col("_bucket") == F.col("_own")))
+    return joined.select(
+        *rows.columns, F.greatest("_low", "_most").alias("_before"), F.least("_high", "_least").alias("_after")
+    )

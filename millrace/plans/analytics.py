@@ -6,6 +6,7 @@
   Only one representative thread per variant is then spelled out as a list.
 * Step durations: approximate quantiles per type pair with ``percentile_approx``.
 * Active threads per day: distinct (day, thread) pairs, counted per day.
+* Guards: which attribute value of an event best foretells the type that follows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parse import utc_date
 from millrace.plans.events import EventInputs
+from millrace.sources.storage import materialize
 
 # Rank accuracy of the duration quantiles: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -67,6 +69,26 @@ def daily_activity(events: EventInputs) -> DataFrame:
     return per_day_events.join(threads, "day", "left").select("day", "events", "activeThreads")
 
 
+def best_guards(events: EventInputs) -> DataFrame:
+    """Per type pair, the attribute value of the earlier event that best foretells the step, beside the designed guard.
+
+    A value is as good as the overlap of the steps it comes before and the pair's steps: twice their number in common over
+    the sum of both. All values of all keys are counted. Of equals the least key and value is named.
+    """
+    pair = ["fromType", "toType"]
+    attributes = events.attributes.select(F.col("eventId").alias("fromEventId"), F.explode("attrs").alias("attrKey", "attrValue"))
+    met = events.classified.select("fromEventId", *pair).join(attributes, "fromEventId")
+    hits = materialize(met.groupBy(*pair, "attrKey", "attrValue").agg(F.count(F.lit(1)).alias("hits")), job="guards")
+    matched = hits.groupBy("fromType", "attrKey", "attrValue").agg(F.sum("hits").alias("matched"))
+    steps = events.classified.groupBy(*pair).agg(F.count(F.lit(1)).alias("steps"))
+    scored = hits.join(matched, ["fromType", "attrKey", "attrValue"]).join(steps, pair)
+    scored = scored.withColumn("score", 2 * F.col("hits") / (F.col("steps") + F.col("matched")))
+    order = F.struct(-F.col("score"), "attrKey", "attrValue")
+    best = scored.groupBy(*pair).agg(F.min_by(F.struct("attrKey", "attrValue", "steps", "matched", "hits", "score"), order).alias("best"))
+    designed = events.triggers.select(*pair, F.col("guard").alias("designedGuard"))
+    return best.join(designed, pair, "left").select(*pair, "best.*", "designedGuard")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 # ---------------------------------------------------------------------------
@@ -82,3 +104,7 @@ def transition_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def active_threads_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return daily_activity(EventInputs(spark, folder))
+
+
+def guard_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    return best_guards(EventInputs(spark, folder))
