@@ -117,11 +117,6 @@ def dependency_levels(
 # ---------------------------------------------------------------------------
 
 
-def _signature(df: DataFrame, col: str) -> tuple:
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(col).alias("s")).first()
-    return (row["n"], row["s"])
-
-
 def _pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return (
         edges.select(F.col(src).alias("root"), F.col(dst).alias("node"))
@@ -159,51 +154,43 @@ def shortest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     return closure.drop("fresh")
 
 
-def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """On an acyclic graph: every (root, node) joined by a path, with the most steps.
-
-    Max-plus squaring; on a cycle it would not settle, so callers remove
-    cyclic nodes first.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    closure = _pairs(edges, src, dst).withColumn("length", F.lit(1).cast("bigint")).checkpoint()
-    before = _signature(closure, "length")
-    while True:
-        a = closure.select("root", F.col("node").alias("_mid"), F.col("length").alias("_l1"))
-        b = closure.select(F.col("root").alias("_mid"), "node", F.col("length").alias("_l2"))
-        longer = a.join(b, "_mid").select("root", "node", (F.col("_l1") + F.col("_l2")).alias("length"))
-        closure = (
-            closure.unionByName(longer).groupBy("root", "node").agg(F.max("length").alias("length")).checkpoint()
-        )
-        after = _signature(closure, "length")
-        if after == before:
-            return closure
-        before = after
+def _steps_on(pairs: DataFrame, power: DataFrame) -> DataFrame:
+    """``root, node``: where the pairs lead by one pair of ``power`` more."""
+    jump = power.select(F.col("root").alias("_via"), F.col("node").alias("_end"))
+    return pairs.join(jump, F.col("node") == F.col("_via")).select("root", F.col("_end").alias("node")).distinct()
 
 
-def levels_by_closure(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def levels_by_jumps(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Dependency levels as :func:`dependency_levels`, in logarithmically many rounds.
 
-    Nodes on a cycle reach themselves in the shortest-path closure; nodes
-    behind a cycle or an unknown node reach such a node. The rest form an
-    acyclic graph whose longest path from a node is its level.
+    Nodes on a cycle and unknown nodes, with all that lead to them, have no level. The rest form an
+    acyclic graph, where a node's level is the length of its longest path. That is put together from
+    powers of two: the pairs 1, 2, 4 ... steps apart are worked out until there are none, and each node then
+    takes, from the largest power down, every jump that still leads somewhere.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     node_col = nodes.columns[0]
     all_nodes = nodes.select(F.col(node_col).alias("node")).where(F.col("node").isNotNull()).distinct().checkpoint()
     e = _pairs(edges, src, dst).checkpoint()
-    reach = shortest_paths(e, "root", "node")
-    cyclic = reach.where(F.col("root") == F.col("node")).select("node")
-    unknown = e.select("node").distinct().join(all_nodes, "node", "left_anti")
-    blocked = cyclic.unionByName(unknown).distinct()
-    behind = reach.join(blocked, "node", "left_semi").select(F.col("root").alias("node"))
-    bad = blocked.unionByName(behind).distinct().checkpoint()
-    good_edges = e.join(bad.withColumnRenamed("node", "root"), "root", "left_anti").join(bad, "node", "left_anti")
-    depth = longest_paths(good_edges, "root", "node").groupBy(F.col("root").alias("node")).agg(F.max("length").alias("level"))
-    leveled = all_nodes.join(bad, "node", "left_anti").join(depth, "node", "left").select(
-        "node", F.coalesce(F.col("level"), F.lit(0)).cast("bigint").alias("level")
-    )
-    return all_nodes.join(leveled, "node", "left")
+    cyclic = cycle_groups(e, "root", "node").select("node")
+    blocked = cyclic.unionByName(e.select("node").join(all_nodes, "node", "left_anti")).distinct().checkpoint()
+    if not blocked.isEmpty():
+        backwards = e.select(F.col("node").alias("root"), F.col("root").alias("node"))
+        blocked = led_on(blocked.select(F.lit(0).alias("root"), "node"), backwards).select("node")
+        e = e.join(blocked.withColumnRenamed("node", "root"), "root", "left_anti").join(blocked, "node", "left_anti").checkpoint()
+    powers = [e]
+    while not powers[-1].isEmpty():
+        powers.append(_steps_on(powers[-1], powers[-1]).checkpoint())
+    # where each node has got to, and how many steps that took
+    at = e.select("root", F.col("root").alias("node"), F.lit(0).cast("bigint").alias("level")).distinct()
+    for k in range(len(powers) - 2, -1, -1):
+        jumped = _steps_on(at, powers[k]).checkpoint()
+        levels = at.select("root", "level").distinct()
+        gone = jumped.join(levels, "root").select("root", "node", (F.col("level") + (1 << k)).alias("level"))
+        at = gone.unionByName(at.join(jumped.select("root"), "root", "left_anti")).checkpoint()
+    found = at.select(F.col("root").alias("node"), "level").distinct()
+    free = all_nodes.join(blocked, "node", "left_anti").join(found, "node", "left")
+    return all_nodes.join(free.select("node", F.coalesce("level", F.lit(0)).cast("bigint").alias("level")), "node", "left")
 
 
 def path_sums(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", known: str = "known") -> DataFrame:
@@ -290,10 +277,8 @@ def led_on(pairs: DataFrame, step: DataFrame) -> DataFrame:
     found, power = pairs.select("root", "node").distinct().checkpoint(), _pairs(step, "root", "node").checkpoint()
     count = found.count()
     while True:
-        jump = power.select(F.col("root").alias("_via"), F.col("node").alias("_end"))
-        further = found.join(jump, F.col("node") == F.col("_via")).select("root", F.col("_end").alias("node"))
-        found = found.unionByName(further).distinct().checkpoint()
+        found = found.unionByName(_steps_on(found, power)).distinct().checkpoint()
         before, count = count, found.count()
         if count == before:
             return found
-        power = power.join(jump, F.col("node") == F.col("_via")).select("root", F.col("_end").alias("node")).distinct().checkpoint()
+        power = _steps_on(power, power).checkpoint()

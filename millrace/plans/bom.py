@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import cycle_groups, levels_by_closure, path_sums, shortest_paths
+from millrace.operators.graph import cycle_groups, levels_by_jumps, path_sums, shortest_paths
 from millrace.plans.static_graph import StaticInputs
 from millrace.sources.storage import materialize
 
@@ -56,7 +56,7 @@ def where_used(graph: StaticInputs) -> DataFrame:
 def low_level_codes(graph: StaticInputs) -> DataFrame:
     """Dependency depth of every Part node; NULL on or behind a cycle."""
     parts = graph.nodes("Part").select("partId")
-    levels = levels_by_closure(parts, part_dependencies(graph))
+    levels = levels_by_jumps(parts, part_dependencies(graph))
     return levels.select(F.col("node").alias("partId"), "level")
 
 

@@ -175,14 +175,14 @@ def event_row_problems(event_log: DataFrame, types: DataFrame) -> DataFrame:
 
 def dropped_edges(graph: StaticInputs, keys: tuple[str, ...] = STATIC_EDGE_TYPES) -> DataFrame:
     """Per edge type: distinct offered pairs, pairs kept and pairs dropped for a missing node."""
-    parts = [
-        graph.checked_offers(key).agg(F.count(F.lit(1)).alias("offered"), F.count_if("loadable").alias("kept")).select(
-            F.lit(EDGE_SPECS[key].type).alias("edgeType"), "offered", "kept"
-        )
-        for key in keys
-    ]
-    counts = union_all(parts).groupBy("edgeType").agg(F.sum("offered").alias("offered"), F.sum("kept").alias("kept"))
-    return counts.withColumn("dropped", F.col("offered") - F.col("kept"))
+    types = graph.spark.createDataFrame([(key, EDGE_SPECS[key].type) for key in keys], "edgeKey string, edgeType string")
+    counts = graph.checked_offers(keys).groupBy("edgeKey").agg(
+        F.count(F.lit(1)).alias("offered"), F.count_if("loadable").alias("kept")
+    )
+    sums = types.join(counts, "edgeKey", "left").groupBy("edgeType").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("offered", "kept")]
+    )
+    return sums.withColumn("dropped", F.col("offered") - F.col("kept"))
 
 
 def near_equal_names(parts: DataFrame) -> DataFrame:

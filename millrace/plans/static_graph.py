@@ -14,20 +14,21 @@ is stored as one Parquet table per label and per edge type.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import to_date, to_float, to_instant, to_integer
-from millrace.functions.text import strip_ws
+from millrace.functions.text import non_empty, strip_ws
 from millrace.operators.relational import flag_match, require_keys, resolve_aliases, with_endpoints
 from millrace.operators.upsert import Supplied, insert_if_absent, upsert_columns
 from millrace.plans import extracts as X
 from millrace.plans.events import EventInputs, segment_links, work_order_links
 from millrace.plans.model import EDGE_SPECS, NODE_SPECS, STATIC_EDGE_TYPES, EdgeSpec, NodeSpec, Prop
 from millrace.sources.interchange import as_interchange_text, read_interchange, write_interchange
-from millrace.sources.storage import new_run_dir, path_exists, write_table
+from millrace.sources.storage import materialize, new_run_dir, path_exists, write_table
 from millrace.sources.tables import Sources
 
 _SPARK_TYPES = {"string": "string", "double": "double", "long": "bigint", "date": "date", "instant": "timestamp"}
@@ -158,6 +159,8 @@ class StaticInputs:
         self._existing = dict(existing or {})
         self._memo: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
+        self._keys: DataFrame | None = None
+        self._key_labels: set[str] = set()
 
     def use_stored_nodes(self, label: str, nodes: DataFrame) -> None:
         """Check later edges against an already written node table."""
@@ -168,6 +171,19 @@ class StaticInputs:
         """Use an already written edge table from now on."""
         self._memo[f"edges:{key}"] = edges
 
+    def store_keys(self, *labels: str) -> StaticInputs:
+        """Write the node keys of these labels once; edges loaded from now on are checked against them."""
+        found = [self.keys(label).select(F.lit(label).alias("label"), "nodeId") for label in sorted(labels)]
+        self._keys = materialize(reduce(DataFrame.unionByName, found), job="node-keys")
+        self._key_labels = set(labels)
+        return self
+
+    def keys(self, label: str) -> DataFrame:
+        """``nodeId`` of the label's nodes, stubs included."""
+        if label in self._key_labels:
+            return self._keys.where(F.col("label") == label).select("nodeId")
+        return node_keys(self.nodes(label), NODE_SPECS[label])
+
     # -- inputs ------------------------------------------------------------
     def node_rows(self, label: str) -> tuple[DataFrame, str | None]:
         if label in self._rows:
@@ -259,8 +275,7 @@ class StaticInputs:
         if memo not in self._memo:
             spec = EDGE_SPECS[key]
             rows, order = self.edge_rows(key)
-            src = node_keys(self.nodes(spec.src_label), NODE_SPECS[spec.src_label])
-            dst = node_keys(self.nodes(spec.dst_label), NODE_SPECS[spec.dst_label])
+            src, dst = self.keys(spec.src_label), self.keys(spec.dst_label)
             pending = self._existing.get(f"pending:{key}")
             self._memo[memo] = load_edges(self._existing.get(key), rows, spec, src, dst, order, pending)
         return self._memo[memo]
@@ -275,17 +290,37 @@ class StaticInputs:
         # a rerun offers the rows again that wait already
         return pending_edges(offered.distinct(), self.edges(key))
 
-    def offered(self, key: str) -> DataFrame:
-        rows, _ = self.edge_rows(key)
-        return offered_edges(rows, EDGE_SPECS[key]).select("srcId", "dstId").distinct()
-
-    def checked_offers(self, key: str) -> DataFrame:
-        """Offered pairs of ``key`` with ``loadable``: whether both endpoint nodes exist."""
-        spec, offers = EDGE_SPECS[key], self.offered(key)
-        for end, label in (("srcId", spec.src_label), ("dstId", spec.dst_label)):
-            keys = node_keys(self.nodes(label), NODE_SPECS[label]).withColumnRenamed("nodeId", end)
-            offers = flag_match(offers, keys, [end], f"{end}_found")
-        return offers.select("srcId", "dstId", (F.col("srcId_found") & F.col("dstId_found")).alias("loadable"))
+    def checked_offers(self, keys: Sequence[str]) -> DataFrame:
+        """Distinct ``edgeKey, srcId, dstId`` that the feeds offer, with ``loadable``: whether both nodes exist.
+
+        A feed is read once for all edge types it offers, and all ends are checked against one table of keys.
+        """
+        feeds: dict[int, tuple[DataFrame, list[str]]] = {}
+        for key in keys:
+            rows, _ = self.edge_rows(key)
+            feeds.setdefault(id(rows), (rows, []))[1].append(key)
+        offers = []
+        for rows, own in feeds.values():
+            specs = [EDGE_SPECS[key] for key in own]
+            aliases = {f"_src{i}": spec.src_aliases for i, spec in enumerate(specs)}
+            aliases |= {f"_dst{i}": spec.dst_aliases for i, spec in enumerate(specs)}
+            ends = [
+                F.struct(
+                    F.lit(key).alias("edgeKey"),
+                    F.lit(spec.src_label).alias("srcLabel"),
+                    F.lit(spec.dst_label).alias("dstLabel"),
+                    strip_ws(f"_src{i}").alias("srcId"),
+                    strip_ws(f"_dst{i}").alias("dstId"),
+                )
+                for i, (key, spec) in enumerate(zip(own, specs, strict=True))
+            ]
+            offers.append(resolve_aliases(rows, aliases, ignore_case=True).select(F.inline(F.array(*ends))))
+        found = reduce(DataFrame.unionByName, offers).where(non_empty("srcId") & non_empty("dstId")).distinct()
+        self.store_keys(*{label for key in keys for label in (EDGE_SPECS[key].src_label, EDGE_SPECS[key].dst_label)})
+        for end in ("src", "dst"):
+            ends = self._keys.select(F.col("label").alias(f"{end}Label"), F.col("nodeId").alias(f"{end}Id"))
+            found = flag_match(found, ends, [f"{end}Label", f"{end}Id"], f"{end}_found")
+        return found.select("edgeKey", "srcId", "dstId", (F.col("src_found") & F.col("dst_found")).alias("loadable"))
 
 
 STATIC_NODE_LABELS = (

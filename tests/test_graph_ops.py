@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from millrace.operators.graph import dependency_levels, levels_by_closure, path_sums, reachable, shortest_paths
+from millrace.operators.graph import dependency_levels, levels_by_jumps, path_sums, reachable, shortest_paths
 
 
 def bfs_depths(edges, start):
@@ -93,7 +93,7 @@ def test_frontier_reach_matches_closure_with_self_rows(spark, seed):
 def test_levels_of_the_documented_example(spark):
     nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "n string")
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
-    for fn in (dependency_levels, levels_by_closure):
+    for fn in (dependency_levels, levels_by_jumps):
         got = {r.node: r.level for r in fn(nodes, edges).collect()}
         assert got == {"a": None, "b": None, "c": None, "d": 0}
 
@@ -104,7 +104,7 @@ def test_levels_match_recursion(spark, seed):
     nodes = spark.createDataFrame([(n,) for n in names[:-1]], "n string")
     df = spark.createDataFrame(edges, "src string, dst string")
     expected = brute_levels(set(names[:-1]), edges)
-    for fn in (dependency_levels, levels_by_closure):
+    for fn in (dependency_levels, levels_by_jumps):
         assert {r.node: r.level for r in fn(nodes, df).collect()} == expected
 
 
