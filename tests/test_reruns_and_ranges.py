@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from millrace.functions.parse import json_object_to_map
+from millrace.functions.parse import json_object_to_map, to_date
 from millrace.operators.upsert import Supplied, upsert_columns
 from millrace.plans.bom import bom_lines
 
@@ -25,6 +25,24 @@ def test_only_one_whole_json_object_counts(spark):
     assert [r.m for r in rows.select(json_object_to_map("t").alias("m")).collect()] == [{"a": "1"}, {"a": "x"}, *[None] * 6]
 
 
+def test_json_numbers_stay_as_written(spark):
+    # Made-up attributes; numbers inside strings and nested values are part of their text.
+    texts = {
+        '{"a":1.50,"b":"x 1.50, 2","c":-0.0,"d":1e3,"e":true,"f":null}': {"a": "1.50", "b": "x 1.50, 2", "c": "-0.0", "d": "1e3", "e": "true", "f": None},
+        r'{"q\"1.5":"[2.50", "n":{"k":[2]}, "z" : 3.10 }': {'q"1.5': "[2.50", "n": '{"k":[2]}', "z": "3.10"},
+        '{"a":01.5}': None,
+        '{"a":1.50}}': None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.m for r in rows.select("t", json_object_to_map("t").alias("m")).collect()} == texts
+
+
+def test_only_full_dates_count(spark):
+    texts = ["2025", "2025-01", "2025-1-5", "2025-02-30", " 2025-01-05", "2025-01-05 10:00:00", "2025-01-05T10:00:00Z", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(to_date("t").cast("string").alias("d"))
+    assert [r.d for r in found.collect()] == [None] * 4 + ["2025-01-05"] * 3 + [None]
+
+
 def test_two_boms_of_a_part_give_a_range(spark):
     edges = {
         "HAS_BOM": [("P", "b1"), ("P", "b2")],
