@@ -132,3 +132,10 @@ def utc_date(c: Column | str) -> Column:
 def utc_hour(c: Column | str) -> Column:
     """The start of the UTC hour containing an instant, whatever the session time zone."""
     return F.timestamp_micros(F.floor(F.unix_micros(_col(c)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
+def utc_text(c: Column | str) -> Column:
+    """An instant as ISO text in UTC, such as 2025-10-01T08:00:00Z, whatever the session time zone."""
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z"))
