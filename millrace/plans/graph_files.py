@@ -7,6 +7,8 @@ row of the log, resends included, in order of arrival.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from millrace.sources.tables import read_source
 
 EVENT_FILES = {"EventType": "e_eventType.csv", "TRIGGERS": "e_triggers.csv", "Event": "e_event.csv"}
 ARRIVAL = "ingest_seq"
+# Most files are small: several jobs at once keep the cluster busy.
+FILES_AT_ONCE = 8
 
 
 def edge_file(spec: EdgeSpec) -> str:
@@ -81,10 +85,13 @@ def write_graph_files(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     ]
     intent = {"EventType": events.types, "TRIGGERS": events.triggers, "Event": event_rows(accepted)}
     files += [("event", name, EVENT_FILES[name], rows) for name, rows in intent.items()]
-    report = []
-    for kind, name, file, rows in files:
+
+    def write(kind: str, name: str, file: str, rows: DataFrame) -> tuple[str, str, int]:
         order = ARRIVAL if name == "Event" else None
-        report.append((kind, name, write_csv_file(rows, f"{out_dir}/{file}", f"{out_dir}/work/{kind}-{name}", order)))
+        return kind, name, write_csv_file(rows, f"{out_dir}/{file}", f"{out_dir}/work/{kind}-{name}", order)
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        report = list(pool.map(write, *zip(*files, strict=True)))
     return spark.createDataFrame(report, "kind string, name string, rows bigint")
 
 

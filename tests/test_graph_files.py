@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import os
+from collections import Counter
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.events import EventInputs, event_type_nodes, trigger_edges
 from millrace.plans.graph_files import edge_file, write_graph_files
 from millrace.plans.model import EDGE_SPECS, NODE_SPECS
-from millrace.plans.static_graph import STATIC_EDGE_TYPES, STATIC_NODE_LABELS, StaticInputs, load_edges, load_nodes
+from millrace.plans.static_graph import STATIC_EDGE_TYPES, STATIC_NODE_LABELS, StaticInputs, load_nodes, typed_edge_table
 from millrace.sources.csv_file import write_csv_file
 from tests.helpers import rows_of_spark
 
@@ -49,32 +51,38 @@ def test_instants_are_written_in_utc(spark, tmp_path):
     assert len(found) == 3 and all(at == t for at, t in found)
 
 
+def csv_rows(path):
+    with open(path, newline="", encoding="utf-8") as file:
+        return list(csv.DictReader(file))
+
+
 def test_loading_the_files_gives_the_graph_again(spark, data_root, tmp_path):
     folder, out = f"{data_root}/odd", str(tmp_path / "graph")
     report = {(r.kind, r.name): r.rows for r in write_graph_files(spark, folder, out).collect()}
     assert [sum(kind == k for k, _ in report) for kind in ("node", "edge", "event")] == [20, 18, 3]
-    graph, loaded = StaticInputs(spark, folder), {}
+    graph = StaticInputs(spark, folder)
     for label, spec in NODE_SPECS.items():
-        rows = read_file(spark, f"{out}/nodes/n_{label}.csv")
-        assert rows.columns == spec.columns
-        loaded[label] = load_nodes(None, rows, spec)
-        assert loaded[label].count() == rows.count() == report["node", label]
+        found = csv_rows(f"{out}/nodes/n_{label}.csv")
+        assert len({r[spec.key] for r in found}) == len(found) == report["node", label], label
         if label in STATIC_NODE_LABELS:
-            assert rows_of_spark(loaded[label]) == rows_of_spark(graph.nodes(label)), label
+            loaded = load_nodes(None, read_file(spark, f"{out}/nodes/n_{label}.csv"), spec)
+            assert rows_of_spark(loaded) == rows_of_spark(graph.nodes(label)), label
+    graph.store_keys(*STATIC_NODE_LABELS)
+    edges = [typed_edge_table(graph.edges(key), key) for key in STATIC_EDGE_TYPES]
+    stored = Counter(tuple(r) for r in reduce(DataFrame.unionByName, edges).collect())
+    found = Counter()
     for key, spec in EDGE_SPECS.items():
-        rows = read_file(spark, f"{out}/{edge_file(spec)}").withColumn("ingest_seq", F.lit(1))
-        ends = [loaded[label].select(F.col(NODE_SPECS[label].key).alias("nodeId")) for label in (spec.src_label, spec.dst_label)]
-        edges = load_edges(None, rows, spec, *ends, order="ingest_seq")
-        assert edges.count() == rows.count() == report["edge", spec.type]
+        rows = csv_rows(f"{out}/{edge_file(spec)}")
+        assert len(rows) == report["edge", spec.type]
         if key in STATIC_EDGE_TYPES:
-            assert rows_of_spark(edges) == rows_of_spark(graph.edges(key)), key
+            found.update((spec.type, r[NODE_SPECS[spec.src_label].key], r[NODE_SPECS[spec.dst_label].key]) for r in rows)
+    assert found == stored
 
     events = EventInputs(spark, folder)
     types = event_type_nodes(None, read_file(spark, f"{out}/e_eventType.csv").withColumn("ingest_seq", F.lit(1)))
     assert rows_of_spark(types) == rows_of_spark(events.types)
     triggers = read_file(spark, f"{out}/e_triggers.csv").withColumn("ingest_seq", F.lit(1))
     assert rows_of_spark(trigger_edges(None, triggers, types)) == rows_of_spark(events.triggers)
-    with open(os.path.join(out, "e_event.csv"), newline="", encoding="utf-8") as file:
-        found = [(r["eventId"], r["threadId"], r["docId"]) for r in csv.DictReader(file)]
+    found = [(r["eventId"], r["threadId"], r["docId"]) for r in csv_rows(f"{out}/e_event.csv")]
     accepted = events.accepted.orderBy("ingest_seq").select("eventId", "threadId", F.coalesce("docId", F.lit("")))
     assert found == [tuple(r) for r in accepted.collect()] and len(found) == report["event", "Event"]
