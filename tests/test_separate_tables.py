@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from millrace.plans import static_graph
 from millrace.plans.static_graph import STATIC_EDGE_TYPES, build_graph
 
 
@@ -19,3 +20,8 @@ def test_every_edge_type_is_written_by_its_own_tasks(spark, folder, tmp_path):
     for kind in ("edges", "pending"):
         found = {name for name in os.listdir(tmp_path / "built" / "graph" / kind) if name.startswith("edgeKey=")}
         assert found == {f"edgeKey={key}" for key in STATIC_EDGE_TYPES}
+
+
+def test_kanban_edge_types_are_tables_of_their_own(spark, folder):
+    edges = static_graph.load_kanban_edges(spark, folder)
+    assert len({os.path.dirname(path) for path in edges.inputFiles()}) == 4
