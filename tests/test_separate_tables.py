@@ -7,7 +7,7 @@ import os
 import pytest
 
 from millrace.plans import static_graph
-from millrace.plans.static_graph import STATIC_EDGE_TYPES, build_graph
+from millrace.plans.static_graph import STATIC_EDGE_TYPES, StaticInputs, build_graph
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +25,9 @@ def test_every_edge_type_is_written_by_its_own_tasks(spark, folder, tmp_path):
 def test_kanban_edge_types_are_tables_of_their_own(spark, folder):
     edges = static_graph.load_kanban_edges(spark, folder)
     assert len({os.path.dirname(path) for path in edges.inputFiles()}) == 4
+
+
+def test_node_keys_are_written_per_label(spark, folder):
+    graph = StaticInputs(spark, folder).store_keys("Part", "WorkCenter", "Process")
+    assert {os.path.basename(os.path.dirname(path)) for path in graph.keys("Part").inputFiles()} >= {"label=Part"}
+    assert graph.keys("Part").count() == static_graph.load_part_nodes(spark, folder).count()
