@@ -9,9 +9,10 @@ produced anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.storage import ensure_checkpoint_dir
@@ -193,49 +194,63 @@ def levels_by_jumps(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: s
     return all_nodes.join(free.select("node", F.coalesce("level", F.lit(0)).cast("bigint").alias("level")), "node", "left")
 
 
-def path_sums(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", known: str = "known") -> DataFrame:
-    """On an acyclic graph: per (root, node), the sum over all paths of the product of weights.
+def path_sums(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    weight: str = "weight",
+    known: str = "known",
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """On an acyclic graph: per (root, node), the sum over all paths of the product of weights, as ``w``.
 
-    Doubling: with ``power`` the paths of exactly 2^j steps and ``total`` all
-    paths of 1..2^j steps, ``total += power x total`` and ``power = power x
-    power``. Stops when no path of 2^j steps is left. Also returns the fewest
-    steps of any path and whether every weight on every path was known.
+    ``also`` names more weight columns, summed along the same paths under their own names.
+    Doubling: a pair holds the sums of all its paths of 1..2^j steps and apart from
+    them those of exactly 2^j steps (``far``, NULL without such a path). One join leads
+    the far paths on by all paths, which gives both sums of the next round. Stops when no path of
+    2^j steps is left. Also returns the fewest steps of any path and whether every weight on every path was known.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    weights = {"w": weight, **{name: name for name in also}}
+    sums = [F.struct(*[F.sum(f"{part}.{n}").alias(n) for n in weights], F.min(f"{part}.ok").alias("ok")) for part in ("all", "far")]
+
+    def added(paths: DataFrame) -> DataFrame:
+        return (
+            paths.groupBy("root", "node")
+            .agg(sums[0].alias("all"), sums[1].alias("far"), F.max("isFar").alias("isFar"), F.min("minDepth").alias("minDepth"))
+            .checkpoint()
+        )
+
+    def product(left: str, right: str) -> Column:
+        ok = F.col(f"{left}.ok") & F.col(f"{right}.ok")
+        return F.struct(*[(F.col(f"{left}.{n}") * F.col(f"{right}.{n}")).alias(n) for n in weights], ok.alias("ok"))
+
+    single = F.struct(*[F.col(c).cast("double").alias(n) for n, c in weights.items()], F.col(known).alias("ok"))
     base = edges.select(
         F.col(src).alias("root"),
         F.col(dst).alias("node"),
-        F.col(weight).cast("double").alias("w"),
-        F.col(known).alias("ok"),
-    ).where(F.col("root").isNotNull() & F.col("node").isNotNull())
-    base = base.groupBy("root", "node").agg(F.sum("w").alias("w"), F.min("ok").alias("ok")).checkpoint()
-    power = base
-    total = base.withColumn("minDepth", F.lit(1).cast("bigint")).checkpoint()
+        single.alias("all"),
+        single.alias("far"),
+        F.lit(True).alias("isFar"),
+        F.lit(1).cast("bigint").alias("minDepth"),
+    )
+    total = added(base.where(F.col("root").isNotNull() & F.col("node").isNotNull()))
     step = 1
-    while True:
-        p = power.select("root", F.col("node").alias("_mid"), F.col("w").alias("_pw"), F.col("ok").alias("_pok"))
-        t = total.select(F.col("root").alias("_mid"), "node", F.col("w").alias("_tw"), F.col("ok").alias("_tok"), F.col("minDepth").alias("_tmin"))
-        extended = p.join(t, "_mid").groupBy("root", "node").agg(
-            F.sum(F.col("_pw") * F.col("_tw")).alias("w"),
-            F.min(F.col("_pok") & F.col("_tok")).alias("ok"),
-            F.min(F.col("_tmin") + F.lit(step)).alias("minDepth"),
-        )
-        total = (
-            total.unionByName(extended)
-            .groupBy("root", "node")
-            .agg(F.sum("w").alias("w"), F.min("ok").alias("ok"), F.min("minDepth").alias("minDepth"))
-            .checkpoint()
-        )
-        p2 = power.select(F.col("root").alias("_mid"), "node", F.col("w").alias("_w2"), F.col("ok").alias("_ok2"))
-        power = (
-            p.join(p2, "_mid")
-            .groupBy("root", "node")
-            .agg(F.sum(F.col("_pw") * F.col("_w2")).alias("w"), F.min(F.col("_pok") & F.col("_ok2")).alias("ok"))
-            .checkpoint()
+    while not total.where("isFar").isEmpty():
+        first = total.where("isFar").select("root", F.col("node").alias("_mid"), F.col("far").alias("_first"))
+        then = total.withColumnRenamed("root", "_mid")
+        longer = first.join(then, "_mid").select(
+            "root",
+            "node",
+            product("_first", "all").alias("all"),
+            F.when(F.col("isFar"), product("_first", "far")).alias("far"),
+            "isFar",
+            (F.col("minDepth") + F.lit(step)).alias("minDepth"),
         )
+        nothing = F.lit(None).cast(total.schema["far"].dataType)
+        total = added(total.withColumns({"far": nothing, "isFar": F.lit(False)}).unionByName(longer))
         step *= 2
-        if power.isEmpty():
-            return total
+    return total.select("root", "node", *[F.col(f"all.{n}").alias(n) for n in weights], "all.ok", "minDepth")
 
 
 def cyclic_core(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -112,12 +112,10 @@ def explosion(graph: StaticInputs) -> DataFrame:
     levels = low_level_codes(graph).where(F.col("level").isNotNull()).select(F.col("partId").alias("src"))
     lines = bom_lines(graph).join(levels, "src", "left_semi")
     pairs = reach(graph).where("depth > 0").withColumnsRenamed({"rootPartId": "root", "partId": "node"})
-    least = path_sums(lines, weight="least", known="known").select("root", "node", F.col("w").alias("leastQuantity"))
-    most = path_sums(lines, weight="most", known="known")
-    most = most.select("root", "node", F.col("w").alias("mostQuantity"), F.col("ok").alias("complete"))
+    totals = path_sums(lines, weight="least", known="known", also=["most"])
+    totals = totals.select("root", "node", F.col("w").alias("leastQuantity"), F.col("most").alias("mostQuantity"), F.col("ok").alias("complete"))
     return (
-        pairs.join(least, ["root", "node"], "left")
-        .join(most, ["root", "node"], "left")
+        pairs.join(totals, ["root", "node"], "left")
         .select(
             F.col("root").alias("assemblyPartId"),
             F.col("node").alias("partId"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators.graph import dependency_levels, levels_by_jumps, path_sums, reachable, shortest_paths
 
@@ -129,3 +130,15 @@ def test_path_sums_match_enumerated_paths(spark):
         walk(n, n, 1.0, 0)
     got = {(r.root, r.node): (r.w, r.minDepth) for r in path_sums(df).collect()}
     assert got == expected
+
+
+def test_path_sums_add_several_weights_along_the_same_paths(spark):
+    # made up: a chain of four links and a shortcut over two of them
+    rows = [("a", "b", 2.0, 3.0), ("b", "c", 2.0, 3.0), ("c", "d", 2.0, None), ("d", "e", 2.0, 1.0), ("a", "c", 5.0, 7.0)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double, most double")
+    edges = edges.withColumn("known", F.col("most").isNotNull())
+    got = {(r.root, r.node): (r.w, r.most, r.ok, r.minDepth) for r in path_sums(edges, also=["most"]).collect()}
+    assert got[("a", "c")] == (9.0, 16.0, True, 1)
+    assert got[("a", "e")] == (36.0, None, False, 3)
+    assert got[("d", "e")] == (2.0, 1.0, True, 1)
+    assert len(got) == 10
