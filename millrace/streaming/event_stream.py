@@ -142,48 +142,49 @@ class EventStreamStore:
         ).where(F.col("attrs").isNotNull())
         self._write(attrs, "attrs", batch_id)
 
-        first = rows.groupBy("eventId").agg(
-            F.min_by(F.struct("ingest_seq", "eventType", "instant", "threadId"), F.col("ingest_seq")).alias("v")
-        ).select("eventId", "v.*")
-        prior = self._latest_events(before=batch_id, ids=first.select("eventId"))
-        if prior is None:
-            changed = first.select(
-                *first.columns,
-                F.lit(None).cast("string").alias("_prior_type"),
-                F.lit(None).cast("timestamp").alias("_prior_instant"),
-            )
-        else:
-            p = prior.select(
-                "eventId",
-                F.col("ingest_seq").alias("_prior_seq"),
-                F.col("eventType").alias("_prior_type"),
-                F.col("instant").alias("_prior_instant"),
-            )
-            changed = first.join(p, "eventId", "left").where(
-                F.col("_prior_seq").isNull() | (F.col("ingest_seq") < F.col("_prior_seq"))
-            ).drop("_prior_seq")
-        self._write(changed.select("eventId", "ingest_seq", "eventType", "instant", "threadId"), "events", batch_id)
-        changed = self.spark.read.parquet(f"{self._path('events')}/batch_id={batch_id}").join(
-            changed.select("eventId", "_prior_type", "_prior_instant"), "eventId", "left"
-        )
+        self._write(self._changed_events(rows, self._read("events", before=batch_id)), "events", batch_id)
+        changed = self.spark.read.parquet(f"{self._path('events')}/batch_id={batch_id}")
         hour = utc_hour("instant")
-        prior_hour = utc_hour("_prior_instant")
+        prior_hour = utc_hour("priorInstant")
         deltas = changed.select(hour.alias("hour"), "eventType", F.lit(1).alias("delta")).unionByName(
-            changed.where(F.col("_prior_instant").isNotNull()).select(
-                prior_hour.alias("hour"), F.col("_prior_type").alias("eventType"), F.lit(-1).alias("delta")
+            changed.where(F.col("priorInstant").isNotNull()).select(
+                prior_hour.alias("hour"), F.col("priorType").alias("eventType"), F.lit(-1).alias("delta")
             )
         )
         self._write(deltas.groupBy("hour", "eventType").agg(F.sum("delta").alias("delta")), "hourly", batch_id)
         self._rebuild_next(rows, changed, batch_id)
 
+    @staticmethod
+    def _changed_events(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Events that are new or whose first row came only now, each with the type and instant it had before.
+
+        New rows and stored versions meet in one aggregation, so each is shuffled once.
+        """
+        version = F.struct("ingest_seq", "eventType", "instant", "threadId")
+        versions = rows.select("eventId", version.alias("fresh"))
+        nothing = F.lit(None).cast(versions.schema["fresh"].dataType)
+        versions = versions.withColumn("prior", nothing)
+        if stored is not None:
+            versions = versions.unionByName(stored.select("eventId", nothing.alias("fresh"), version.alias("prior")))
+        found = versions.groupBy("eventId").agg(
+            F.min_by("fresh", F.col("fresh.ingest_seq")).alias("fresh"), F.min_by("prior", F.col("prior.ingest_seq")).alias("prior")
+        )
+        earlier = F.col("prior").isNull() | (F.col("fresh.ingest_seq") < F.col("prior.ingest_seq"))
+        return found.where(F.col("fresh").isNotNull() & earlier).select(
+            "eventId", "fresh.*", F.col("prior.eventType").alias("priorType"), F.col("prior.instant").alias("priorInstant")
+        )
+
     def _rebuild_next(self, rows: DataFrame, changed: DataFrame, batch_id: int) -> None:
         """Re-chain every thread the batch touched, from all rows seen so far."""
         all_threads = self._read("links/threads", upto=batch_id).select("eventId", "threadId").distinct()
-        touched = rows.select("threadId").unionByName(
-            all_threads.join(changed.select("eventId"), "eventId", "left_semi").select("threadId")
-        ).distinct()
+        touched = rows.select("threadId")
+        # the threads of a new event are all in this batch; only a revised one can stand in earlier threads
+        revised = changed.where(F.col("priorInstant").isNotNull()).select("eventId")
+        if not revised.isEmpty():
+            touched = touched.unionByName(all_threads.join(revised, "eventId", "left_semi").select("threadId"))
+        touched = touched.distinct()
         members = all_threads.join(touched, "threadId", "left_semi")
-        chain_events = self._latest_events(upto=batch_id, ids=members.select("eventId").distinct()).select(
+        chain_events = self._latest_events(upto=batch_id).select(
             "eventId", "eventType", F.col("instant").alias("occurredAt"), "threadId"
         )
         typed = next_edges_with_types_per_thread(chain_events, members)
@@ -194,19 +195,9 @@ class EventStreamStore:
         self._write(typed.unionByName(markers), "next", batch_id)
 
     # -- reading -----------------------------------------------------------
-    def _latest_events(
-        self, upto: int | None = None, before: int | None = None, ids: DataFrame | None = None
-    ) -> DataFrame | None:
-        """The current version of each stored event, optionally only for ``ids``.
-
-        Restricting to the ids a batch needs before aggregating keeps the
-        aggregation as small as the batch rather than the whole history.
-        """
-        versions = self._read("events", upto=upto, before=before)
-        if versions is None:
-            return None
-        if ids is not None:
-            versions = versions.join(ids, "eventId", "left_semi")
+    def _latest_events(self, upto: int | None = None) -> DataFrame:
+        """The current version of each stored event."""
+        versions = self._read("events", upto=upto)
         return versions.groupBy("eventId").agg(
             F.min_by(F.struct("ingest_seq", "eventType", "instant", "threadId"), F.col("ingest_seq")).alias("v")
         ).select("eventId", "v.*")

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from millrace.plans import events as ev
 from millrace.streaming import EVENT_LOG_SCHEMA, run_event_stream
+from millrace.streaming.event_stream import EventStreamStore
 
 
 def rows(spark, data):
@@ -67,3 +69,14 @@ def test_stream_resumes_and_matches_batch(spark):
     assert store.quarantine().count() == 1
     assert as_set(store.links("agents")) == {(e, "U1", "Operator") for e in ("E1", "E2", "E3", "E4")}
     assert as_set(store.attributes()) == as_set(ev.event_attributes(None, acc))
+
+
+def test_a_new_batch_and_stored_events_are_shuffled_once(spark):
+    """Made-up versions: E1 is resent, E2 turns out to have an earlier row, E3 is new."""
+    shape = "eventId string, ingest_seq bigint, eventType string, instant timestamp, threadId string"
+    at = datetime(2025, 1, 1)
+    stored = spark.createDataFrame([("E1", 0, "A", at, "T"), ("E2", 5, "A", at, "T")], shape)
+    fresh = spark.createDataFrame([("E1", 7, "B", at, "T"), ("E2", 3, "B", at, "U"), ("E3", 8, "C", at, "T")], shape)
+    changed = EventStreamStore._changed_events(fresh, stored)
+    assert {(r.eventId, r.eventType, r.priorType) for r in changed.collect()} == {("E2", "B", "A"), ("E3", "C", None)}
+    assert changed._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
