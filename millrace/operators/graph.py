@@ -161,6 +161,22 @@ def _steps_on(pairs: DataFrame, power: DataFrame) -> DataFrame:
     return pairs.join(jump, F.col("node") == F.col("_via")).select("root", F.col("_end").alias("node")).distinct()
 
 
+def endless_nodes(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node``: those that lie on a cycle or are missing from ``nodes``, and all that lead to them.
+
+    They have no dependency level. The other nodes and what they lead to form an acyclic graph.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = _pairs(edges, src, dst)
+    known = nodes.select(F.col(nodes.columns[0]).alias("node"))
+    cyclic = cycle_groups(e, "root", "node").select("node")
+    blocked = cyclic.unionByName(e.select("node").join(known, "node", "left_anti")).distinct().checkpoint()
+    if blocked.isEmpty():
+        return blocked
+    backwards = e.select(F.col("node").alias("root"), F.col("root").alias("node"))
+    return led_on(blocked.select(F.lit(0).alias("root"), "node"), backwards).select("node")
+
+
 def levels_by_jumps(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Dependency levels as :func:`dependency_levels`, in logarithmically many rounds.
 
@@ -173,11 +189,8 @@ def levels_by_jumps(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: s
     node_col = nodes.columns[0]
     all_nodes = nodes.select(F.col(node_col).alias("node")).where(F.col("node").isNotNull()).distinct().checkpoint()
     e = _pairs(edges, src, dst).checkpoint()
-    cyclic = cycle_groups(e, "root", "node").select("node")
-    blocked = cyclic.unionByName(e.select("node").join(all_nodes, "node", "left_anti")).distinct().checkpoint()
+    blocked = endless_nodes(all_nodes, e, "root", "node")
     if not blocked.isEmpty():
-        backwards = e.select(F.col("node").alias("root"), F.col("root").alias("node"))
-        blocked = led_on(blocked.select(F.lit(0).alias("root"), "node"), backwards).select("node")
         e = e.join(blocked.withColumnRenamed("node", "root"), "root", "left_anti").join(blocked, "node", "left_anti").checkpoint()
     powers = [e]
     while not powers[-1].isEmpty():

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import cycle_groups, levels_by_jumps, path_sums, shortest_paths
+from millrace.operators.graph import cycle_groups, endless_nodes, levels_by_jumps, path_sums, shortest_paths
 from millrace.plans.static_graph import StaticInputs
 from millrace.sources.storage import materialize
 
@@ -107,24 +107,28 @@ def explosion(graph: StaticInputs) -> DataFrame:
     path length each round; ``complete`` is false when some path has an
     unknown quantity, whose share is then missing from the totals.
     Assemblies on or behind a BOM cycle have no finite explosion: their
-    quantities are NULL.
+    quantities are NULL. Only what these need is searched for shortest paths; the
+    sums give the fewest steps of all others.
     """
-    levels = low_level_codes(graph).where(F.col("level").isNotNull()).select(F.col("partId").alias("src"))
-    lines = bom_lines(graph).join(levels, "src", "left_semi")
-    pairs = reach(graph).where("depth > 0").withColumnsRenamed({"rootPartId": "root", "partId": "node"})
-    totals = path_sums(lines, weight="least", known="known", also=["most"])
-    totals = totals.select("root", "node", F.col("w").alias("leastQuantity"), F.col("most").alias("mostQuantity"), F.col("ok").alias("complete"))
-    return (
-        pairs.join(totals, ["root", "node"], "left")
-        .select(
-            F.col("root").alias("assemblyPartId"),
-            F.col("node").alias("partId"),
-            "leastQuantity",
-            "mostQuantity",
-            F.col("depth").alias("minDepth"),
-            F.coalesce("complete", F.lit(False)).alias("complete"),
-        )
+    lines = materialize(bom_lines(graph), graph.spark, "bom-lines")
+    endless = endless_nodes(graph.nodes("Part").select("partId"), lines).withColumnRenamed("node", "src")
+    totals = path_sums(lines.join(endless, "src", "left_anti"), weight="least", known="known", also=["most"])
+    finite = totals.select("root", "node", F.col("w").alias("leastQuantity"), F.col("most").alias("mostQuantity"), "minDepth", F.col("ok").alias("complete"))
+    # from an endless assembly, paths run over endless parts first and then below a finite one
+    upper = shortest_paths(lines.join(endless, "src", "left_semi"))
+    below = totals.select(F.col("root").alias("_mid"), F.col("node").alias("_end"), "minDepth")
+    lower = upper.join(below, F.col("node") == F.col("_mid")).select(
+        "root", F.col("_end").alias("node"), (F.col("depth") + F.col("minDepth")).alias("depth")
     )
+    unknown = F.lit(None).cast("double")
+    infinite = (
+        upper.unionByName(lower)
+        .where(F.col("root") != F.col("node"))
+        .groupBy("root", "node")
+        .agg(F.min("depth").alias("minDepth"))
+        .select("root", "node", unknown.alias("leastQuantity"), unknown.alias("mostQuantity"), "minDepth", F.lit(False).alias("complete"))
+    )
+    return finite.unionByName(infinite).withColumnsRenamed({"root": "assemblyPartId", "node": "partId"})
 
 
 # ---------------------------------------------------------------------------

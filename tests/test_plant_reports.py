@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
+from millrace.operators.graph import shortest_paths
 from millrace.plans import bom, events, extracts, quality, reports, static_graph
 from tests.helpers import write_plant
 
@@ -136,6 +138,28 @@ def test_bom_cycles_and_explosion(spark, plant):
     ]
 
 
+def test_explosion_searches_shortest_paths_of_endless_assemblies_only(spark, monkeypatch):
+    """Made-up parts: A and B need each other, Z leads to them; C, D, E and F lie below and have no cycle."""
+    pairs = [("Z", "A"), ("A", "B"), ("B", "A"), ("B", "C"), ("C", "D"), ("D", "E"), ("C", "E"), ("E", "F"), ("Z", "E")]
+    lines = spark.createDataFrame([(s, d, 2.0, 3.0, True) for s, d in pairs], "src string, dst string, least double, most double, known boolean")
+    parts = spark.createDataFrame([(p,) for p in "ABCDEFZ"], "partId string")
+    searched = []
+
+    def search(edges):
+        searched.extend(r.src for r in edges.collect())
+        return shortest_paths(edges)
+
+    monkeypatch.setattr(bom, "bom_lines", lambda graph: lines)
+    monkeypatch.setattr(bom, "shortest_paths", search)
+    result = bom.explosion(SimpleNamespace(spark=spark, nodes=lambda label: parts, edges=None)).collect()
+    assert set(searched) == {"A", "B", "Z"}
+    steps = {(r.root, r.node, r.depth) for r in shortest_paths(lines).collect() if r.root != r.node}
+    assert sorted((r.assemblyPartId, r.partId, r.minDepth) for r in result) == sorted(steps)
+    amounts = {(r.assemblyPartId, r.partId): (r.leastQuantity, r.mostQuantity, r.complete) for r in result}
+    assert amounts["C", "F"] == (12.0, 36.0, True)
+    assert all(amounts[pair] == (None, None, False) for pair in amounts if pair[0] in "ABZ")
+
+
 def test_production_reports(spark, plant):
     assert found(reports.reported_quantity(spark, plant)) == [("S1", "W1", 14.0)]
     assert [tuple(r) for r in reports.unreported_steps(spark, plant).collect()] == [("k2", "W1", 10), ("k3", None, None)]
