@@ -190,20 +190,22 @@ def process_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_stream_map(spark: SparkSession, folder: str) -> DataFrame:
-    graph = StaticInputs(spark, folder)
+    # Node keys and boxes are written first: in one plan with the rest, single tasks would hold the memory of all steps.
+    graph = StaticInputs(spark, folder).store_keys("ProductSegment", "Process", "ProductionRouting")
 
-    def boxes(table: str, edge_type: str, owner: str, label: str, key: str, box: str, times: tuple[str, ...]) -> DataFrame:
+    def boxes(table: str, edge_type: str, owner: str, label: str, box: str, times: tuple[str, ...]) -> DataFrame:
         feed = read_source(spark, folder, table)
-        owners = graph.nodes(label).select(F.col(key).alias("srcId"))
+        owners = graph.keys(label).withColumnRenamed("nodeId", "srcId")
         edges = box_edges(feed, edge_type, owners).select(F.col("srcId").alias(owner), F.col("dstId").alias(box))
-        return edges.join(_last_values(feed, box, _numbers(times)), box)
+        values = materialize(_last_values(feed, box, _numbers(times)), spark, "box-values")
+        return materialize(edges.join(values, box), spark, "boxes")
 
     process_boxes = boxes(
-        "process_data_box", "HAS_PROCESS_DATA_BOX", "processId", "Process", "processId", "processDataBoxId",
+        "process_data_box", "HAS_PROCESS_DATA_BOX", "processId", "Process", "processDataBoxId",
         ("cycleTime", "WaitingTime", "changeOverTime"),
     )
     segment_boxes = boxes(
-        "actual_data_box", "HAS_ACTUAL_DATA_BOX", "segmentId", "ProductSegment", "segmentId", "actualDataBoxId",
+        "actual_data_box", "HAS_ACTUAL_DATA_BOX", "segmentId", "ProductSegment", "actualDataBoxId",
         ("cycleTime",),
     )
     ordered = _edge(graph, "HAS_ORDERED_SEGMENT", "productionRoutingId", "segmentId")

@@ -97,6 +97,11 @@ def test_value_stream_adds_up_the_segments_means(spark):
     ]
 
 
+def test_value_stream_map_joins_written_steps(spark, data_root):
+    read = planning.value_stream_map(spark, f"{data_root}/odd").inputFiles()
+    assert read and not [path for path in read if "event_log" in path or "data_box" in path]
+
+
 def test_requirements_explode_open_lines_by_week(spark):
     at, later = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     thursday, sunday = dt.date(2026, 3, 5), dt.date(2026, 3, 8)
