@@ -34,11 +34,10 @@ from millrace.plans.events import (
     agent_links,
     classify,
     clean_event_rows,
-    receipt_links,
-    segment_links,
-    system_links,
-    thread_links,
-    work_order_links,
+    receipt_rows,
+    segment_rows,
+    system_rows,
+    work_order_rows,
 )
 from millrace.sources.storage import path_exists
 
@@ -72,13 +71,20 @@ def agent_rows(accepted: DataFrame) -> DataFrame:
     return accepted.where(non_empty("agentId")).select("eventId", "agentId", "agentRole", "ingest_seq")
 
 
+def thread_rows(accepted: DataFrame) -> DataFrame:
+    """The thread each row puts its event in, repeated when rows repeat it."""
+    return accepted.select("eventId", "threadId")
+
+
+# Links are stored as the rows name them. Equal ones can come in different batches, so the reader makes them distinct,
+# and a batch needs no shuffle to write them.
 _LINKS = {
-    "threads": thread_links,
-    "work_orders": work_order_links,
-    "segments": segment_links,
+    "threads": thread_rows,
+    "work_orders": work_order_rows,
+    "segments": segment_rows,
     "agents": agent_rows,
-    "systems": system_links,
-    "receipts": receipt_links,
+    "systems": system_rows,
+    "receipts": receipt_rows,
 }
 
 
@@ -160,10 +166,10 @@ class EventStreamStore:
 
         New rows and stored versions meet in one aggregation, so each is shuffled once.
         """
-        version = F.struct("ingest_seq", "eventType", "instant", "threadId")
-        versions = rows.select("eventId", version.alias("fresh"))
+        version = F.struct("ingest_seq", "eventType", "instant")
+        versions = rows.select("eventId", F.struct("ingest_seq", "eventType", "instant", "threadId").alias("fresh"))
         nothing = F.lit(None).cast(versions.schema["fresh"].dataType)
-        versions = versions.withColumn("prior", nothing)
+        versions = versions.withColumn("prior", F.lit(None).cast(rows.select(version.alias("v")).schema["v"].dataType))
         if stored is not None:
             versions = versions.unionByName(stored.select("eventId", nothing.alias("fresh"), version.alias("prior")))
         found = versions.groupBy("eventId").agg(
@@ -176,17 +182,16 @@ class EventStreamStore:
 
     def _rebuild_next(self, rows: DataFrame, changed: DataFrame, batch_id: int) -> None:
         """Re-chain every thread the batch touched, from all rows seen so far."""
-        all_threads = self._read("links/threads", upto=batch_id).select("eventId", "threadId").distinct()
+        all_threads = self._read("links/threads", upto=batch_id).select("eventId", "threadId")
         touched = rows.select("threadId")
         # the threads of a new event are all in this batch; only a revised one can stand in earlier threads
         revised = changed.where(F.col("priorInstant").isNotNull()).select("eventId")
         if not revised.isEmpty():
             touched = touched.unionByName(all_threads.join(revised, "eventId", "left_semi").select("threadId"))
         touched = touched.distinct()
-        members = all_threads.join(touched, "threadId", "left_semi")
-        chain_events = self._latest_events(upto=batch_id).select(
-            "eventId", "eventType", F.col("instant").alias("occurredAt"), "threadId"
-        )
+        # laid out by event before repeats are dropped, as the join with the events needs them
+        members = all_threads.join(touched, "threadId", "left_semi").repartition("eventId").distinct()
+        chain_events = self._latest_events(["eventType", "instant"], upto=batch_id).withColumnRenamed("instant", "occurredAt")
         typed = next_edges_with_types_per_thread(chain_events, members)
         markers = touched.select(
             "threadId",
@@ -195,16 +200,16 @@ class EventStreamStore:
         self._write(typed.unionByName(markers), "next", batch_id)
 
     # -- reading -----------------------------------------------------------
-    def _latest_events(self, upto: int | None = None) -> DataFrame:
-        """The current version of each stored event."""
+    def _latest_events(self, columns: list[str], upto: int | None = None) -> DataFrame:
+        """These columns of the current version of each stored event."""
         versions = self._read("events", upto=upto)
         return versions.groupBy("eventId").agg(
-            F.min_by(F.struct("ingest_seq", "eventType", "instant", "threadId"), F.col("ingest_seq")).alias("v")
+            F.min_by(F.struct(*columns), F.col("ingest_seq")).alias("v")
         ).select("eventId", "v.*")
 
     def events(self) -> DataFrame:
         """Current events: one per id, first accepted row's type, instant and thread."""
-        return self._latest_events().select("eventId", "eventType", F.col("instant").alias("occurredAt"), "threadId")
+        return self._latest_events(["eventType", "instant", "threadId"]).select("eventId", "eventType", F.col("instant").alias("occurredAt"), "threadId")
 
     def links(self, name: str) -> DataFrame:
         stored = self._read(f"links/{name}").drop("batch_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans import events as ev
 from millrace.streaming import EVENT_LOG_SCHEMA, run_event_stream
-from millrace.streaming.event_stream import EventStreamStore
+from millrace.streaming.event_stream import _LINKS, EventStreamStore
 
 
 def rows(spark, data):
@@ -80,3 +80,9 @@ def test_a_new_batch_and_stored_events_are_shuffled_once(spark):
     changed = EventStreamStore._changed_events(fresh, stored)
     assert {(r.eventId, r.eventType, r.priorType) for r in changed.collect()} == {("E2", "B", "A"), ("E3", "C", None)}
     assert changed._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_a_batch_stores_its_links_without_a_shuffle(spark):
+    accepted = ev.accepted_event_rows(rows(spark, FIRST))
+    for name, link in _LINKS.items():
+        assert "Exchange" not in link(accepted)._jdf.queryExecution().executedPlan().toString(), name
