@@ -1,7 +1,8 @@
 """A table as one CSV file, for loaders that open a file by its name.
 
 Many tasks write the lines, in order if one is asked for. The pieces then become one file: stores that can join files
-do so without moving their bytes, for others the pieces are copied one after another through a small buffer.
+do so without moving their bytes, for others the pieces are written compressed and unpacked one after another into the
+file, through a small buffer.
 
 The file follows RFC 4180. Every value stands in quotes, with quotes inside doubled, so delimiters, line breaks and
 white space come back as they were. NULL is a field without quotes, an empty text is ``""``.
@@ -16,6 +17,7 @@ from millrace.functions.parse import utc_text
 
 JOINS_FILES = "fs.capability.paths.concat"
 COPY_BUFFER = 1 << 20
+PIECE_COMPRESSION = "lz4"
 
 
 def csv_field(value: Column, type_name: str) -> Column:
@@ -35,26 +37,33 @@ def write_csv_file(rows: DataFrame, path: str, work_dir: str, order: str | None
     fields = [csv_field(F.col(f.name), f.dataType.typeName()) for f in rows.schema if f.name != order]
     ordered = rows if order is None else rows.orderBy(order)
     lines = ordered.select(F.concat_ws(",", *fields).alias("value")).observe(counted, F.count(F.lit(1)).alias("rows"))
-    lines.write.mode("errorifexists").text(work_dir, compression="none", lineSep="\n")
+    joins = _joins_files(rows.sparkSession, work_dir)
+    lines.write.mode("errorifexists").text(work_dir, compression="none" if joins else PIECE_COMPRESSION, lineSep="\n")
     header = ",".join(name for name in rows.columns if name != order)
-    _join_pieces(rows.sparkSession, f"{header}\n", work_dir, path)
+    _join_pieces(rows.sparkSession, f"{header}\n", work_dir, path, joins)
     return int(counted.get["rows"])
 
 
-def _join_pieces(spark: SparkSession, header: str, pieces_dir: str, path: str) -> None:
+def _joins_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the store of ``folder`` can join files without moving their bytes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).hasPathCapability(path, JOINS_FILES)
+
+
+def _join_pieces(spark: SparkSession, header: str, pieces_dir: str, path: str, joins: bool) -> None:
     jvm = spark.sparkContext._jvm
     hadoop, conf = jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
     folder, target = hadoop.fs.Path(pieces_dir), hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
     found = [s.getPath() for s in fs.listStatus(folder) if s.getLen() and s.getPath().getName().startswith("part-")]
     pieces = sorted(found, key=lambda p: int(p.getName().split("-")[1]))
-    joins = fs.hasPathCapability(folder, JOINS_FILES)
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
     first = hadoop.fs.Path(folder, "header") if joins else target
     out = fs.create(first, False)
     try:
         out.write(header.encode())
         for piece in [] if joins else pieces:
-            source = fs.open(piece)
+            source = codecs.getCodec(piece).createInputStream(fs.open(piece))
             try:
                 hadoop.io.IOUtils.copyBytes(source, out, COPY_BUFFER, False)
             finally:

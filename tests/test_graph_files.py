@@ -37,6 +37,13 @@ def test_any_text_comes_back_in_order(spark, tmp_path):
         assert file.read().count('\n"",') == texts.count("")
 
 
+def test_pieces_that_are_copied_take_less_room_than_the_file(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "'the same words' AS t").repartition(3)
+    assert write_csv_file(rows, str(tmp_path / "t.csv"), str(tmp_path / "work"), order="id") == 20_000
+    assert (tmp_path / "t.csv").read_text() == "t\n" + '"the same words"\n' * 20_000
+    assert sum(f.stat().st_size for f in (tmp_path / "work").glob("part-*")) < (tmp_path / "t.csv").stat().st_size / 2
+
+
 def test_instants_are_written_in_utc(spark, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
