@@ -88,6 +88,11 @@ _LINKS = {
 }
 
 
+# Most threads end within a week, so they are chained in one piece. Shorter pieces would hold an event or two each, and
+# what joins them would be shuffled twice at nearly the size of the events. A thread that never ends is still cut by the week.
+CHAIN_PIECE_SECONDS = 7 * 24 * 3600
+
+
 def read_event_deliveries(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over the delivery files under ``path``, oldest first."""
     return (
@@ -242,7 +247,7 @@ class EventStreamStore:
 def next_edges_with_types_per_thread(events: DataFrame, threads: DataFrame) -> DataFrame:
     """NEXT edges of the given threads, keeping the thread each edge came from."""
     members = threads.join(events.select("eventId", "occurredAt", "eventType"), "eventId")
-    chain = ordered_chain(members, "threadId", "eventId", "occurredAt", carry=["eventType"])
+    chain = ordered_chain(members, "threadId", "eventId", "occurredAt", CHAIN_PIECE_SECONDS, carry=["eventType"])
     return chain.where(F.col("next_item").isNotNull()).select(
         "threadId",
         F.col("eventId").alias("fromEventId"),

@@ -8,6 +8,7 @@ agent acts throughout, named with another role in the second delivery.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans import events as ev
 from millrace.streaming import EVENT_LOG_SCHEMA, run_event_stream
-from millrace.streaming.event_stream import _LINKS, EventStreamStore
+from millrace.streaming.event_stream import _LINKS, EventStreamStore, next_edges_with_types_per_thread
 
 
 def rows(spark, data):
@@ -86,3 +87,16 @@ def test_a_batch_stores_its_links_without_a_shuffle(spark):
     accepted = ev.accepted_event_rows(rows(spark, FIRST))
     for name, link in _LINKS.items():
         assert "Exchange" not in link(accepted)._jdf.queryExecution().executedPlan().toString(), name
+
+
+def test_what_joins_the_pieces_of_a_thread_is_smaller_than_the_thread(spark):
+    """A made-up thread with an event every two hours for two weeks: its pieces are joined by a few rows, not one an event."""
+    events = spark.range(168).select(
+        F.concat(F.lit("E"), F.lpad(F.col("id").cast("string"), 3, "0")).alias("eventId"),
+        F.timestamp_seconds(F.lit(1_735_689_600) + F.col("id") * 7200).alias("occurredAt"),
+        F.lit("OperationCheckIn").alias("eventType"),
+    )
+    edges = next_edges_with_types_per_thread(events, events.select("eventId", F.lit("T").alias("threadId")))
+    assert {(r.fromEventId, r.toEventId) for r in edges.collect()} == {(f"E{i:03}", f"E{i + 1:03}") for i in range(167)}
+    pieces = re.search(r"unix_micros\(occurredAt#\d+\)[^/]*/ [^0-9]*([0-9.E]+)", edges._jdf.queryExecution().optimizedPlan().toString())
+    assert float(pieces[1]) >= 24 * 3600 * 1_000_000
